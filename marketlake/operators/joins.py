@@ -1,0 +1,31 @@
+"""Joins against dimension tables (universe, watchlist).
+
+A dimension is broadcast only after its row count has been checked against a
+bound; past the bound the join shuffles both sides, and adaptive execution
+splits skewed keys (one ticker may carry a large share of the rows).
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow dimension that may be broadcast; settable per session.
+BROADCAST_ROWS_CONF = "marketlake.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_bound(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def sized(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    bound = broadcast_bound(dim) if max_rows is None else max_rows
+    if dim.limit(bound + 1).count() <= bound:
+        return F.broadcast(dim)
+    return dim
+
+
+def join_dimension(
+    facts: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
+    return facts.join(sized(dim, max_rows), on, how)
