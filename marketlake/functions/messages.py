@@ -16,9 +16,9 @@ from marketlake.schemas import MESSAGE_NUMBER_KEYS, QUOTE_TABLE_COLUMNS
 
 REJECT_REASONS = ("bad_base64", "bad_utf8", "bad_json", "missing_key")
 
-# Standard alphabet, length a multiple of four, '=' only as final padding;
-# the empty string is zero bytes.
-BASE64_RE = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Standard alphabet with '=' only as final padding (with a length that is a
+# multiple of four, checked separately); the empty string is zero bytes.
+BASE64_RE = r"^[A-Za-z0-9+/]*={0,2}$"
 DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 _CORRUPT = "_corrupt_record"
@@ -47,8 +47,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "message_id",
         "publish_time",
         "data",
-        data.rlike(BASE64_RE).alias("_b64_ok"),
-    ).withColumn("_text", F.when(F.col("_b64_ok"), F.unbase64(data).cast("string")))
+        (data.rlike(BASE64_RE) & (F.length(data) % 4 == 0)).alias("_b64_ok"),
+    ).withColumn("_text", F.when(F.col("_b64_ok"), F.try_to_binary(data, F.lit("base64")).cast("string")))
     staged = staged.withColumn("_utf8_ok", F.is_valid_utf8(F.col("_text")))
     staged = staged.withColumn(
         "_body", F.from_json(F.when(F.col("_utf8_ok"), F.col("_text")), BODY_DDL, _JSON_OPTIONS)

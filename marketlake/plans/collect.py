@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import universe as uni
-from marketlake.plans.locations import output_path
+from marketlake.plans.locations import dataset_output
 from marketlake.plans.marts import refresh_growth_mart, refresh_returns_mart
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.sources.files import scan_bars_csv, write_bars_csv
@@ -68,7 +68,7 @@ def history_collect(
 ) -> DataFrame:
     """A year of tagged daily bars, landed as the daily-resolution CSV export
     and returned as read back from it."""
-    root = export_root or output_path(spark, "exports")
+    root = export_root or dataset_output(spark, tables_dir, "exports")
     bars = collect_daily_history(
         read_daily_bars(spark, tables_dir), read_listing(spark, tables_dir), read_index_list(spark, tables_dir), as_of, limit
     )
@@ -84,7 +84,7 @@ def intraday_collect(
 ) -> DataFrame:
     """One trading day of tagged hourly bars, landed as the hourly-resolution
     CSV export and returned as read back from it."""
-    root = export_root or output_path(spark, "exports")
+    root = export_root or dataset_output(spark, tables_dir, "exports")
     bars = collect_intraday(
         read_intraday_lines(spark, tables_dir),
         read_listing(spark, tables_dir),
@@ -101,7 +101,7 @@ def nightly_marts_run(
     """The evening flow in one application: land the daily history export,
     then replace the returns and growth marts built from that export.
     Returns the growth mart; nothing is collected to the driver."""
-    root = out_dir or output_path(spark)
+    root = out_dir or dataset_output(spark, tables_dir)
     history = history_collect(spark, tables_dir, as_of, export_root=root + "/exports")
     refresh_returns_mart(history, root + "/marts/returns")
     return refresh_growth_mart(history, root + "/marts/growth")

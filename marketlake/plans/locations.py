@@ -37,3 +37,17 @@ def lineage_dir(spark: SparkSession) -> str | None:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def dataset_key(tables_dir: str) -> str:
+    """A folder name for outputs derived from one input folder, so that runs
+    over different inputs never replace each other's marts."""
+    import hashlib
+    import re
+
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", tables_dir.rstrip("/").rsplit("/", 1)[-1]) or "tables"
+    return base + "-" + hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:8]
+
+
+def dataset_output(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    return output_path(spark, dataset_key(tables_dir), *parts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import bars as bar_ops
 from marketlake.operators import screen
 from marketlake.operators.returns import daily_returns
-from marketlake.plans.locations import output_path
+from marketlake.plans.locations import dataset_output
 from marketlake.sources.sinks import overwrite_table, read_back
 from marketlake.sources.tables import read_daily_bars
 
@@ -29,13 +29,13 @@ def refresh_growth_mart(bars: DataFrame, target: str, **params) -> DataFrame:
 def returns_mart_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every daily bar with its percent change from the ticker's previous bar;
     replaces the returns mart."""
-    target = out_dir or output_path(spark, "marts", "returns")
+    target = out_dir or dataset_output(spark, tables_dir, "marts", "returns")
     return refresh_returns_mart(read_daily_bars(spark, tables_dir), target)
 
 
 def growth_mart_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The steady-growth screen over the last 91 dates; replaces the growth mart."""
-    target = out_dir or output_path(spark, "marts", "growth")
+    target = out_dir or dataset_output(spark, tables_dir, "marts", "growth")
     return refresh_growth_mart(read_daily_bars(spark, tables_dir), target)
 
 

@@ -20,3 +20,12 @@ def append_table(df: DataFrame, target: str, schema: StructType | None = None, f
 
 def read_back(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(target)
+
+
+def append_run(df: DataFrame, target: str, run_id: str, fmt: str = "parquet") -> DataFrame:
+    """Add one run's rows to the table at ``target`` as partition
+    ``run_id=<run_id>`` and return that partition read back.  A retried run
+    with the same id replaces its own partition only."""
+    path = f"{target.rstrip('/')}/run_id={run_id}"
+    df.write.format(fmt).mode("overwrite").save(path)
+    return df.sparkSession.read.format(fmt).load(path)
