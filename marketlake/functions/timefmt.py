@@ -57,3 +57,20 @@ def start_of_day(day: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole and fractional seconds from ``earlier`` to ``later`` (both wall clocks)."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+
+
+_EPOCH_WALL_CLOCK = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: Column) -> Column:
+    """A ``TIMESTAMP`` instant carrying the wall clock's epoch microseconds,
+    for event-time operators (watermarks) that need ``TIMESTAMP``.  Windows
+    on it align to wall-clock hours whatever the session time zone."""
+    epoch = F.lit(_EPOCH_WALL_CLOCK).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+
+
+def instant_wall_clock(ts: Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`."""
+    epoch = F.lit(_EPOCH_WALL_CLOCK).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)

@@ -125,3 +125,14 @@ def alert_daily_summary(alerts: DataFrame) -> DataFrame:
         F.min("quote_time").alias("first_alert_time"),
         F.min("matched_price").alias("lowest_price"),
     )
+
+
+def stream_alert_message(limit: Column, quote_time: Column, ticker: Column, price: Column) -> Column:
+    """Alert text for streams, where snapshots are not numbered."""
+    return F.format_string(
+        "Alert: %s traded at %s at %s, at or under the limit of %s",
+        ticker,
+        price.cast("string"),
+        F.date_format(quote_time, "yyyy-MM-dd HH:mm:ss"),
+        limit.cast("string"),
+    )
