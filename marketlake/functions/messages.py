@@ -49,9 +49,18 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "data",
         (data.rlike(BASE64_RE) & (F.length(data) % 4 == 0)).alias("_b64_ok"),
     ).withColumn("_text", F.when(F.col("_b64_ok"), F.try_to_binary(data, F.lit("base64")).cast("string")))
-    staged = staged.withColumn("_utf8_ok", F.is_valid_utf8(F.col("_text")))
-    staged = staged.withColumn(
-        "_body", F.from_json(F.when(F.col("_utf8_ok"), F.col("_text")), BODY_DDL, _JSON_OPTIONS)
+    utf8_ok = F.is_valid_utf8(F.col("_text"))
+    body_json = F.from_json(F.when(utf8_ok, F.col("_text")), BODY_DDL, _JSON_OPTIONS)
+    # The parsed body leaves through a one-row generator: filters on the
+    # reason then stay above it and the JSON is parsed once per message
+    # (a plain projection would be inlined into every pushed-down filter).
+    staged = staged.select(
+        "message_id",
+        "publish_time",
+        "data",
+        "_b64_ok",
+        "_text",
+        F.inline(F.array(F.struct(utf8_ok.alias("_utf8_ok"), body_json.alias("_body")))),
     )
     text = F.col("_text")
     body = F.col("_body")
