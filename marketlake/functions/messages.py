@@ -134,5 +134,6 @@ def quote_json(
 
 
 def base64_utf8(text: Column) -> Column:
-    """Standard padded base64 of the text's UTF-8 bytes, on one line."""
-    return F.base64(F.encode(text, "UTF-8"))
+    """Standard padded base64 of the text's UTF-8 bytes, on one line (Spark
+    may break base64 output into 76-character lines; the breaks are removed)."""
+    return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), r"[\r\n]", "")
