@@ -47,15 +47,19 @@ def stream_landed_csv(spark: SparkSession, path: str, files_per_trigger: int | N
     """Newly landed text files under ``path`` as numbered lines: one row per
     line with the file's path, 1-based line number and landing time.  Each
     file is read whole, so a file is never split across micro-batches."""
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-        "value",
+    files = reader.load(path).select(
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").alias("_mtime"),
+        F.decode(F.col("content"), "UTF-8").alias("value"),
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return files.select(
         "file_name",
         F.posexplode(F.split(body, r"\r?\n", -1)).alias("_pos", "line"),
