@@ -26,8 +26,8 @@ def bar_order_window(partition=("ticker",)) -> Window:
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Every bar with ``pct_change`` from the previous bar of its ticker,
     whatever the calendar gap; the type is not part of the partition."""
-    prev = F.lag("close").over(bar_order_window())
-    return bars.select(
+    with_prev = bars.withColumn("_prev", F.lag("close").over(bar_order_window()))
+    return with_prev.select(
         "time", "ticker", "type", "close", "open", "high", "low", "volume",
-        pct_change(F.col("close"), prev).alias("pct_change"),
+        pct_change(F.col("close"), F.col("_prev")).alias("pct_change"),
     )

@@ -9,8 +9,19 @@ from marketlake.operators import quotes as q
 from marketlake.sources.tables import read_quote_messages, read_watchlist
 
 
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Decoding is CPU-bound per message.  When the log's files give fewer
+    scan splits than the cluster has cores (a few large row groups), spread
+    the rows evenly first; a large log already has splits to spare and is left
+    as it is."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def classified_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.classify_messages(read_quote_messages(spark, tables_dir))
+    return msg.classify_messages(spread_for_decoding(read_quote_messages(spark, tables_dir)))
 
 
 def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
