@@ -23,8 +23,11 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(WALL_CLOCK_WITH_OFFSET_RE), clock.try_cast("timestamp_ntz"))
 
 
-def utc_to_exchange(ts: Column) -> Column:
-    """Shift a UTC wall clock to exchange-local time (UTC+7, no daylight saving)."""
+def utc_to_exchange(ts: Column, tz: str | None = None) -> Column:
+    """Shift a UTC wall clock to exchange-local time: UTC+7 (no daylight
+    saving), or the wall clock of time zone ``tz`` when given."""
+    if tz is not None:
+        return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
     return ts + F.make_dt_interval(F.lit(0), F.lit(EXCHANGE_UTC_OFFSET_HOURS))
 
 

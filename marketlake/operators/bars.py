@@ -47,22 +47,89 @@ def daily_close(bars: DataFrame, keys=("ticker",)) -> DataFrame:
     ).withColumn("trade_date", F.to_date("time"))
 
 
+def _ordered(keys) -> Window:
+    return Window.partitionBy(*keys).orderBy("time")
+
+
+def bar_ordinal(bars: DataFrame, keys=("ticker",)) -> DataFrame:
+    """``bar_no``: a key's rows numbered from 1 in time order."""
+    return bars.withColumn("bar_no", F.row_number().over(_ordered(keys)))
+
+
+def previous_close(bars: DataFrame, keys=("ticker",)) -> DataFrame:
+    """``prev_close``: the close of the key's previous row, whatever the
+    calendar gap; null on its first row."""
+    return bars.withColumn("prev_close", F.lag("close").over(_ordered(keys)))
+
+
+def moving_average(bars: DataFrame, lookback: int = 10, keys=("ticker",)) -> DataFrame:
+    """``moving_avg``: mean of the non-null closes of the current and
+    ``lookback`` earlier rows, rounded to two places, from row ``lookback + 1``
+    on (so ``lookback=10`` averages eleven rows).  Needs ``bar_no``."""
+    avg = F.avg("close").over(_ordered(keys).rowsBetween(-lookback, Window.currentRow))
+    return bars.withColumn("moving_avg", F.when(F.col("bar_no") > lookback, round2(avg)))
+
+
+def ma_deviation(bars: DataFrame) -> DataFrame:
+    """``ma_deviation``: percent distance of the close from the rounded average."""
+    return bars.withColumn("ma_deviation", pct_change(F.col("close"), F.col("moving_avg")))
+
+
+def close_change(bars: DataFrame) -> DataFrame:
+    """``pct_change``: percent change of the close from ``prev_close``."""
+    return bars.withColumn("pct_change", pct_change(F.col("close"), F.col("prev_close")))
+
+
 def with_indicators(daily: DataFrame, keys=("ticker",), lookback: int = 10) -> DataFrame:
-    """Per key in time order: ``bar_no`` from 1, ``prev_close``, ``moving_avg``
-    (mean of the non-null closes of the current and ``lookback`` earlier rows,
-    rounded, from row ``lookback + 1`` on), ``ma_deviation`` from the rounded
-    average, and ``pct_change``."""
-    w = Window.partitionBy(*keys).orderBy("time")
-    bar_no = F.row_number().over(w)
-    avg = F.avg("close").over(w.rowsBetween(-lookback, Window.currentRow))
-    out = daily.select(
-        "*",
-        bar_no.alias("bar_no"),
-        F.lag("close").over(w).alias("prev_close"),
-        F.when(bar_no > lookback, round2(avg)).alias("moving_avg"),
-    )
-    return out.withColumn("ma_deviation", pct_change(F.col("close"), F.col("moving_avg"))).withColumn(
-        "pct_change", pct_change(F.col("close"), F.col("prev_close"))
+    """Per key in time order: ``bar_no``, ``prev_close``, ``moving_avg``,
+    ``ma_deviation`` and ``pct_change``.  All windows share one partitioning
+    and ordering, so they plan as one sort."""
+    out = previous_close(bar_ordinal(daily, keys), keys)
+    return close_change(ma_deviation(moving_average(out, lookback, keys)))
+
+
+def dated_within(time: Column, as_of: str, days: int) -> Column:
+    """``as_of - days <= date(time) <= as_of`` (``as_of`` as ``YYYY-MM-DD``)
+    as a literal time range, so it pushes down to the Parquet scan."""
+    import datetime as dt
+
+    end = dt.date.fromisoformat(as_of)
+    start = end - dt.timedelta(days=days)
+
+    def wall(day):
+        return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
+
+    return (time >= wall(start)) & (time < wall(end + dt.timedelta(days=1)))
+
+
+def date_range(bars: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Bars dated from ``as_of - days`` to ``as_of``, both included."""
+    return bars.where(dated_within(F.col("time"), as_of, days))
+
+
+def resample_bars(bars: DataFrame, resolution: str = "1D") -> DataFrame:
+    """OHLCV bars at ``1H`` or ``1D`` from finer bars of each ticker and type:
+    first open, highest high, lowest low, last close, summed volume."""
+    from marketlake.functions.timefmt import floor_to_hour, start_of_day
+
+    if resolution == "1H":
+        bucket = floor_to_hour(F.col("time"))
+    elif resolution == "1D":
+        bucket = start_of_day(F.to_date("time"))
+    else:
+        raise ValueError(f"unsupported resolution {resolution!r}; use 1H or 1D")
+    order = F.struct("time", "open", "close")
+    return (
+        bars.withColumn("_bucket", bucket)
+        .groupBy("ticker", "type", "_bucket")
+        .agg(
+            F.min_by("open", order).alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", order).alias("close"),
+            F.sum("volume").alias("volume"),
+        )
+        .select(F.col("_bucket").alias("time"), "open", "high", "low", "close", "volume", "ticker", "type")
     )
 
 

@@ -9,6 +9,7 @@ ticker is reduced before it reaches the exchange.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.messages import base64_utf8, quote_json
 from marketlake.functions.numeric import nan_to_null
 from marketlake.functions.timefmt import (
     exchange_to_utc,
@@ -24,9 +25,16 @@ from marketlake.schemas import BOARD_COLUMNS, QUOTE_TABLE_COLUMNS
 COPY_COLUMNS = ["ticker", "quote_time", "ref_price", "ceiling_price", "floor_price", "matched_price", "volume"]
 
 
-def snapshot_time(captured_at: Column) -> Column:
+def snapshot_time(captured_at: Column, tz: str | None = None) -> Column:
     """Exchange-local snapshot time of a UTC fetch time, to the second."""
-    return floor_to_second(utc_to_exchange(captured_at))
+    return floor_to_second(utc_to_exchange(captured_at, tz))
+
+
+def stamp_snapshot(board: DataFrame, at_utc: Column | None = None, tz: str | None = None) -> DataFrame:
+    """Stamp every board row with one local snapshot time, to the second,
+    from ``at_utc`` (a literal or a column; the fetch time by default)."""
+    at = F.col("captured_at") if at_utc is None else at_utc
+    return board.withColumn("quote_time", snapshot_time(at, tz))
 
 
 def normalize_quotes(board: DataFrame, keep_snapshot: bool = False) -> DataFrame:
@@ -160,3 +168,33 @@ def ceiling_floor_hits(board: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def watched_board_rows(board: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Board rows whose trimmed code is a watched ticker, with ``ticker``."""
+    rows = board.withColumn("ticker", strip_blanks(F.col("stock_code")))
+    return rows.join(sized(watched_tickers(watchlist)), "ticker", "left_semi")
+
+
+def board_messages(rows: DataFrame) -> DataFrame:
+    """One JSON quote message per board row: ``quote_time``, ``ticker``,
+    ``value`` (every key written, NaN and null as null) and ``data`` (base64)."""
+    quote_time = snapshot_time(F.col("captured_at"))
+    value = quote_json(
+        F.col("ticker"),
+        nan_to_null(F.col("ref_px")),
+        nan_to_null(F.col("ceil_px")),
+        nan_to_null(F.col("floor_px")),
+        nan_to_null(F.col("match_px")),
+        nan_to_null(F.col("total_vol")),
+        quote_time,
+    )
+    return rows.select(quote_time.alias("quote_time"), "ticker", value.alias("value")).withColumn(
+        "data", base64_utf8(F.col("value"))
+    )
+
+
+def publish_messages(board: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Messages for the distinct board rows of watched tickers; rows are
+    filtered to watched tickers before the de-duplicating shuffle."""
+    return board_messages(watched_board_rows(board, watchlist).dropDuplicates())

@@ -35,19 +35,34 @@ def screen_indicators(bars: DataFrame, days: int = 90, lookback: int = 10) -> Da
 
 
 def with_peak(ind: DataFrame, keys=("ticker",)) -> DataFrame:
+    """``peak_deviation``: the key's largest non-null deviation, on every row."""
     return ind.withColumn("peak_deviation", F.max("ma_deviation").over(Window.partitionBy(*keys)))
 
 
+def band_filter(df: DataFrame, low: float = 8.0, high: float = 10.0, warmup: int = 10) -> DataFrame:
+    """Rows past the warm-up whose key's peak deviation lies in ``[low, high]``."""
+    return df.where((F.col("bar_no") > warmup) & F.col("peak_deviation").between(low, high))
+
+
+def series_totals(df: DataFrame, keys=("ticker",)) -> DataFrame:
+    """Per-key sums of percent change and of deviation, rounded to two places."""
+    whole = Window.partitionBy(*keys)
+    return df.withColumn("total_pct_change", round2(F.sum("pct_change").over(whole))).withColumn(
+        "total_ma_deviation", round2(F.sum("ma_deviation").over(whole))
+    )
+
+
+def positive_growth_filter(df: DataFrame) -> DataFrame:
+    """Keys whose rounded total percent change is strictly positive."""
+    return df.where(F.col("total_pct_change") > 0)
+
+
 def band_candidates(
     ind: DataFrame, keys=("ticker",), warmup: int = 10, low: float = 8.0, high: float = 10.0
 ) -> DataFrame:
     """Rows past the warm-up of tickers whose peak lies in the band, with the
     totals of percent change and deviation over those rows."""
-    whole = Window.partitionBy(*keys)
-    kept = ind.where((F.col("bar_no") > warmup) & F.col("peak_deviation").between(low, high))
-    return kept.withColumn("total_pct_change", round2(F.sum("pct_change").over(whole))).withColumn(
-        "total_ma_deviation", round2(F.sum("ma_deviation").over(whole))
-    )
+    return series_totals(band_filter(ind, low, high, warmup), keys)
 
 
 def growth_candidates(
@@ -61,7 +76,7 @@ def steady_growth(
     bars: DataFrame, days: int = 90, lookback: int = 10, warmup: int = 10, low: float = 8.0, high: float = 10.0
 ) -> DataFrame:
     """The growth mart rows: candidates whose total percent change is positive."""
-    return growth_candidates(bars, days, lookback, warmup, low, high).where(F.col("total_pct_change") > 0)
+    return positive_growth_filter(growth_candidates(bars, days, lookback, warmup, low, high))
 
 
 def growth_series(mart: DataFrame) -> DataFrame:
@@ -123,7 +138,7 @@ def growth_backtest(
     ind = with_peak(with_indicators(fanned, keys=keys, lookback=lookback), keys=keys)
     cand = band_candidates(ind, keys=keys, warmup=warmup, low=low, high=high)
     return (
-        cand.where(F.col("total_pct_change") > 0)
+        positive_growth_filter(cand)
         .groupBy("anchor_date", "ticker")
         .agg(
             F.first("total_pct_change").alias("total_pct_change"),

@@ -18,6 +18,19 @@ def watch_ticker(text: Column) -> Column:
     return F.upper(strip_blanks(text))
 
 
+def tag_instrument_type(bars: DataFrame, kind: str) -> DataFrame:
+    """Set ``type`` to ``kind`` (``stock`` or ``index``) on every bar."""
+    return bars.withColumn("type", F.lit(kind))
+
+
+def union_bars(*frames: DataFrame) -> DataFrame:
+    """Stack bar frames by column name, duplicates kept."""
+    out = frames[0].select(*BAR_COLUMNS)
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*BAR_COLUMNS))
+    return out
+
+
 def instrument_universe(listing: DataFrame, indices: DataFrame) -> DataFrame:
     """Listed tickers tagged ``stock`` with their listing number, plus index
     codes tagged ``index``; nothing trimmed, re-cased or removed."""

@@ -2,14 +2,9 @@
 messages, alerts and limit hits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlake.functions import messages as msg
-from marketlake.functions.numeric import nan_to_null
 from marketlake.operators import alerts as al
 from marketlake.operators import quotes as q
-from marketlake.operators.joins import sized
-from marketlake.operators.universe import strip_blanks
 from marketlake.plans.locations import dataset_output, new_run_id
 from marketlake.sources.sinks import append_run
 from marketlake.sources.tables import read_board, read_watchlist
@@ -25,30 +20,11 @@ def watchlist_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.watchlist_quotes(q.normalize_quotes(read_board(spark, tables_dir)), read_watchlist(spark, tables_dir))
 
 
-def publish_messages(board: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """One JSON quote message per distinct board row of a watched ticker."""
-    rows = board.distinct().withColumn("ticker", strip_blanks(F.col("stock_code")))
-    rows = rows.join(sized(q.watched_tickers(watchlist)), "ticker", "left_semi")
-    quote_time = q.snapshot_time(F.col("captured_at"))
-    value = msg.quote_json(
-        F.col("ticker"),
-        nan_to_null(F.col("ref_px")),
-        nan_to_null(F.col("ceil_px")),
-        nan_to_null(F.col("floor_px")),
-        nan_to_null(F.col("match_px")),
-        nan_to_null(F.col("total_vol")),
-        quote_time,
-    )
-    return rows.select(quote_time.alias("quote_time"), "ticker", value.alias("value")).withColumn(
-        "data", msg.base64_utf8(F.col("value"))
-    )
-
-
 def quote_publish(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Publish watched board rows as quote messages to the quote topic folder
     (one partition per run) and return the published messages."""
     target = topic_dir or dataset_output(spark, tables_dir, "topics", "quotes")
-    messages = publish_messages(read_board(spark, tables_dir), read_watchlist(spark, tables_dir))
+    messages = q.publish_messages(read_board(spark, tables_dir), read_watchlist(spark, tables_dir))
     return append_run(messages, target, new_run_id()).drop("run_id")
 
 

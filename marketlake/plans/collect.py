@@ -6,12 +6,11 @@ Exports are headered CSV, one location per resolution (``1D``, ``1H``), each
 replacing the previous export of that resolution only.
 """
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import universe as uni
+from marketlake.operators.bars import dated_within
 from marketlake.plans.locations import dataset_output
 from marketlake.plans.marts import refresh_growth_mart, refresh_returns_mart
 from marketlake.schemas import BAR_COLUMNS
@@ -28,18 +27,6 @@ DEFAULT_AS_OF = "2024-12-31"
 HISTORY_DAYS = 365
 
 
-def _wall_clock(day: dt.date) -> Column:
-    return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
-
-
-def dated_within(time: Column, as_of: str, days: int) -> Column:
-    """``as_of - days <= date(time) <= as_of`` as a literal time range, so it
-    pushes down to the Parquet scan."""
-    end = dt.date.fromisoformat(as_of)
-    start = end - dt.timedelta(days=days)
-    return (time >= _wall_clock(start)) & (time < _wall_clock(end + dt.timedelta(days=1)))
-
-
 def collect_daily_history(
     bars: DataFrame, listing: DataFrame, indices: DataFrame, as_of: str = DEFAULT_AS_OF, limit: int | None = None
 ) -> DataFrame:

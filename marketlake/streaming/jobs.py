@@ -8,6 +8,8 @@
   window (hourly or five-minute), appending each window once the watermark
   closes it.
 * :func:`latest_quote_board` keeps one row per ticker with its latest quote.
+* :func:`publish_quote_stream` turns arriving board rows of watched tickers
+  into JSON quote messages, each distinct row once.
 * :func:`price_alert_stream` applies the price-drop rule to each closed board
   snapshot against a static watchlist.
 
@@ -24,6 +26,7 @@ from marketlake.functions.messages import accepted_quotes, classify_messages, re
 from marketlake.functions.numeric import nan_to_null
 from marketlake.functions.timefmt import instant_wall_clock, wall_clock_instant
 from marketlake.operators import alerts as al
+from marketlake.operators.quotes import board_messages, watched_board_rows
 from marketlake.operators.universe import strip_blanks
 from marketlake.sources import lines as L
 from marketlake.streaming.sinks import write_batch
@@ -194,3 +197,24 @@ def price_alert_stream(
         out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
     )
     return _trigger(writer, available_now, every).start()
+
+
+def publish_quote_stream(
+    board: DataFrame,
+    watchlist: DataFrame,
+    target: str,
+    checkpoint: str,
+    lateness: str = "15 minutes",
+    available_now: bool = True,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append one quote message (``quote_time``, ``ticker``, ``value``,
+    ``data``) per distinct arriving board row of a watched ticker.  Repeated
+    rows are dropped with state bounded by a watermark on the fetch time."""
+    events = board.withColumn("_event", wall_clock_instant(F.col("captured_at"))).withWatermark("_event", lateness)
+    unique = events.dropDuplicates()
+    out = board_messages(watched_board_rows(unique, watchlist))
+    writer = (
+        out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
+    )
+    return _trigger(writer, available_now, every).start()

@@ -106,6 +106,23 @@ def test_alert_stream_equals_batch_alerts(spark, scratch_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_publish_stream_equals_batch_publish(spark, scratch_dir):
+    landing, out = scratch_dir + "/landing", scratch_dir + "/out"
+    # Made-up board rows: a watched ticker twice (one exact repeat) and an unwatched one.
+    at = dt.datetime(2024, 3, 4, 2, 0, 0, 250000)
+    rows = [(at, "AAA ", 100.0, 107.0, 93.0, float("nan"), 10.0, None, None, None),
+            (at, "AAA ", 100.0, 107.0, 93.0, float("nan"), 10.0, None, None, None),
+            (at, "ZZZ", 100.0, 107.0, 93.0, 99.0, 10.0, None, None, None)]
+    land(spark, rows, landing + "/00000", BOARD_SCHEMA)
+    watchlist = spark.createDataFrame([(1, "aaa", 100.0, DAY)], "watch_id long, ticker string, expected_price double, added_at timestamp_ntz")
+    stream = stream_parquet(spark, landing, BOARD_SCHEMA, files_per_trigger=1)
+    run_available(jobs.publish_quote_stream(stream, watchlist, out + "/topic", out + "/ck"))
+    got = spark.read.parquet(out + "/topic").collect()
+    assert len(got) == 1 and got[0].ticker == "AAA" and '"Matched":null' in got[0].value
+    decoded = msg.accepted_quotes(msg.classify_messages(spark.createDataFrame([("x", at, got[0].data)], MESSAGE_SCHEMA)))
+    assert decoded.first().quote_time == dt.datetime(2024, 3, 4, 9, 0, 0)
+
+
 def test_landed_csv_files_load_with_line_numbers(spark, scratch_dir):
     landing, out = scratch_dir + "/landing/intraday/v2/2024-03-04", scratch_dir + "/out"
     os.makedirs(landing)
