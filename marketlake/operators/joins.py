@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Rows of a narrow dimension that may be broadcast; settable per session.
 BROADCAST_ROWS_CONF = "marketlake.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_bound(df: DataFrame) -> int:

@@ -14,10 +14,13 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
     scan splits than the cluster has cores (a few large row groups), spread
     the rows evenly first; a large log already has splits to spare and is left
     as it is."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+    try:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        splits = messages.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return messages
+    return messages.repartition(cores) if splits < cores else messages
 
 
 def classified_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
