@@ -36,7 +36,10 @@ def scan_bars_time_last_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 def load_report(lines: DataFrame) -> DataFrame:
     """Per file: all lines, data lines, loaded, rejected, first rejected line
     and landing time."""
-    parsed = L.parse_lines(lines, data_only=False)
+    return report_from_parsed(L.parse_lines(lines, data_only=False))
+
+
+def report_from_parsed(parsed: DataFrame) -> DataFrame:
     data = F.col("is_data")
     bad = data & ~F.col("valid")
     return parsed.groupBy("file_name").agg(
@@ -59,12 +62,13 @@ def intraday_file_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     keep rejected lines, and write the per-file load report.  Returns the
     bars this load appended."""
     root = out_dir or dataset_output(spark, tables_dir, "intraday")
-    lines = read_intraday_lines(spark, tables_dir)
-    parsed = L.parse_lines(lines)
+    parsed = L.parse_lines(read_intraday_lines(spark, tables_dir), data_only=False).persist()
     run = new_run_id()
-    loaded = append_run(L.loaded_bars(parsed), root + "/bars", run)
-    append_run(L.rejected_lines(parsed), root + "/rejected_lines", run)
-    overwrite_table(load_report(lines), root + "/load_report/run_id=" + run)
+    data = parsed.where(F.col("is_data"))
+    loaded = append_run(L.loaded_bars(data), root + "/bars", run)
+    append_run(L.rejected_lines(data), root + "/rejected_lines", run)
+    overwrite_table(report_from_parsed(parsed), root + "/load_report/run_id=" + run)
+    parsed.unpersist()
     return loaded.drop("run_id")
 
 
