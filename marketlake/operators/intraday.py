@@ -7,6 +7,9 @@ from marketlake.functions.timefmt import start_of_day
 from marketlake.operators.joins import sized
 from marketlake.schemas import BAR_COLUMNS
 
+# Hours of day at which the hourly feed publishes a bar (sessions 09:00-11:30 and 13:00-14:45).
+SESSION_BAR_HOURS = [9, 10, 11, 13, 14]
+
 
 def resample_to_daily(bars: DataFrame) -> DataFrame:
     """Daily OHLCV per ticker, type and date from distinct finer bars.
@@ -92,3 +95,23 @@ def reconcile_with_daily(intraday_daily: DataFrame, daily_bars: DataFrame) -> Da
         "daily_volume",
         status.alias("status"),
     )
+
+
+def intraday_gaps(bars: DataFrame, hours=SESSION_BAR_HOURS) -> DataFrame:
+    """Per ticker and date with hourly bars: how many session hours carry a
+    bar and which are missing (sorted), for tickers missing at least one.
+    Each group collects at most ``len(hours)`` distinct hours."""
+    expected = F.array(*[F.lit(h) for h in hours])
+    per_day = bars.groupBy("ticker", F.to_date("time").alias("trade_date")).agg(
+        F.collect_set(F.hour("time")).alias("_hours")
+    )
+    present = F.array_intersect(expected, F.col("_hours"))
+    return (
+        per_day.select(
+            "trade_date",
+            "ticker",
+            F.size(present).cast("bigint").alias("hours_with_bars"),
+            F.array_sort(F.array_except(expected, F.col("_hours"))).alias("missing_hours"),
+        )
+        .where(F.size("missing_hours") > 0)
+    )

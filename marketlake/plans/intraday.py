@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.timefmt import parse_wall_clock
-from marketlake.operators.intraday import reconcile_with_daily, resample_to_daily
+from marketlake.operators.intraday import intraday_gaps, reconcile_with_daily, resample_to_daily
 from marketlake.operators.returns import daily_returns
 from marketlake.plans.locations import dataset_output, new_run_id
 from marketlake.schemas import BAR_COLUMNS
@@ -86,6 +86,12 @@ def resample_hourly_to_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resample_to_daily(distinct_intraday_bars(spark, tables_dir))
 
 
+def intraday_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and date of the hourly feed, the session hours with no bar:
+    partial deliveries show up before the daily reconciliation does."""
+    return intraday_gaps(distinct_intraday_bars(spark, tables_dir))
+
+
 def intraday_daily_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and day: do the hourly feed's open and close agree with the
     daily history?"""

@@ -22,6 +22,8 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
