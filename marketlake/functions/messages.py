@@ -137,3 +137,23 @@ def base64_utf8(text: Column) -> Column:
     """Standard padded base64 of the text's UTF-8 bytes, on one line (Spark
     may break base64 output into 76-character lines; the breaks are removed)."""
     return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), r"[\r\n]", "")
+
+
+def decode_quotes(messages: DataFrame) -> DataFrame:
+    """Typed quotes of the messages that decode and carry a ticker and a time."""
+    return accepted_quotes(classify_messages(messages))
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that do not decode, each with the first failing stage."""
+    return rejected(classify_messages(messages))
+
+
+def encode_quotes(quotes: DataFrame) -> DataFrame:
+    """Typed quotes as messages: ``message_id``, the JSON ``value`` and its
+    base64 ``data``; decoding ``data`` gives the quotes back."""
+    value = quote_json(
+        F.col("ticker"), F.col("ref_price"), F.col("ceiling_price"), F.col("floor_price"),
+        F.col("matched_price"), F.col("volume"), F.col("quote_time"),
+    )
+    return quotes.select("message_id", value.alias("value")).withColumn("data", base64_utf8(F.col("value")))

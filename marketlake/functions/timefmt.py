@@ -23,6 +23,12 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(WALL_CLOCK_WITH_OFFSET_RE), clock.try_cast("timestamp_ntz"))
 
 
+def normalize_bar_time(bars, column: str = "time"):
+    """Replace a text time column written with an optional UTC offset by its
+    wall clock (offset dropped, never applied); unparsable text gives null."""
+    return bars.withColumn(column, parse_wall_clock(F.col(column)))
+
+
 def utc_to_exchange(ts: Column, tz: str | None = None) -> Column:
     """Shift a UTC wall clock to exchange-local time: UTC+7 (no daylight
     saving), or the wall clock of time zone ``tz`` when given."""

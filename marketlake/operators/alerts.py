@@ -44,7 +44,7 @@ def snapshot_sizes(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def alert_message(alert_no: Column, size: Column, limit: Column, quote_time: Column, ticker: Column, price: Column) -> Column:
+def alert_text(alert_no: Column, size: Column, limit: Column, quote_time: Column, ticker: Column, price: Column) -> Column:
     return F.format_string(
         "Alert %d of %d: %s traded at %s at %s, at or under the limit of %s",
         alert_no,
@@ -79,26 +79,33 @@ def expected_drop_alerts(prices: DataFrame, watchlist: DataFrame, drop_pct: floa
     )
 
 
-def number_alerts(alerts: DataFrame, prices: DataFrame, watchlist: DataFrame, order) -> DataFrame:
+def alert_ordinal(alerts: DataFrame, prices: DataFrame, watchlist: DataFrame, order) -> DataFrame:
+    """Number alerts within each snapshot as "k of n", where n counts the
+    snapshot's watched tickers (before the alert rule), and add the text."""
     sizes = snapshot_sizes(prices, watchlist)
     numbered = alerts.join(sizes, "captured_at").withColumn(
         "alert_no", F.row_number().over(Window.partitionBy("captured_at").orderBy(*order)).cast("bigint")
     )
     return numbered.withColumn(
         "message",
-        alert_message(
+        alert_text(
             F.col("alert_no"), F.col("snapshot_size"), F.col("limit_price"), F.col("quote_time"),
             F.col("ticker"), F.col("matched_price"),
         ),
     )
 
 
-def price_alerts(board: DataFrame, watchlist: DataFrame, drop_pct: float = 10.0) -> DataFrame:
+def price_alerts(board: DataFrame, watchlist: DataFrame, drop_pct: float = 10.0, rule: str = "expected") -> DataFrame:
     """Watches whose ticker trades ``drop_pct`` percent or more under the
-    expected price, numbered within each snapshot by ticker then watch."""
+    expected price, numbered within each snapshot by ticker then watch.
+    ``rule="as_coded"`` gives :func:`price_alerts_as_coded` instead."""
+    if rule == "as_coded":
+        return price_alerts_as_coded(board, watchlist)
+    if rule != "expected":
+        raise ValueError(f"unknown alert rule {rule!r}; use 'expected' or 'as_coded'")
     prices = snapshot_prices(board)
     alerts = expected_drop_alerts(prices, watchlist, drop_pct)
-    return number_alerts(alerts, prices, watchlist, ["ticker", "watch_id"]).select(*ALERT_COLUMNS)
+    return alert_ordinal(alerts, prices, watchlist, ["ticker", "watch_id"]).select(*ALERT_COLUMNS)
 
 
 def price_alerts_as_coded(board: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def price_alerts_as_coded(board: DataFrame, watchlist: DataFrame) -> DataFrame:
         .select("captured_at", "quote_time", "ticker", p.alias("matched_price"), (p * 0.1 + p).alias("limit_price"))
     )
     cols = [c for c in ALERT_COLUMNS if c != "watch_id"]
-    return number_alerts(alerts, prices, watchlist, ["ticker"]).select(*cols)
+    return alert_ordinal(alerts, prices, watchlist, ["ticker"]).select(*cols)
 
 
 def alert_daily_summary(alerts: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def alert_daily_summary(alerts: DataFrame) -> DataFrame:
     )
 
 
-def stream_alert_message(limit: Column, quote_time: Column, ticker: Column, price: Column) -> Column:
+def stream_alert_text(limit: Column, quote_time: Column, ticker: Column, price: Column) -> Column:
     """Alert text for streams, where snapshots are not numbered."""
     return F.format_string(
         "Alert: %s traded at %s at %s, at or under the limit of %s",

@@ -31,10 +31,10 @@ def screen_indicators(bars: DataFrame, days: int = 90, lookback: int = 10) -> Da
     every window."""
     window = trailing_window(bars, days).select("ticker", "time", "close")
     daily = daily_close(window.repartition("ticker"))
-    return with_peak(with_indicators(daily, lookback=lookback))
+    return peak_deviation(with_indicators(daily, lookback=lookback))
 
 
-def with_peak(ind: DataFrame, keys=("ticker",)) -> DataFrame:
+def peak_deviation(ind: DataFrame, keys=("ticker",)) -> DataFrame:
     """``peak_deviation``: the key's largest non-null deviation, on every row."""
     return ind.withColumn("peak_deviation", F.max("ma_deviation").over(Window.partitionBy(*keys)))
 
@@ -135,7 +135,7 @@ def growth_backtest(
         "anchor_date", F.explode(F.sequence(F.col("trade_date"), F.date_add(F.col("trade_date"), days)))
     ).join(F.broadcast(anchor_days), "anchor_date")
     keys = ("ticker", "anchor_date")
-    ind = with_peak(with_indicators(fanned, keys=keys, lookback=lookback), keys=keys)
+    ind = peak_deviation(with_indicators(fanned, keys=keys, lookback=lookback), keys=keys)
     cand = band_candidates(ind, keys=keys, warmup=warmup, low=low, high=high)
     return (
         positive_growth_filter(cand)

@@ -2,7 +2,6 @@
 quote reports (hourly series and bars, copies, latency, distinct tickers)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.functions import messages as msg
 from marketlake.operators import quotes as q
@@ -43,12 +42,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted quotes written back as JSON messages, base64-wrapped."""
-    quotes = accepted(spark, tables_dir)
-    value = msg.quote_json(
-        F.col("ticker"), F.col("ref_price"), F.col("ceiling_price"), F.col("floor_price"),
-        F.col("matched_price"), F.col("volume"), F.col("quote_time"),
-    )
-    return quotes.select("message_id", value.alias("value")).withColumn("data", msg.base64_utf8(F.col("value")))
+    return msg.encode_quotes(accepted(spark, tables_dir))
 
 
 def session_hours(spark: SparkSession, tables_dir: str) -> DataFrame:

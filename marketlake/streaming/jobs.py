@@ -1,16 +1,16 @@
 """The streaming jobs.
 
-* :func:`load_intraday_stream` appends each newly landed intraday file's valid
+* :func:`stream_load_bars` appends each newly landed intraday file's valid
   bars to the intraday table and keeps its rejected lines (stateless).
-* :func:`ingest_quotes` decodes the quote message stream, appending accepted
+* :func:`stream_ingest_quotes` decodes the quote message stream, appending accepted
   quotes however late and setting rejected messages aside with a reason.
-* :func:`quote_snapshots` keeps the last accepted quote per ticker and clock
+* :func:`stream_quote_snapshots` keeps the last accepted quote per ticker and clock
   window (hourly or five-minute), appending each window once the watermark
   closes it.
-* :func:`latest_quote_board` keeps one row per ticker with its latest quote.
-* :func:`publish_quote_stream` turns arriving board rows of watched tickers
+* :func:`stream_latest_quotes` keeps one row per ticker with its latest quote.
+* :func:`stream_publish_quotes` turns arriving board rows of watched tickers
   into JSON quote messages, each distinct row once.
-* :func:`price_alert_stream` applies the price-drop rule to each closed board
+* :func:`stream_price_alerts` applies the price-drop rule to each closed board
   snapshot against a static watchlist.
 
 The watermark of the quote streams follows every message that carries a
@@ -50,7 +50,7 @@ def _trigger(writer, available_now: bool, every: str | None):
     return writer.trigger(processingTime=every or "1 minute")
 
 
-def load_intraday_stream(
+def stream_load_bars(
     lines: DataFrame,
     bars_table: str,
     rejects_table: str,
@@ -72,7 +72,7 @@ def load_intraday_stream(
     return _trigger(writer, available_now, every).start()
 
 
-def ingest_quotes(
+def stream_ingest_quotes(
     messages: DataFrame,
     quotes_table: str,
     rejects_table: str,
@@ -101,7 +101,7 @@ def timed_messages(messages: DataFrame, lateness: str) -> DataFrame:
     return classified.withColumn("_event", wall_clock_instant(F.col("quote_time"))).withWatermark("_event", lateness)
 
 
-def quote_snapshots(
+def stream_quote_snapshots(
     messages: DataFrame,
     target: str,
     checkpoint: str,
@@ -138,7 +138,7 @@ def quote_snapshots(
     return _trigger(writer, available_now, trigger_every).start()
 
 
-def latest_quote_board(
+def stream_latest_quotes(
     messages: DataFrame,
     target: str,
     checkpoint: str,
@@ -164,7 +164,7 @@ def latest_quote_board(
     return _trigger(writer, available_now, every).start()
 
 
-def price_alert_stream(
+def stream_price_alerts(
     board: DataFrame,
     watchlist: DataFrame,
     target: str,
@@ -189,7 +189,7 @@ def price_alert_stream(
         "watch_id",
         "matched_price",
         "limit_price",
-        al.stream_alert_message(F.col("limit_price"), F.col("quote_time"), F.col("ticker"), F.col("matched_price")).alias(
+        al.stream_alert_text(F.col("limit_price"), F.col("quote_time"), F.col("ticker"), F.col("matched_price")).alias(
             "message"
         ),
     )
@@ -199,7 +199,7 @@ def price_alert_stream(
     return _trigger(writer, available_now, every).start()
 
 
-def publish_quote_stream(
+def stream_publish_quotes(
     board: DataFrame,
     watchlist: DataFrame,
     target: str,

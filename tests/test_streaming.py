@@ -51,10 +51,10 @@ def test_ingest_survives_a_restart(spark, scratch_dir):
     def stream():
         return stream_parquet(spark, landing, MESSAGE_SCHEMA, files_per_trigger=1)
 
-    run_available(jobs.ingest_quotes(stream(), out + "/quotes", out + "/rejects", out + "/ck"))
+    run_available(jobs.stream_ingest_quotes(stream(), out + "/quotes", out + "/rejects", out + "/ck"))
     land(spark, SECOND, landing + "/00001")
-    run_available(jobs.ingest_quotes(stream(), out + "/quotes", out + "/rejects", out + "/ck"))
-    run_available(jobs.ingest_quotes(stream(), out + "/quotes", out + "/rejects", out + "/ck"))
+    run_available(jobs.stream_ingest_quotes(stream(), out + "/quotes", out + "/rejects", out + "/ck"))
+    run_available(jobs.stream_ingest_quotes(stream(), out + "/quotes", out + "/rejects", out + "/ck"))
     got = spark.read.parquet(out + "/quotes")
     assert sorted(r.message_id for r in got.collect()) == ["m1", "m2", "m3", "m5", "m6"]
     assert [r.reason for r in spark.read.parquet(out + "/rejects").collect()] == ["bad_base64"]
@@ -65,7 +65,7 @@ def test_hourly_snapshots_close_on_heartbeats(spark, scratch_dir):
     for i, rows in enumerate([FIRST, SECOND, HEARTBEATS[:1], HEARTBEATS[1:]]):
         land(spark, rows, f"{landing}/{i:05d}")
     stream = stream_parquet(spark, landing, MESSAGE_SCHEMA, files_per_trigger=1)
-    run_available(jobs.quote_snapshots(stream, out + "/snap", out + "/ck", every="1 hour"))
+    run_available(jobs.stream_quote_snapshots(stream, out + "/snap", out + "/ck", every="1 hour"))
     got = sorted((r.ticker, r.window_start.hour, r.matched_price, r.volume) for r in spark.read.parquet(out + "/snap").collect())
     assert got == [("AAA", 9, 98.0, 25.0), ("AAA", 10, 99.0, 30.0), ("BBB", 9, None, 0.0)]
 
@@ -75,7 +75,7 @@ def test_latest_board_keeps_newest_quote(spark, scratch_dir):
     land(spark, FIRST, landing + "/00000")
     land(spark, SECOND, landing + "/00001")
     stream = stream_parquet(spark, landing, MESSAGE_SCHEMA, files_per_trigger=1)
-    run_available(jobs.latest_quote_board(stream, out + "/board", out + "/ck"))
+    run_available(jobs.stream_latest_quotes(stream, out + "/board", out + "/ck"))
     got = {r.ticker: (r.message_id, r.matched_price) for r in spark.read.parquet(out + "/board").collect()}
     assert got == {"AAA": ("m5", 99.0), "BBB": ("m3", None)}
 
@@ -99,7 +99,7 @@ def test_alert_stream_equals_batch_alerts(spark, scratch_dir):
         "watch_id long, ticker string, expected_price double, added_at timestamp_ntz",
     )
     stream = stream_parquet(spark, landing, BOARD_SCHEMA, files_per_trigger=1)
-    run_available(jobs.price_alert_stream(stream, watchlist, out + "/alerts", out + "/ck"))
+    run_available(jobs.stream_price_alerts(stream, watchlist, out + "/alerts", out + "/ck"))
     streamed = spark.read.parquet(out + "/alerts").select("quote_time", "ticker", "watch_id", "matched_price", "limit_price")
     batch = alerts.price_alerts(spark.createDataFrame(rows, BOARD_SCHEMA), watchlist).select(streamed.columns)
     assert streamed.count() == 3
@@ -116,7 +116,7 @@ def test_publish_stream_equals_batch_publish(spark, scratch_dir):
     land(spark, rows, landing + "/00000", BOARD_SCHEMA)
     watchlist = spark.createDataFrame([(1, "aaa", 100.0, DAY)], "watch_id long, ticker string, expected_price double, added_at timestamp_ntz")
     stream = stream_parquet(spark, landing, BOARD_SCHEMA, files_per_trigger=1)
-    run_available(jobs.publish_quote_stream(stream, watchlist, out + "/topic", out + "/ck"))
+    run_available(jobs.stream_publish_quotes(stream, watchlist, out + "/topic", out + "/ck"))
     got = spark.read.parquet(out + "/topic").collect()
     assert len(got) == 1 and got[0].ticker == "AAA" and '"Matched":null' in got[0].value
     decoded = msg.accepted_quotes(msg.classify_messages(spark.createDataFrame([("x", at, got[0].data)], MESSAGE_SCHEMA)))
@@ -133,7 +133,7 @@ def test_landed_csv_files_load_with_line_numbers(spark, scratch_dir):
         f.write("2024-03-04 10:00:00+0700,N/A,11.0,9.0,10.5,100.0,AAA,stock\n")
         f.write("\n")
     lines = stream_landed_csv(spark, scratch_dir + "/landing")
-    run_available(jobs.load_intraday_stream(lines, out + "/bars", out + "/rejects", out + "/ck"))
+    run_available(jobs.stream_load_bars(lines, out + "/bars", out + "/rejects", out + "/ck"))
     bars = spark.read.parquet(out + "/bars").collect()
     assert [(r.line_no, r.time, r.close) for r in bars] == [(2, dt.datetime(2024, 3, 4, 9), 10.5)]
     assert [r.line_no for r in spark.read.parquet(out + "/rejects").collect()] == [3]
