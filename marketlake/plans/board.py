@@ -20,29 +20,39 @@ def watchlist_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.watchlist_quotes(q.normalize_quotes(read_board(spark, tables_dir)), read_watchlist(spark, tables_dir))
 
 
-def quote_publish(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+def quote_publish(
+    spark: SparkSession, tables_dir: str, topic_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Publish watched board rows as quote messages to the quote topic folder
-    (one partition per run) and return the published messages."""
+    (one partition per run; a rerun with the same ``run_id`` replaces its own
+    partition) and return the published messages."""
     target = topic_dir or dataset_output(spark, tables_dir, "topics", "quotes")
     messages = q.publish_messages(read_board(spark, tables_dir), read_watchlist(spark, tables_dir))
-    return append_run(messages, target, new_run_id()).drop("run_id")
+    return append_run(messages, target, run_id or new_run_id()).drop("run_id")
 
 
 def price_alert_check(
-    spark: SparkSession, tables_dir: str, drop_pct: float = 10.0, alerts_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    drop_pct: float = 10.0,
+    alerts_dir: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Price-drop alerts numbered within each snapshot, written to the
-    alerts table (one partition per check run)."""
+    alerts table (one partition per check run; a rerun with the same
+    ``run_id`` replaces its own partition)."""
     target = alerts_dir or dataset_output(spark, tables_dir, "alerts", "expected_drop")
     alerts = al.price_alerts(read_board(spark, tables_dir), read_watchlist(spark, tables_dir), drop_pct)
-    return append_run(alerts, target, new_run_id()).drop("run_id")
+    return append_run(alerts, target, run_id or new_run_id()).drop("run_id")
 
 
-def price_alert_check_as_coded(spark: SparkSession, tables_dir: str, alerts_dir: str | None = None) -> DataFrame:
+def price_alert_check_as_coded(
+    spark: SparkSession, tables_dir: str, alerts_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """The 110%-of-own-price alert, written to its alerts table."""
     target = alerts_dir or dataset_output(spark, tables_dir, "alerts", "as_coded")
-    alerts = al.price_alerts_as_coded(read_board(spark, tables_dir), read_watchlist(spark, tables_dir))
-    return append_run(alerts, target, new_run_id()).drop("run_id")
+    alerts = al.price_alerts(read_board(spark, tables_dir), read_watchlist(spark, tables_dir), rule="as_coded")
+    return append_run(alerts, target, run_id or new_run_id()).drop("run_id")
 
 
 def alert_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

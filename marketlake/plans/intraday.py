@@ -57,13 +57,16 @@ def load_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_report(read_intraday_lines(spark, tables_dir))
 
 
-def intraday_file_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def intraday_file_load(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Load every landed file: append its valid bars to the intraday table,
     keep rejected lines, and write the per-file load report.  Returns the
-    bars this load appended."""
+    bars this load appended; a rerun with the same ``run_id`` replaces that
+    load's partitions instead of adding to them."""
     root = out_dir or dataset_output(spark, tables_dir, "intraday")
     parsed = L.parse_lines(read_intraday_lines(spark, tables_dir), data_only=False).persist()
-    run = new_run_id()
+    run = run_id or new_run_id()
     data = parsed.where(F.col("is_data"))
     loaded = append_run(L.loaded_bars(data), root + "/bars", run)
     append_run(L.rejected_lines(data), root + "/rejected_lines", run)
