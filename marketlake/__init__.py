@@ -5,5 +5,3 @@ loaded, validated and turned into marts (returns, steady-growth screen),
 alerts and monitoring reports, all as DataFrame and Structured Streaming
 jobs built from Spark's own functions.  Importing the package does no work.
 """
-
-__all__ = ["schemas"]
