@@ -64,3 +64,15 @@ def test_sized_broadcasts_only_under_the_bound(spark):
     hinted = facts.join(sized(small, max_rows=10), "k")
     unhinted = facts.join(sized(small, max_rows=2), "k")
     assert hinted.count() == unhinted.count() == 100
+
+
+def test_overwrite_replaces_and_append_adds(spark, scratch_dir):
+    from marketlake.sources.sinks import append_table, overwrite_table, read_back
+
+    df = spark.range(3)
+    target = scratch_dir + "/t"
+    overwrite_table(df, target)
+    overwrite_table(df, target)
+    assert read_back(spark, target).count() == 3
+    append_table(df, target)
+    assert read_back(spark, target).count() == 6
