@@ -72,3 +72,11 @@ def test_no_python_evaluation_and_every_window_partitioned(spark):
 def test_decoding_parses_each_message_once(spark):
     plan = plan_of(quotes.decode_quotes(spark, tables("sf0.01")))
     assert plan.count("from_json(") == 1
+
+
+def test_quote_aggregates_combine_before_the_shuffle(spark):
+    root = tables("sf0.01")
+    for df in (quotes.quote_dedup(spark, root), quotes.quote_bars_hourly(spark, root)):
+        plan = plan_of(df)
+        exchange = plan.rindex("Exchange hashpartitioning")
+        assert "partial_" in plan[exchange:]
