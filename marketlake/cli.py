@@ -55,6 +55,7 @@ JOBS = {
     "price_alert_check_as_coded": board.price_alert_check_as_coded,
     "alert_daily_summary": board.alert_daily_summary,
     "ceiling_floor_hits": board.ceiling_floor_hits,
+    "board_staleness_report": board.board_staleness_report,
     "scan_bars_csv": intraday.scan_bars_csv_lines,
     "scan_bars_time_last": intraday.scan_bars_time_last_lines,
     "load_report": intraday.load_report_job,

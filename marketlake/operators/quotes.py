@@ -198,3 +198,39 @@ def publish_messages(board: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Messages for the distinct board rows of watched tickers; rows are
     filtered to watched tickers before the de-duplicating shuffle."""
     return board_messages(watched_board_rows(board, watchlist).dropDuplicates())
+
+
+def in_session(ts: Column) -> Column:
+    """Local wall clock inside a trading session (09:00-11:30, 13:00-14:45)."""
+    minute_of_day = F.hour(ts) * 60 + F.minute(ts)
+    return minute_of_day.between(9 * 60, 11 * 60 + 30) | minute_of_day.between(13 * 60, 14 * 60 + 45)
+
+
+def board_staleness(board: DataFrame) -> DataFrame:
+    """Per local date and ticker, over the snapshots taken during the
+    sessions: how many there were, how many showed the same non-null matched
+    price and cumulative volume as the ticker's previous snapshot that day,
+    and when that first happened.  Repeated board rows count once (largest
+    values per snapshot); windows are per ticker and day."""
+    from pyspark.sql import Window
+
+    snaps = (
+        normalize_quotes(board, keep_snapshot=True)
+        .groupBy("captured_at", "ticker")
+        .agg(
+            F.min("quote_time").alias("quote_time"),
+            F.max("matched_price").alias("price"),
+            F.max("volume").alias("volume"),
+        )
+        .where(in_session(F.col("quote_time")))
+        .withColumn("trade_date", F.to_date("quote_time"))
+    )
+    w = Window.partitionBy("ticker", "trade_date").orderBy("captured_at")
+    flagged = snaps.withColumn("_prev_price", F.lag("price").over(w)).withColumn("_prev_volume", F.lag("volume").over(w))
+    stale = (F.col("price") == F.col("_prev_price")) & (F.col("volume") == F.col("_prev_volume"))
+    stale = F.coalesce(stale, F.lit(False))
+    return flagged.groupBy("trade_date", "ticker").agg(
+        F.count(F.lit(1)).cast("bigint").alias("session_snapshots"),
+        F.count(F.when(stale, True)).cast("bigint").alias("stale_snapshots"),
+        F.min(F.when(stale, F.col("quote_time"))).alias("first_stale_time"),
+    )

@@ -64,3 +64,9 @@ def alert_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ceiling_floor_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots at the daily ceiling or floor per local day and ticker."""
     return q.ceiling_floor_hits(read_board(spark, tables_dir))
+
+
+def board_staleness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date and ticker, session snapshots whose price and volume
+    did not move since the previous snapshot: a stuck or stale board feed."""
+    return q.board_staleness(read_board(spark, tables_dir))
