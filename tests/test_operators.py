@@ -76,3 +76,21 @@ def test_overwrite_replaces_and_append_adds(spark, scratch_dir):
     assert read_back(spark, target).count() == 3
     append_table(df, target)
     assert read_back(spark, target).count() == 6
+
+
+def test_board_staleness_flags_repeated_snapshots(spark):
+    from marketlake.operators.quotes import board_staleness
+
+    # Made-up board: 02:00, 02:05 and 02:10 UTC fetches (09:00-09:10 local); the
+    # last repeats the price and volume of the one before; 05:00 UTC (lunch) is out of session.
+    def row(minute, price, volume, hour=2):
+        return (dt.datetime(2024, 3, 4, hour, minute, 1), "AAA", 100.0, 107.0, 93.0, price, volume, None, None, None)
+
+    board = spark.createDataFrame(
+        [row(0, 100.0, 10.0), row(5, 101.0, 20.0), row(10, 101.0, 20.0), row(0, 101.0, 20.0, hour=5)],
+        "captured_at timestamp_ntz, stock_code string, ref_px double, ceil_px double, floor_px double, "
+        "match_px double, total_vol double, high_px double, low_px double, foreign_buy double",
+    )
+    got = board_staleness(board).first()
+    assert (got.session_snapshots, got.stale_snapshots) == (3, 1)
+    assert got.first_stale_time == dt.datetime(2024, 3, 4, 9, 10, 1)
