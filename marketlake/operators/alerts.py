@@ -3,15 +3,16 @@
 A snapshot is the set of board rows sharing one fetch time.  Per snapshot
 and ticker the price is the largest non-null matched price of its rows (board
 rows are pre-aggregated to that before any join).  Alerts are numbered within
-a snapshot; snapshots are spread evenly over time, so numbering windows stay
-small however hot one ticker is.
+a snapshot in blocks of one ticker's watches, so no numbering window grows
+with the watchlist however hot one ticker is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import nan_to_null
 from marketlake.operators.joins import sized
+from marketlake.operators.skew import ordinal_in_blocks
 from marketlake.operators.quotes import snapshot_time, watched_tickers, watches
 from marketlake.operators.universe import strip_blanks
 
@@ -79,13 +80,20 @@ def expected_drop_alerts(prices: DataFrame, watchlist: DataFrame, drop_pct: floa
     )
 
 
+# Watches numbered together in one task at most (alerts of one snapshot and ticker).
+ALERT_BLOCK_WATCHES = 100_000
+
+
 def alert_ordinal(alerts: DataFrame, prices: DataFrame, watchlist: DataFrame, order) -> DataFrame:
     """Number alerts within each snapshot as "k of n", where n counts the
-    snapshot's watched tickers (before the alert rule), and add the text."""
+    snapshot's watched tickers (before the alert rule), and add the text.
+    Numbering runs in blocks of a ticker's watches, so a ticker watched by a
+    large share of subscribers never lands whole in one task."""
     sizes = snapshot_sizes(prices, watchlist)
-    numbered = alerts.join(sizes, "captured_at").withColumn(
-        "alert_no", F.row_number().over(Window.partitionBy("captured_at").orderBy(*order)).cast("bigint")
-    )
+    blocks = [F.col("ticker")]
+    if "watch_id" in order:
+        blocks.append(F.floor(F.col("watch_id") / ALERT_BLOCK_WATCHES))
+    numbered = ordinal_in_blocks(alerts, ["captured_at"], order, blocks, "alert_no").join(sizes, "captured_at")
     return numbered.withColumn(
         "message",
         alert_text(

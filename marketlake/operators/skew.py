@@ -1,8 +1,10 @@
 """Spreading hot groups over tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import sized
+
 DEFAULT_CHUNK = 100_000
 
 
@@ -26,3 +28,31 @@ def explode_copies(groups: DataFrame, copies: str, out: str = "copy_no", chunk:
         .drop("_chunk")
     )
     return small.unionByName(big)
+
+
+def ordinal_in_blocks(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    blocks: list[Column],
+    out: str,
+) -> DataFrame:
+    """``row_number()`` over ``group`` ordered by ``order``, computed so that
+    no window holds more than one block of rows.
+
+    ``blocks`` cut each group into consecutive pieces of the ordering (for
+    example ticker, then a range of ids).  Block sizes are counted, each
+    block's offset is a running sum over the (small) table of blocks, and rows
+    are numbered inside their block and shifted by its offset.  A group as
+    large as a third of the data is thus numbered by many tasks.
+    """
+    names = [f"_block{i}" for i in range(len(blocks))]
+    keyed = df.select("*", *[b.alias(n) for b, n in zip(blocks, names)])
+    sizes = keyed.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, *names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*group, *names).orderBy(*order)
+    numbered = keyed.join(sized(offsets), [*group, *names]).withColumn(
+        out, (F.col("_offset") + F.row_number().over(inside)).cast("bigint")
+    )
+    return numbered.drop("_offset", *names)
