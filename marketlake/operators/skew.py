@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import sized
 
 DEFAULT_CHUNK = 100_000
 
@@ -52,7 +51,9 @@ def ordinal_in_blocks(
     before = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, *names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*group, *names).orderBy(*order)
-    numbered = keyed.join(sized(offsets), [*group, *names]).withColumn(
+    # The block table comes out of an aggregation, so adaptive execution sees
+    # its real size and broadcasts it when small; no extra pass to count it.
+    numbered = keyed.join(offsets, [*group, *names]).withColumn(
         out, (F.col("_offset") + F.row_number().over(inside)).cast("bigint")
     )
     return numbered.drop("_offset", *names)
