@@ -134,3 +134,35 @@ def test_universe_and_series_laws(spark):
     assert kept.count() <= read_daily_bars(spark, root).count()
     series = marts.growth_series(spark, root)
     assert series.count() == screen.steady_growth(read_daily_bars(spark, root)).count()
+
+
+def test_sql_over_bars_equals_the_dataframe_computation(spark):
+    from marketlake.plans import intraday
+
+    root = tables(SF)
+    got = intraday.sql_over_bars_job(spark, root)
+    bars = read_daily_bars(spark, root)
+    start = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    want = (
+        bars.where((F.col("time") >= start) & (F.col("time") < end))
+        .groupBy("ticker", "type")
+        .agg(
+            F.count(F.lit(1)).alias("bars"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+            F.avg("close").alias("avg_close"), F.sum("volume").alias("total_volume"),
+        )
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_csv_reader_detects_types(spark, scratch_dir):
+    from marketlake.sources.files import scan_csv_inferred
+
+    # Made-up landed file.
+    with open(scratch_dir + "/bars.csv", "w") as f:
+        f.write("time,open,volume,ticker\n2024-03-04 09:00:00,10.5,100,AAA\n2024-03-04 10:00:00,11.0,200,AAA\n")
+    df = scan_csv_inferred(spark, scratch_dir)
+    types = dict(df.dtypes)
+    assert types["open"] == "double" and types["volume"] == "int" and types["ticker"] == "string"
+    assert types["time"].startswith("timestamp")
+    assert df.count() == 2 and df.first().source_file.endswith("bars.csv")
