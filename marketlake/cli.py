@@ -71,6 +71,7 @@ JOBS = {
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run the job and show or save its result."""
     parser = argparse.ArgumentParser(prog="python -m marketlake", description="Run one marketlake batch job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet")

@@ -107,6 +107,7 @@ def accepted_quotes(classified: DataFrame) -> DataFrame:
 
 
 def rejected(classified: DataFrame) -> DataFrame:
+    """Rejected messages of a classified log: id, publish time, data and reason."""
     return classified.where(F.col("reason").isNotNull()).select("message_id", "publish_time", "data", "reason")
 
 

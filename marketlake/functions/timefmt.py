@@ -38,20 +38,24 @@ def utc_to_exchange(ts: Column, tz: str | None = None) -> Column:
 
 
 def exchange_to_utc(ts: Column) -> Column:
+    """Shift an exchange-local wall clock back to UTC (UTC+7, no daylight saving)."""
     return ts - F.make_dt_interval(F.lit(0), F.lit(EXCHANGE_UTC_OFFSET_HOURS))
 
 
 def floor_to_second(ts: Column) -> Column:
+    """Drop the fraction of a second from a wall clock."""
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)
     )
 
 
 def floor_to_hour(ts: Column) -> Column:
+    """The start of a wall clock's hour."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def floor_to_minutes(ts: Column, minutes: int) -> Column:
+    """The start of a wall clock's ``minutes``-long slot of the hour."""
     m = F.minute(ts)
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), m - m % F.lit(minutes), F.lit(0)

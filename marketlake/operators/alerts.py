@@ -46,6 +46,7 @@ def snapshot_sizes(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def alert_text(alert_no: Column, size: Column, limit: Column, quote_time: Column, ticker: Column, price: Column) -> Column:
+    """The alert message: ordinal, snapshot size, ticker, price, time and limit."""
     return F.format_string(
         "Alert %d of %d: %s traded at %s at %s, at or under the limit of %s",
         alert_no,

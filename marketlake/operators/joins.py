@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_bound(df: DataFrame) -> int:
+    """The session's bound on broadcast dimension rows."""
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
@@ -28,4 +29,5 @@ def sized(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
 def join_dimension(
     facts: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int | None = None
 ) -> DataFrame:
+    """Join facts with a dimension, broadcasting the dimension only under the bound."""
     return facts.join(sized(dim, max_rows), on, how)

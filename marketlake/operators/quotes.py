@@ -59,6 +59,7 @@ def watches(watchlist: DataFrame) -> DataFrame:
 
 
 def watched_tickers(watchlist: DataFrame) -> DataFrame:
+    """Distinct normalised tickers of the watchlist."""
     return watches(watchlist).select("ticker").distinct()
 
 

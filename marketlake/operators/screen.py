@@ -68,6 +68,7 @@ def band_candidates(
 def growth_candidates(
     bars: DataFrame, days: int = 90, lookback: int = 10, warmup: int = 10, low: float = 8.0, high: float = 10.0
 ) -> DataFrame:
+    """The screen's rows and totals before the positive-growth test."""
     ind = screen_indicators(bars, days, lookback)
     return band_candidates(ind, warmup=warmup, low=low, high=high).select(*MART_COLUMNS)
 

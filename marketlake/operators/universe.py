@@ -57,6 +57,7 @@ def universe_tags(listing: DataFrame, indices: DataFrame, limit: int | None = No
 
 
 def universe_codes(listing: DataFrame, indices: DataFrame) -> DataFrame:
+    """Distinct listing tickers and index codes."""
     return (
         listing.select("ticker")
         .unionByName(indices.select(F.col("index_code").alias("ticker")))

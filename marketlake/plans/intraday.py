@@ -20,6 +20,7 @@ from marketlake.sources.tables import read_daily_bars, read_intraday_lines
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of every landed file, parsed both ways."""
     return L.parse_lines(read_intraday_lines(spark, tables_dir))
 
 
@@ -40,6 +41,7 @@ def load_report(lines: DataFrame) -> DataFrame:
 
 
 def report_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The per-file load report from lines parsed with header and empty lines kept."""
     data = F.col("is_data")
     bad = data & ~F.col("valid")
     return parsed.groupBy("file_name").agg(
@@ -76,6 +78,7 @@ def intraday_file_load(
 
 
 def distinct_intraday_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid hourly bars over all landed files (re-landed copies add nothing)."""
     return L.loaded_bars(parsed_lines(spark, tables_dir)).select(*BAR_COLUMNS).distinct()
 
 

@@ -15,6 +15,7 @@ OUTPUT_DIR_CONF = "marketlake.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
+    """The session's output folder for marts, exports and appended tables."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlake"
@@ -22,10 +23,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
+    """A location under the output folder."""
     return "/".join([output_root(spark), *parts])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """Where stream checkpoints go when the caller names none."""
     root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     return root.rstrip("/") if root else output_path(spark, "_checkpoints")
 
@@ -36,6 +39,7 @@ def lineage_dir(spark: SparkSession) -> str | None:
 
 
 def new_run_id() -> str:
+    """A fresh id for one run's partition of an appended table."""
     return uuid.uuid4().hex[:12]
 
 
@@ -50,4 +54,5 @@ def dataset_key(tables_dir: str) -> str:
 
 
 def dataset_output(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A location under the output folder of one input folder."""
     return output_path(spark, dataset_key(tables_dir), *parts)

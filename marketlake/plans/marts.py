@@ -17,11 +17,13 @@ from marketlake.sources.tables import read_daily_bars
 
 
 def refresh_returns_mart(bars: DataFrame, target: str) -> DataFrame:
+    """Replace the returns mart at ``target`` and return it read back."""
     overwrite_table(daily_returns(bars), target)
     return read_back(bars.sparkSession, target)
 
 
 def refresh_growth_mart(bars: DataFrame, target: str, **params) -> DataFrame:
+    """Replace the growth mart at ``target`` and return it read back."""
     overwrite_table(screen.steady_growth(bars, **params), target)
     return read_back(bars.sparkSession, target)
 

@@ -23,10 +23,12 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
 
 
 def classified_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log with each message's reason (null when accepted) and decoded columns."""
     return msg.classify_messages(spread_for_decoding(read_quote_messages(spark, tables_dir)))
 
 
 def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed quotes of the accepted messages."""
     return msg.accepted_quotes(classified_messages(spark, tables_dir))
 
 

@@ -19,6 +19,7 @@ def append_table(df: DataFrame, target: str, schema: StructType | None = None, f
 
 
 def read_back(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """A written table read back."""
     return spark.read.format(fmt).load(target)
 
 

@@ -11,10 +11,12 @@ from marketlake.schemas import BAR_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
+    """The location of table ``name`` under ``root``."""
     return root.rstrip("/") + "/" + name + ".parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
+    """Table ``name`` under ``root``, pruned to ``columns`` when given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
