@@ -48,6 +48,7 @@ JOBS = {
     "quote_latency_report": quotes.quote_latency_report,
     "hourly_quote_series": quotes.hourly_quote_series,
     "approx_distinct_quoting_tickers": quotes.approx_distinct_quoting_tickers,
+    "quote_board_reconcile": quotes.quote_board_reconcile,
     "normalize_quotes": board.normalize_quotes,
     "watchlist_quotes": board.watchlist_quotes,
     "quote_publish": board.quote_publish,

@@ -14,6 +14,7 @@ from marketlake.functions.numeric import nan_to_null
 from marketlake.functions.timefmt import (
     exchange_to_utc,
     floor_to_hour,
+    floor_to_minutes,
     floor_to_second,
     seconds_between,
     utc_to_exchange,
@@ -235,3 +236,41 @@ def board_staleness(board: DataFrame) -> DataFrame:
         F.count(F.when(stale, True)).cast("bigint").alias("stale_snapshots"),
         F.min(F.when(stale, F.col("quote_time"))).alias("first_stale_time"),
     )
+
+
+def quote_board_reconcile(quotes: DataFrame, board: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per ticker and ``minutes``-long clock window, on the dates both feeds
+    cover: the last decoded quote's matched price (by quote time, volume,
+    message id) against the last board snapshot's (by fetch time; the largest
+    non-null price of a snapshot's rows), with a status: ``match``,
+    ``mismatch``, ``no_price`` (a side's price is null), ``quote_only`` or
+    ``board_only``.  Both sides are aggregated before they are joined."""
+    q = (
+        quotes.withColumn("window_start", floor_to_minutes(F.col("quote_time"), minutes))
+        .groupBy("ticker", "window_start")
+        .agg(F.max_by("matched_price", _quote_order()).alias("quote_price"))
+    )
+    snaps = board.groupBy("captured_at", strip_blanks(F.col("stock_code")).alias("ticker")).agg(
+        F.max(nan_to_null(F.col("match_px"))).alias("_price")
+    )
+    b = (
+        snaps.withColumn("window_start", floor_to_minutes(snapshot_time(F.col("captured_at")), minutes))
+        .groupBy("ticker", "window_start")
+        .agg(F.max_by("_price", "captured_at").alias("board_price"))
+    )
+    common = q.select(F.to_date("window_start").alias("_d")).distinct().join(
+        b.select(F.to_date("window_start").alias("_d")).distinct(), "_d"
+    )
+    qp, bp = F.col("quote_price"), F.col("board_price")
+    status = (
+        F.when(F.col("_q").isNull(), "board_only")
+        .when(F.col("_b").isNull(), "quote_only")
+        .when(qp.isNull() | bp.isNull(), "no_price")
+        .when(qp == bp, "match")
+        .otherwise("mismatch")
+    )
+    both = q.withColumn("_q", F.lit(True)).join(
+        b.withColumn("_b", F.lit(True)), ["ticker", "window_start"], "full_outer"
+    ).withColumn("_d", F.to_date("window_start"))
+    both = both.join(sized(common), "_d", "left_semi")
+    return both.select("ticker", "window_start", "quote_price", "board_price", status.alias("status"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions import messages as msg
 from marketlake.operators import quotes as q
-from marketlake.sources.tables import read_quote_messages, read_watchlist
+from marketlake.sources.tables import read_board, read_quote_messages, read_watchlist
 
 
 def spread_for_decoding(messages: DataFrame) -> DataFrame:
@@ -75,3 +75,9 @@ def hourly_quote_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_quoting_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct tickers quoted per local hour."""
     return q.approx_distinct_tickers(accepted(spark, tables_dir))
+
+
+def quote_board_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and five-minute window, does the quote feed's last price
+    agree with the price board's?"""
+    return q.quote_board_reconcile(accepted(spark, tables_dir), read_board(spark, tables_dir))
