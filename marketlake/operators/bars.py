@@ -134,7 +134,7 @@ def resample_bars(bars: DataFrame, resolution: str = "1D") -> DataFrame:
 
 def moving_average_history(bars: DataFrame, lookback: int = 10) -> DataFrame:
     """The moving average and deviation over each ticker's whole history."""
-    daily = daily_close(bars.repartition("ticker"))
+    daily = daily_close(bars)
     return with_indicators(daily, lookback=lookback).select(
         "ticker", "time", "close", F.col("bar_no").cast("bigint"), "moving_avg", "ma_deviation"
     )

@@ -19,7 +19,7 @@ def resample_to_daily(bars: DataFrame) -> DataFrame:
     low are the extremes, volume the sum of non-null volumes, ``n_bars`` the
     number of distinct bars.  Time is 00:00 of the date.
     """
-    distinct = bars.select(*BAR_COLUMNS).distinct().repartition("ticker")
+    distinct = bars.select(*BAR_COLUMNS).distinct()
     per_time = distinct.groupBy("ticker", "type", F.to_date("time").alias("trade_date"), "time").agg(
         F.max("open").alias("open"),
         F.max("high").alias("high"),

@@ -27,10 +27,11 @@ MART_COLUMNS = [
 
 def screen_indicators(bars: DataFrame, days: int = 90, lookback: int = 10) -> DataFrame:
     """Daily closes of the trailing window with their indicators and each
-    ticker's peak deviation.  One shuffle by ticker feeds the aggregate and
-    every window."""
+    ticker's peak deviation.  Closes are summed per ticker and time first
+    (combined inside each task, so repeated rows never pile up); the windows
+    then see one row per ticker and time, at most the window's dates."""
     window = trailing_window(bars, days).select("ticker", "time", "close")
-    daily = daily_close(window.repartition("ticker"))
+    daily = daily_close(window)
     return peak_deviation(with_indicators(daily, lookback=lookback))
 
 
@@ -122,16 +123,16 @@ def growth_backtest(
     """The screen as of each of the ``anchors`` latest dates of the table.
 
     For anchor ``a`` the screen sees only rows dated ``a - days`` to ``a``.
-    Daily closes are shuffled once by ticker; each close is then fanned out
-    locally to the dates of the window ending within ``days`` after it and
+    Daily closes (one row per ticker and time) are shuffled once by ticker;
+    each close is then fanned out locally to the dates of the window ending within ``days`` after it and
     matched to the anchor dates (at most ``anchors`` rows, so broadcast), and
     the windows partitioned by (ticker, anchor) reuse the ticker shuffle.
     """
     dates = bars.select(F.to_date("time").alias("anchor_date")).distinct()
     anchor_days = dates.orderBy(F.col("anchor_date").desc()).limit(anchors)
     earliest = anchor_days.select(F.min("anchor_date")).scalar()
-    daily = daily_close(bars.select("ticker", "time", "close").repartition("ticker"))
-    daily = daily.where(F.col("trade_date") >= F.date_sub(earliest, days))
+    daily = daily_close(bars.select("ticker", "time", "close")).where(F.col("trade_date") >= F.date_sub(earliest, days))
+    daily = daily.repartition("ticker")
     fanned = daily.withColumn(
         "anchor_date", F.explode(F.sequence(F.col("trade_date"), F.date_add(F.col("trade_date"), days)))
     ).join(F.broadcast(anchor_days), "anchor_date")

@@ -109,3 +109,23 @@ def test_ordinal_in_blocks_equals_row_number(spark):
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("snap").orderBy("ticker", "watch_id")).cast("bigint"))
     assert blocked.exceptAll(plain.select(blocked.columns)).count() == 0
     assert blocked.count() == 200
+
+
+def test_skew_safe_returns_equal_the_plain_window(spark):
+    import random
+
+    from marketlake.operators.returns import daily_returns, daily_returns_by_window
+
+    # Made-up bars: one hot ticker with many exact copies, restated closes, nulls and zeros.
+    rnd = random.Random(7)
+    rows = []
+    for ticker, n in [("HOT", 60), ("A", 12), ("B", 5)]:
+        for i in range(n):
+            t = dt.datetime(2024, 1, 1) + dt.timedelta(days=i % 20)
+            close = rnd.choice([None, 0.0, 10.0, 10.5, 11.0, 12.0])
+            row = bar(t, rnd.choice([None, 10.0]), 12.0, 9.0, close, rnd.choice([None, 100.0]), ticker)
+            rows += [row] * rnd.choice([1, 1, 2, 40 if ticker == "HOT" else 1])
+    df = spark.createDataFrame(rows, BAR_SCHEMA)
+    a, b = daily_returns(df), daily_returns_by_window(df)
+    assert a.count() == b.count() == len(rows)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

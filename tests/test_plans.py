@@ -26,18 +26,29 @@ def no_aqe(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_screen_shuffles_once_by_ticker(no_aqe):
+def test_screen_combines_before_the_ticker_shuffle(no_aqe):
     plan = plan_of(screen.growth_candidates(read_daily_bars(no_aqe, tables("sf0.01"))))
-    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)", plan)
-    by_key = [e for e in exchanges if e[0] == "hashpartitioning"]
-    assert len(by_key) == 1 and by_key[0][1].startswith("ticker")
+    plan = re.sub(r"#\d+L?", "", plan)
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*?), \d+\)", plan)
+    assert [k.split(", ") for k in keys] == [["ticker"], ["ticker", "time"]]
+    below = plan[plan.index("Exchange hashpartitioning(ticker, time"):]
+    assert "partial_sum" in below
 
 
 def test_backtest_fans_out_after_the_ticker_shuffle(no_aqe):
-    plan = plan_of(screen.growth_backtest(read_daily_bars(no_aqe, tables("sf0.01"))))
-    key_exchanges = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
-    assert key_exchanges.count("ticker") == 1
-    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(ticker")
+    plan = re.sub(r"#\d+L?", "", plan_of(screen.growth_backtest(read_daily_bars(no_aqe, tables("sf0.01")))))
+    ticker_only = re.search(r"Exchange hashpartitioning\(ticker, \d+\)", plan)
+    assert ticker_only and plan.index("Generate explode") < ticker_only.start()
+    between = plan[plan.index("Generate explode"):ticker_only.start()]
+    assert "Exchange" not in between
+
+
+def test_returns_window_over_a_ticker_only_on_one_row_per_time(no_aqe):
+    from marketlake.operators.returns import daily_returns
+
+    plan = re.sub(r"#\d+L?", "", plan_of(daily_returns(read_daily_bars(no_aqe, tables("sf0.01")))))
+    ticker_windows = [line for line in plan.splitlines() if re.search(r"Window \[.*\], \[ticker\], \[", line)]
+    assert len(ticker_windows) == 1 and "_prev_time_close" in ticker_windows[0]
 
 
 def test_top_movers_limits_before_the_date_shuffle(no_aqe):
