@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.timefmt import start_of_day
-from marketlake.operators.joins import sized
 from marketlake.schemas import BAR_COLUMNS
 
 # Hours of day at which the hourly feed publishes a bar (sessions 09:00-11:30 and 13:00-14:45).
@@ -57,7 +56,7 @@ def reconcile_with_daily(intraday_daily: DataFrame, daily_bars: DataFrame) -> Da
         .select(*BAR_COLUMNS)
         .distinct()
         .withColumn("trade_date", F.to_date("time"))
-        .join(sized(dates), "trade_date", "left_semi")
+        .join(dates, "trade_date", "left_semi")
     )
     daily = day_rows.groupBy("ticker", "trade_date").agg(
         F.count(F.lit(1)).alias("_variants"),

@@ -1,8 +1,12 @@
 """Joins against dimension tables (universe, watchlist).
 
-A dimension is broadcast only after its row count has been checked against a
-bound; past the bound the join shuffles both sides, and adaptive execution
-splits skewed keys (one ticker may carry a large share of the rows).
+A dimension read from storage is broadcast only after its row count has been
+checked against a bound (a cheap count over a small scan); past the bound the
+join shuffles both sides, and adaptive execution splits skewed keys (one
+ticker may carry a large share of the rows).  Small tables that a query
+derives by aggregation (date sets, block offsets) are not counted, since that
+would compute them twice: adaptive execution measures them when their stage
+finishes and broadcasts them when small.
 """
 
 from pyspark.sql import DataFrame

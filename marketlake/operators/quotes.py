@@ -270,5 +270,7 @@ def quote_board_reconcile(quotes: DataFrame, board: DataFrame, minutes: int = 5)
     both = q.withColumn("_q", F.lit(True)).join(
         b.withColumn("_b", F.lit(True)), ["ticker", "window_start"], "full_outer"
     ).withColumn("_d", F.to_date("window_start"))
-    both = both.join(sized(common), "_d", "left_semi")
+    # The common dates come out of an aggregation; adaptive execution sees
+    # their real size and broadcasts them, without a separate counting pass.
+    both = both.join(common, "_d", "left_semi")
     return both.select("ticker", "window_start", "quote_price", "board_price", status.alias("status"))
