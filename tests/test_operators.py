@@ -129,3 +129,17 @@ def test_skew_safe_returns_equal_the_plain_window(spark):
     a, b = daily_returns(df), daily_returns_by_window(df)
     assert a.count() == b.count() == len(rows)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_running_offsets_equal_a_window_sum(spark):
+    from pyspark.sql import Window
+
+    from marketlake.operators.skew import running_offsets
+
+    sizes = spark.range(500).select(
+        (F.col("id") % 3).alias("g"), F.col("id").alias("k"), ((F.col("id") * 7) % 11 + 1).alias("n")
+    )
+    got = running_offsets(sizes, ["g"], ["k"], "n", parts=7)
+    before = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    want = sizes.withColumn("_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    assert got.select(want.columns).exceptAll(want).count() == 0 and got.count() == 500
