@@ -89,7 +89,9 @@ def alert_ordinal(alerts: DataFrame, prices: DataFrame, watchlist: DataFrame, or
     """Number alerts within each snapshot as "k of n", where n counts the
     snapshot's watched tickers (before the alert rule), and add the text.
     Numbering runs in blocks of a ticker's watches, so a ticker watched by a
-    large share of subscribers never lands whole in one task."""
+    large share of subscribers never lands whole in one task; the block
+    offsets of a snapshot take one row per alerting ticker, bounded by the
+    listed universe."""
     sizes = snapshot_sizes(prices, watchlist)
     blocks = [F.col("ticker")]
     if "watch_id" in order:

@@ -35,21 +35,28 @@ def ordinal_in_blocks(
     order: list[str],
     blocks: list[Column],
     out: str,
+    ranged_offsets: bool = False,
 ) -> DataFrame:
     """``row_number()`` over ``group`` ordered by ``order``, computed so that
     no window holds more than one block of rows.
 
     ``blocks`` cut each group into consecutive pieces of the ordering (for
     example ticker, then a range of ids).  Block sizes are counted, each
-    block's offset is a running sum over the table of blocks
-    (:func:`running_offsets`), and rows are numbered inside their block and
-    shifted by its offset.  A group as
+    block's offset is a running sum over the table of blocks, and rows are
+    numbered inside their block and shifted by its offset.  The block table
+    holds one row per block; its running sum is one window per group, or with
+    ``ranged_offsets`` a range-partitioned running sum
+    (:func:`running_offsets`) when a group has too many blocks for one task.  A group as
     large as a third of the data is thus numbered by many tasks.
     """
     names = [f"_block{i}" for i in range(len(blocks))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(blocks, names)])
     sizes = keyed.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = running_offsets(sizes, group, names, "_n").select(*group, *names, F.col("_before").alias("_offset"))
+    if ranged_offsets:
+        offsets = running_offsets(sizes, group, names, "_n").select(*group, *names, F.col("_before").alias("_offset"))
+    else:
+        before = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(*group, *names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*group, *names).orderBy(*order)
     # The block table comes out of an aggregation, so adaptive execution sees
     # its real size and broadcasts it when small; no extra pass to count it.

@@ -105,10 +105,13 @@ def test_ordinal_in_blocks_equals_row_number(spark):
         (F.col("id") % 3).alias("snap"), F.when(F.col("id") % 5 == 0, "HOT").otherwise(F.concat(F.lit("T"), (F.col("id") % 4).cast("string"))).alias("ticker"),
         F.col("id").alias("watch_id"),
     )
-    blocked = ordinal_in_blocks(df, ["snap"], ["ticker", "watch_id"], [F.col("ticker"), F.floor(F.col("watch_id") / 7)], "n")
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("snap").orderBy("ticker", "watch_id")).cast("bigint"))
-    assert blocked.exceptAll(plain.select(blocked.columns)).count() == 0
-    assert blocked.count() == 200
+    for ranged in (False, True):
+        blocked = ordinal_in_blocks(
+            df, ["snap"], ["ticker", "watch_id"], [F.col("ticker"), F.floor(F.col("watch_id") / 7)], "n", ranged_offsets=ranged
+        )
+        assert blocked.exceptAll(plain.select(blocked.columns)).count() == 0
+        assert blocked.count() == 200
 
 
 def test_skew_safe_returns_equal_the_plain_window(spark):
