@@ -20,6 +20,7 @@ REJECT_REASONS = ("bad_base64", "bad_utf8", "bad_json", "missing_key")
 # multiple of four, checked separately); the empty string is zero bytes.
 BASE64_RE = r"^[A-Za-z0-9+/]*={0,2}$"
 DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+STRICT_DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 _CORRUPT = "_corrupt_record"
 BODY_DDL = (
@@ -35,12 +36,13 @@ def _string_valued(text: Column, key: str) -> Column:
     return text.rlike('"' + key + r'"\s*:\s*"')
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFrame:
     """Add ``reason`` (null when accepted) and the decoded quote columns.
 
     Input columns: ``message_id``, ``publish_time``, ``data``.  Output keeps
     ``data`` and adds ``ticker``, ``quote_time`` and the five prices; decoded
     columns are null on rejected rows.  One pass, one JSON parse per message.
+    With ``t_separator=False`` only a space may separate date and time.
     """
     data = F.col("data")
     staged = messages.select(
@@ -66,7 +68,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     body = F.col("_body")
     ticker = body["Ticker"]
     dt_text = body["Datetime"]
-    quote_time = F.when(dt_text.rlike(DATETIME_TEXT_RE), dt_text.try_cast("timestamp_ntz"))
+    shape = DATETIME_TEXT_RE if t_separator else STRICT_DATETIME_TEXT_RE
+    quote_time = F.when(dt_text.rlike(shape), dt_text.try_cast("timestamp_ntz"))
     json_bad = (
         body.isNull()
         | body[_CORRUPT].isNotNull()

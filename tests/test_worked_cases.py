@@ -218,3 +218,11 @@ def test_message_outcomes(spark):
     assert quotes["nan"].matched_price is None
     assert quotes["ok"].matched_price == 44000.0
     assert quotes["t_sep"].quote_time == dt.datetime(2024, 3, 4, 9)
+
+
+def test_strict_datetime_separator(spark):
+    rows = [("t", dt.datetime(2024, 3, 4, 2), b64(BODY.replace("2024-03-04 09:00:00", "2024-03-04T09:00:00"))),
+            ("s", dt.datetime(2024, 3, 4, 2), b64(BODY))]
+    df = spark.createDataFrame(rows, "message_id string, publish_time timestamp_ntz, data string")
+    got = {r.message_id: r.reason for r in classify_messages(df, t_separator=False).collect()}
+    assert got == {"t": "bad_json", "s": None}
