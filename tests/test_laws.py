@@ -36,13 +36,21 @@ def test_encode_then_decode_gives_back_the_quotes(spark):
 
 
 def test_published_messages_decode_to_the_board(spark):
+    from marketlake.operators.quotes import normalize_quotes, watched_tickers
+    from marketlake.sources.tables import read_board, read_watchlist
+
     root = tables(SF)
     published = board.quote_publish(spark, root)
     decoded = msg.accepted_quotes(
         msg.classify_messages(published.select(F.lit("m").alias("message_id"), F.col("quote_time").alias("publish_time"), "data"))
     )
-    assert decoded.count() == published.count()
-    assert published.select("quote_time", "ticker").exceptAll(decoded.select("quote_time", "ticker")).count() == 0
+    cols = ["quote_time", "ticker", "ref_price", "ceiling_price", "floor_price", "matched_price", "volume"]
+    expected = normalize_quotes(read_board(spark, root).dropDuplicates()).join(
+        watched_tickers(read_watchlist(spark, root)), "ticker", "left_semi"
+    ).select(*cols)
+    got = decoded.select(*cols)
+    assert got.count() == published.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_candidates_filtered_give_the_mart(spark):
