@@ -91,3 +91,12 @@ def test_quote_aggregates_combine_before_the_shuffle(spark):
         plan = plan_of(df)
         exchange = plan.rindex("Exchange hashpartitioning")
         assert "partial_" in plan[exchange:]
+
+
+def test_scans_read_only_the_columns_used(spark):
+    root = tables("sf0.01")
+    plan = plan_of(screen.growth_candidates(read_daily_bars(spark, root)))
+    schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
+    assert schemas <= {"struct<time:timestamp_ntz,close:double,ticker:string>", "struct<time:timestamp_ntz>"}
+    plan = plan_of(quotes.quote_latency_report(spark, root))
+    assert set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan)) == {"struct<publish_time:timestamp_ntz,data:string>"}
