@@ -145,3 +145,26 @@ def test_stream_decoder_matches_batch_decoder(spark):
     accepted = msg.accepted_quotes(msg.classify_messages(df))
     assert accepted.count() == 5
     assert accepted.where(F.col("ticker") == "BBB").first().matched_price is None
+
+
+def test_alert_stream_survives_a_restart(spark, scratch_dir):
+    landing, out = scratch_dir + "/landing", scratch_dir + "/out"
+    # Made-up board: six fetches five minutes apart, landed in two parts.
+    t0 = dt.datetime(2024, 3, 4, 2, 0, 0, 500000)
+    rows = [(t0 + dt.timedelta(minutes=5 * k), "AAA", 100.0, 107.0, 93.0, 85.0 + k, 10.0 * k, None, None, None) for k in range(6)]
+    beats = [(t0 + dt.timedelta(days=d), "", *([None] * 8)) for d in (1, 2)]
+    watchlist = spark.createDataFrame([(1, "AAA", 100.0, DAY)], "watch_id long, ticker string, expected_price double, added_at timestamp_ntz")
+
+    def run():
+        stream = stream_parquet(spark, landing, BOARD_SCHEMA, files_per_trigger=1)
+        run_available(jobs.stream_price_alerts(stream, watchlist, out + "/alerts", out + "/ck"))
+
+    land(spark, rows[:3], landing + "/00000", BOARD_SCHEMA)
+    run()
+    land(spark, rows[3:], landing + "/00001", BOARD_SCHEMA)
+    land(spark, beats[:1], landing + "/00002", BOARD_SCHEMA)
+    land(spark, beats[1:], landing + "/00003", BOARD_SCHEMA)
+    run()
+    run()
+    got = sorted(r.matched_price for r in spark.read.parquet(out + "/alerts").collect())
+    assert got == [85.0, 86.0, 87.0, 88.0, 89.0, 90.0]
