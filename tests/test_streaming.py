@@ -168,3 +168,30 @@ def test_alert_stream_survives_a_restart(spark, scratch_dir):
     run()
     got = sorted(r.matched_price for r in spark.read.parquet(out + "/alerts").collect())
     assert got == [85.0, 86.0, 87.0, 88.0, 89.0, 90.0]
+
+
+def test_landed_csv_stream_loads_each_file_once(spark, scratch_dir):
+    landing, out = scratch_dir + "/landing/intraday/v1/2024-03-04", scratch_dir + "/out"
+    os.makedirs(landing)
+
+    def write(name, closes):
+        # Made-up legacy (time-last) hourly file.
+        with open(f"{landing}/{name}", "w") as f:
+            f.write("time,open,high,low,close,volume,ticker,type\n")
+            for h, c in zip((9, 10), closes):
+                f.write(f"10.0,11.0,9.0,{c},100.0,AAA,stock,2024-03-04 {h:02d}:00:00\n")
+
+    def run():
+        lines = stream_landed_csv(spark, scratch_dir + "/landing", files_per_trigger=1)
+        run_available(jobs.stream_load_bars(lines, out + "/bars", out + "/rejects", out + "/ck"))
+
+    write("feed_000.csv", [10.5, 10.6])
+    run()
+    write("feed_000_retry1.csv", [10.5, 10.6])
+    run()
+    run()
+    bars = spark.read.parquet(out + "/bars").collect()
+    assert sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.close) for r in bars) == [
+        ("feed_000.csv", 2, 10.5), ("feed_000.csv", 3, 10.6),
+        ("feed_000_retry1.csv", 2, 10.5), ("feed_000_retry1.csv", 3, 10.6),
+    ]
