@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from marketlake.llm.words import END, PAD, START, WordBatch, joined_symbols, text_slices
 
 #: Labelled texts per class that a model is fitted on, at most.
-TRAIN_ROWS = 4000
-LANDMARKS = 300
+TRAIN_ROWS = 2500
+LANDMARKS = 240
 DECAY = 0.6
 #: Distances of the second and third letter of a triple from its first.
 TRIPLES = [(i, j) for j in range(2, 5) for i in range(1, j)]
@@ -82,14 +82,16 @@ class Letters:
             total += np.float32(DECAY**j) * weights[self.codes(i, j)]
         return np.add.reduceat(total, self.starts) / self.norms
 
-    def triple_weights(self, word: int) -> np.ndarray:
-        """The kernel's features of one word, as triple weights."""
-        stop = self.starts[word + 1] if word + 1 < len(self.starts) else len(self.points) - 4
-        out = np.zeros(1 << 18, dtype=np.float32)
-        for i, j in TRIPLES:
-            np.add.at(out, self.codes(i, j)[self.starts[word] : stop], np.float32(DECAY**j))
-        out[0] = 0
-        return out / self.norms[word]
+    def triples(self) -> tuple[np.ndarray, np.ndarray]:
+        """The kernel's features: the distinct triples, and each word's weight on them."""
+        codes = np.stack([self.codes(i, j) for i, j in TRIPLES])
+        distinct, places = np.unique(codes, return_inverse=True)
+        owners = np.repeat(np.arange(len(self.starts)), np.diff(np.append(self.starts, codes.shape[1])))
+        out = np.zeros((len(self.starts), len(distinct)), dtype=np.float32)
+        for row, (_, j) in zip(places.reshape(codes.shape), TRIPLES):
+            np.add.at(out, (owners, row), np.float32(DECAY**j))
+        out[:, distinct == 0] = 0
+        return distinct, out / self.norms[:, None].astype(np.float32)
 
 
 def spaced_out(batch: WordBatch) -> list[tuple[int, str]]:
@@ -179,17 +181,27 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     bad = rng.choice(others, min(len(others), 3000), replace=False)
     chosen = np.concatenate([rng.permutation(good)[: LANDMARKS // 2], bad[: LANDMARKS // 2]])
     near = Letters(words.take(pa.array(chosen)))
-    tables = np.stack([near.triple_weights(k) for k in range(len(chosen))])
-    values, vectors = np.linalg.eigh(np.stack([near.respond(t) for t in tables]).astype(float))
+    triples, marks_of = near.triples()
+
+    def kernel(own: Letters) -> np.ndarray:
+        """Likeness of words to each landmark."""
+        out, table = np.zeros((len(own.starts), len(chosen))), np.zeros(1 << 18, np.float32)
+        for k, row in enumerate(marks_of):
+            table[triples] = row
+            out[:, k] = own.respond(table)
+        return out
+
+    values, vectors = np.linalg.eigh(kernel(near))
     kept = values > 1e-4 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     for _ in range(4):  # each turn adds the clean words that the last model took for insults
         rows = np.concatenate([good, bad])
         own = Letters(words.take(pa.array(rows)))
-        features = np.stack([own.respond(t) for t in tables], axis=1) @ whiten
+        features = kernel(own) @ whiten
         signs = np.where(np.arange(len(rows)) < len(good), 1.0, -1.0)
         w = _svm(features, signs, np.where(signs > 0, len(bad) / len(good) / 4 + 1, 1.0))
-        weights = np.tensordot((whiten @ w[:-1]).astype(np.float32), tables, axes=1)
+        weights = np.zeros(1 << 18, np.float32)
+        weights[triples] = (whiten @ w[:-1]) @ marks_of
         found = every.respond(weights)
         hard = others[np.argsort(-found[others])[:800]]
         bad = np.union1d(bad, hard)
