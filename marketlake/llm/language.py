@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.llm.storage import some_rows
 from marketlake.llm.words import GAP, PAD, START, WordBatch, joined_symbols, text_slices
 
-#: Labelled texts that a model is fitted on, at most.
+#: Labelled texts that a model is fitted on, about, at most.
 TRAIN_ROWS = 3000
 BUCKETS = 1 << 13
 DIMENSIONS = 12
@@ -156,10 +157,11 @@ def fit(texts: pa.Array, languages: np.ndarray, steps: int = 1200, size: int = 4
     return model
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = TRAIN_ROWS) -> LanguageModel:
-    """Fit on at most ``rows`` texts with a non-null label, chosen by a hash of the text."""
-    sample = labelled.select(F.col(text).alias("text"), F.col(label).cast("string").alias("lang")).where("lang is not null and text is not null")
-    table = sample.orderBy(F.xxhash64("text"), "text", "lang").limit(rows).toArrow().combine_chunks()
+def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", rows: int = TRAIN_ROWS) -> LanguageModel:
+    """Fit on about ``rows`` texts with a non-null label, at most."""
+    sample = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    sample = some_rows(sample, key, rows).select(F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("lang"))
+    table = sample.toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return fit(texts, np.array(table["lang"].to_pylist(), dtype=str))
 

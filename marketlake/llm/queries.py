@@ -24,9 +24,9 @@ def _remainder(key: str, divisor: int) -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents outside the held-out fold."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels", "doc_id", "toxic").where("toxic is not null")
+    labels = read_table(spark, tables_dir, "labels", "doc_id", "toxic")
     held_out = _remainder("doc_id", 3) == 1
-    model = toxicity.train(docs.join(labels.where(~held_out), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

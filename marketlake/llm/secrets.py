@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.storage import some_rows
+
 #: Names, signs and values of assignments; the value is group 2.
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
@@ -27,7 +29,7 @@ VALUE_LENGTH = 8
 KINDS = ("assign", "access", "hex", "random")
 #: Log-likelihood ratio per character from which a string counts as random.
 RATIO = 0.8
-#: Texts whose words stand for ordinary identifiers in training, at most.
+#: Texts whose words stand for ordinary identifiers in training, about, at most.
 TRAIN_TEXTS = 500
 TRAIN_STRINGS = 6000
 SPAN = "array<struct<start:int,kind:int,stop:int>>"
@@ -55,13 +57,13 @@ def _spans(text: Column, pattern: str, kind: int, keep: Column | None = None) ->
     return F.when(text.rlike(pattern), F.aggregate(pairs, start, step)["found"]).otherwise(F.lit([]).cast(SPAN))
 
 
-def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
+def labelled_strings(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``string`` and ``is_random``: generated keys of common alphabets, and the words of some texts."""
     spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
     forms = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.substring(F.translate(F.base64(F.unhex(digest)), "+/=", ""), 1, 24)))
     keys = spark.range(TRAIN_STRINGS).select(F.explode(forms).alias("string"), F.lit(True).alias("is_random"))
-    some = docs.select(F.col(text).cast("string").alias("text")).where("text is not null").orderBy(F.xxhash64("text"), "text").limit(TRAIN_TEXTS)
+    some = some_rows(docs, key, TRAIN_TEXTS).select(F.col(text).cast("string").alias("text"))
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("string"))
     return keys.union(words.select("string", F.lit(False)))
 

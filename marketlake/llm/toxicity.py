@@ -24,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.storage import some_rows
 from marketlake.llm.words import END, PAD, START, WordBatch, joined_symbols, text_slices
 
-#: Labelled texts per class that a model is fitted on, at most.
+#: Labelled texts per class that a model is fitted on, about, at most.
 TRAIN_ROWS = 2500
 LANDMARKS = 240
 DECAY = 0.6
@@ -210,16 +211,20 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(weights, 3.0, float(3.0 * w[-1] - 1.0 + np.log(0.7 / 0.3)))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", rows: int = TRAIN_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` texts of each label, chosen by a hash of the text.
+def train(
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows: int = TRAIN_ROWS
+) -> ToxicityModel:
+    """Fit on about ``rows`` labelled texts of each class, at most.
 
-    Rows whose label is null take no part.
+    ``labels`` has ``key`` and ``label`` (1 for toxic).  Labels that are null or
+    without a text take no part.  Only the chosen keys are sent to the texts.
     """
-    sample = labelled.select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic")).where("toxic is not null")
-    parts = [sample.where(F.col("toxic") == side).orderBy(F.xxhash64("text"), "text").limit(rows).toArrow() for side in (True, False)]
-    table = pa.concat_tables(parts).combine_chunks()
+    sides = [some_rows(labels.where(F.col(label) == side).select(key, F.lit(side == 1).alias("toxic")), key, rows) for side in (1, 0)]
+    chosen = F.broadcast(sides[0].union(sides[1]))
+    sample = docs.select(key, F.col(text).cast("string").alias("text")).join(chosen, key)
+    table = sample.select("text", "toxic").toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
-    return fit(texts, table["toxic"].to_numpy(zero_copy_only=False))
+    return fit(texts, table["toxic"].to_numpy())
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
