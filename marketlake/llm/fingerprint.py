@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from marketlake.llm.words import text_slices
 
 SECTION_BREAK = re.compile(r"(\n[^\S\n]*\n\s*)")
-PHRASE_END = re.compile(r"(?<=[.!?,;:|])\s+")
+PHRASE_END = re.compile(r"(?<=[.!?,;:|])\s+|\n")
 #: Words in a phrase at most; longer stretches without punctuation are cut.
 PHRASE_WORDS = 5
 MARK_BYTES = 3

@@ -68,39 +68,42 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``table`` holds each bucket's part of every language's logit."""
+    """``table`` holds each bucket's part of every language's logit; ``letters`` marks the buckets of known letters."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     scale: float
     least: float
+    letters: np.ndarray
 
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row of logits for each text, and whether the text has a letter."""
+    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row of logits for each text, whether it has a letter, and whether most of its letters are known."""
         batch = WordBatch(texts)
-        sums = np.zeros((len(batch.words), len(self.languages) + 2), dtype=np.float32)
+        sums = np.zeros((len(batch.words), len(self.languages) + 3), dtype=np.float32)
         if len(batch.words):
             buckets, starts = subwords(batch.words)
-            table = np.column_stack([self.table, np.ones(BUCKETS), np.zeros(BUCKETS)]).astype(np.float32)
+            table = np.column_stack([self.table, np.ones(BUCKETS), np.zeros((BUCKETS, 2))]).astype(np.float32)
             table[0] = 0
             for k in range(buckets.shape[1]):
                 sums += np.add.reduceat(table[buckets[:, k]], starts, axis=0)
+            single = buckets[:, 0]
+            sums[:, -2] = np.add.reduceat(np.where(self.letters[single], 1, np.where(single > 0, -1, 0)), starts) - 2  # less the markers
             # More than the two markers and the pads: the word has a letter.
             sums[:, -1] = np.diff(np.append(starts, len(buckets))) > 2 + GAP
         total = batch.per_text(np.add, sums, 0.0)
-        return total[:, :-2] / np.maximum(total[:, -2:-1], 1) + self.bias, total[:, -1] > 0
+        return total[:, :-3] / np.maximum(total[:, -3:-2], 1) + self.bias, total[:, -1] > 0, total[:, -2] > 0
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language, confidence and acceptance of each text; nulls count as empty."""
-        logits, known = self.logits(pc.fill_null(texts.cast(pa.string()), ""))
+        logits, known, familiar = self.logits(pc.fill_null(texts.cast(pa.string()), ""))
         if not self.languages:
             return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
         p = _softmax(logits * self.scale)
         best = p.argmax(axis=1)
         sure = np.where(known, p[np.arange(len(p)), best], 0.0)
         names = np.where(known, np.array(self.languages, dtype=object)[best], UNKNOWN)
-        return names, sure, known & (sure >= self.least)
+        return names, sure, known & familiar & (sure >= self.least)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -114,7 +117,7 @@ def fit(texts: pa.Array, languages: np.ndarray, steps: int = 1200, size: int = 4
     rng = np.random.default_rng(5)
     batch = WordBatch(pc.fill_null(texts.cast(pa.string()), ""))
     if not len(names) or not len(batch.words):
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0, np.zeros(BUCKETS, bool))
     buckets, starts = subwords(batch.words)
     ends = np.append(starts[1:], len(buckets))
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
@@ -146,14 +149,14 @@ def fit(texts: pa.Array, languages: np.ndarray, steps: int = 1200, size: int = 4
         bias -= rate * 0.1 * error.mean(axis=0)
         vectors[used] -= rate * 40.0 * rows.T @ back / size
     vectors[~seen] = 0  # letters of other languages say nothing, so that such texts stay unsure
-    model = LanguageModel(list(map(str, names)), vectors @ output, bias, 1.0, 0.0)
-    logits, known = model.logits(pc.fill_null(texts.take(pa.array(calibrate)).cast(pa.string()), ""))
+    model = LanguageModel(list(map(str, names)), vectors @ output, bias, 1.0, 0.0, np.isin(np.arange(BUCKETS), buckets[:, 0]) & (np.arange(BUCKETS) > 0))
+    logits, known, _ = model.logits(pc.fill_null(texts.take(pa.array(calibrate)).cast(pa.string()), ""))
     if known.any():
         own, truth = logits[known], labels[calibrate][known]
         scales = np.geomspace(0.1, 30, 40)
         loss = [-np.log(np.maximum(_softmax(own * s)[np.arange(len(own)), truth], 1e-9)).mean() for s in scales]
         model.scale = float(scales[int(np.argmin(loss))])
-        model.least = float(min(np.quantile(_softmax(own * model.scale).max(axis=1), REJECTED_SHARE), 0.5))
+        model.least = float(min(np.quantile(_softmax(own * model.scale).max(axis=1), REJECTED_SHARE), (1 + 1 / len(names)) / 2))
     return model
 
 

@@ -137,7 +137,8 @@ def mixed_documents(docs: DataFrame, taken: DataFrame, text: str = "text", key:
     does not take go.  ``n_chars``, if there, is set to the new length."""
     plan = taken.groupBy(key).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken")).where("_taken > 0")
     uses = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))
-    rows = docs.join(plan, key).withColumn("_use", F.explode(uses))
+    # The plan grows with the documents, so it is never broadcast.
+    rows = docs.join(plan.hint("merge"), key).withColumn("_use", F.explode(uses))
     left = F.col("_taken") - (F.col("_use") - 1) * F.col("_size")
     cut = F.when(left < F.col("_size"), first_words(F.col(text), left.cast("int"))).otherwise(F.col(text))
     out = rows.withColumn(text, cut)

@@ -12,6 +12,7 @@ Everything runs in Spark's own functions.  Positions count code points.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,8 @@ VALUE_LENGTH = 8
 KINDS = ("assign", "access", "hex", "random")
 #: Log-likelihood ratio per character from which a string counts as random.
 RATIO = 0.8
+#: The most that one pair of characters may add to or take from the ratio.
+MOST = 3.0
 #: Texts whose words stand for ordinary identifiers in training, about, at most.
 TRAIN_TEXTS = 500
 TRAIN_STRINGS = 6000
@@ -80,14 +83,19 @@ def train(labelled: DataFrame) -> list[float]:
     )
     pairs = labelled.where(s.rlike(r"^\p{ASCII}{2,}$")).select("is_random", F.explode(codes).alias("pair"))
     counts = {(r["is_random"], r["pair"]): r["n"] for r in pairs.groupBy("is_random", "pair").agg(F.count("*").alias("n")).collect()}
-    totals: dict = {}
+    before: Counter = Counter()
+    after: Counter = Counter()
     for (label, pair), n in counts.items():
-        totals[label, pair // 128] = totals.get((label, pair // 128), 0) + n
+        before[label, pair // 128] += n
+        after[label, pair % 128] += n
+    every = {label: sum(n for (own, _), n in counts.items() if own == label) for label in (True, False)}
 
     def chance(label: bool, pair: int) -> float:
-        return (counts.get((label, pair), 0) + 0.1) / (totals.get((label, pair // 128), 0) + 0.1 * 65)
+        """Chance of the second character after the first; of rare firsts, mostly that of the second alone."""
+        alone = (after[label, pair % 128] + 0.1) / (every[label] + 12.8)
+        return (counts.get((label, pair), 0) + 5 * alone) / (before[label, pair // 128] + 5)
 
-    return [math.log(chance(True, p) / chance(False, p)) for p in range(128 * 128)]
+    return [max(-MOST, min(MOST, math.log(chance(True, p) / chance(False, p)))) for p in range(128 * 128)]
 
 
 def _ratio(string: Column, ratios: list[float]) -> Column:
