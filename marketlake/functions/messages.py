@@ -8,6 +8,9 @@ and time is also read), and the five numeric keys are absent, null, numbers or
 the bare token ``NaN``.  Otherwise the first failing stage names the reason.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +25,16 @@ BASE64_RE = r"^[A-Za-z0-9+/]*={0,2}$"
 DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 STRICT_DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-_CORRUPT = "_corrupt_record"
-BODY_DDL = (
-    "Ticker STRING, Reference DOUBLE, Ceiling DOUBLE, Floor DOUBLE, Matched DOUBLE, "
-    f"Volume DOUBLE, Datetime STRING, {_CORRUPT} STRING"
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A bare NaN in a number's place, which strict JSON lacks.
+BARE_NAN_RE = r"(:\s*)NaN(?=\s*[,}])"
 
 
-def _string_valued(text: Column, key: str) -> Column:
-    # from_json renders a number or object given for a STRING field as text;
-    # the raw body must show the key followed by a JSON string.
-    return text.rlike('"' + key + r'"\s*:\s*"')
+def _field(body: Column, key: str, kind: str) -> tuple[Column, Column]:
+    """A key's value as ``kind`` and whether it has that JSON type (null and absent have)."""
+    value = F.try_variant_get(body, f"$[0].{key}", "variant")
+    names = F.schema_of_variant(value)
+    own_type = names == "STRING" if kind == "string" else names.rlike(r"^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return F.try_variant_get(body, f"$[0].{key}", kind), F.coalesce(own_type | (names == "VOID"), F.lit(True))
 
 
 def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFrame:
@@ -52,7 +53,9 @@ def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFram
         (data.rlike(BASE64_RE) & (F.length(data) % 4 == 0)).alias("_b64_ok"),
     ).withColumn("_text", F.when(F.col("_b64_ok"), F.try_to_binary(data, F.lit("base64")).cast("string")))
     utf8_ok = F.is_valid_utf8(F.col("_text"))
-    body_json = F.from_json(F.when(utf8_ok, F.col("_text")), BODY_DDL, _JSON_OPTIONS)
+    # In brackets, a second value or anything else after the object shows.
+    strict = F.regexp_replace(F.when(utf8_ok, F.col("_text")), BARE_NAN_RE, "$1null")
+    body_json = F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]")))
     # The parsed body leaves through a one-row generator: filters on the
     # reason then stay above it and the JSON is parsed once per message
     # (a plain projection would be inlined into every pushed-down filter).
@@ -64,18 +67,19 @@ def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFram
         "_text",
         F.inline(F.array(F.struct(utf8_ok.alias("_utf8_ok"), body_json.alias("_body")))),
     )
-    text = F.col("_text")
     body = F.col("_body")
-    ticker = body["Ticker"]
-    dt_text = body["Datetime"]
+    ticker, ticker_ok = _field(body, "Ticker", "string")
+    dt_text, time_ok = _field(body, "Datetime", "string")
+    values = {key: _field(body, key, "double") for key in MESSAGE_NUMBER_KEYS}
+    one_object = F.schema_of_variant(body).rlike("^ARRAY<OBJECT<") & F.try_variant_get(body, "$[1]", "variant").isNull()
     shape = DATETIME_TEXT_RE if t_separator else STRICT_DATETIME_TEXT_RE
     quote_time = F.when(dt_text.rlike(shape), dt_text.try_cast("timestamp_ntz"))
     json_bad = (
         body.isNull()
-        | body[_CORRUPT].isNotNull()
-        | ~F.rtrim(text).endswith("}")
-        | (ticker.isNotNull() & ~_string_valued(text, "Ticker"))
-        | (dt_text.isNotNull() & ~_string_valued(text, "Datetime"))
+        | ~one_object
+        | ~ticker_ok
+        | ~time_ok
+        | ~reduce(and_, (ok for _, ok in values.values()))
         | (dt_text.isNotNull() & quote_time.isNull())
     )
     reason = (
@@ -99,7 +103,7 @@ def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFram
         reason.alias("reason"),
         quote_time.alias("quote_time"),
         ticker.alias("ticker"),
-        *[nan_to_null(body[k]).alias(c) for c, k in numbers.items()],
+        *[F.when(reason.isNull(), nan_to_null(values[k][0])).alias(c) for c, k in numbers.items()],
     )
     return out
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import nan_to_null
-from marketlake.operators.joins import sized
 from marketlake.operators.skew import ordinal_in_blocks
 from marketlake.operators.quotes import snapshot_time, watched_tickers, watches
 from marketlake.operators.universe import strip_blanks
@@ -39,7 +38,7 @@ def snapshot_prices(board: DataFrame) -> DataFrame:
 def snapshot_sizes(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per snapshot, how many of its tickers some watch names."""
     return (
-        prices.join(sized(watched_tickers(watchlist)), "ticker", "left_semi")
+        prices.join(watched_tickers(watchlist), "ticker", "left_semi")
         .groupBy("captured_at")
         .agg(F.count(F.lit(1)).cast("bigint").alias("snapshot_size"))
     )
@@ -68,7 +67,7 @@ def expected_drop_alerts(prices: DataFrame, watchlist: DataFrame, drop_pct: floa
     w = watches(watchlist).where(F.col("expected_price").isNotNull())
     hits = (
         prices.where(F.col("price").isNotNull())
-        .join(sized(w), "ticker")
+        .join(w, "ticker")
         .where(drop_rule(F.col("price"), F.col("expected_price"), drop_pct))
     )
     return hits.select(
@@ -127,7 +126,7 @@ def price_alerts_as_coded(board: DataFrame, watchlist: DataFrame) -> DataFrame:
     positive = p.isNotNull() & (p > 0) & (p < F.lit(float("inf")))
     alerts = (
         prices.where(positive)
-        .join(sized(watched_tickers(watchlist)), "ticker", "left_semi")
+        .join(watched_tickers(watchlist), "ticker", "left_semi")
         .select("captured_at", "quote_time", "ticker", p.alias("matched_price"), (p * 0.1 + p).alias("limit_price"))
     )
     cols = [c for c in ALERT_COLUMNS if c != "watch_id"]

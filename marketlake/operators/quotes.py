@@ -19,7 +19,6 @@ from marketlake.functions.timefmt import (
     seconds_between,
     utc_to_exchange,
 )
-from marketlake.operators.joins import sized
 from marketlake.operators.universe import strip_blanks, watch_ticker
 from marketlake.schemas import BOARD_COLUMNS, QUOTE_TABLE_COLUMNS
 
@@ -67,7 +66,7 @@ def watched_tickers(watchlist: DataFrame) -> DataFrame:
 def watchlist_quotes(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each quote paired with every watch of exactly its ticker (no substring
     matching), with the watch's expected price."""
-    return quotes.join(sized(watches(watchlist)), "ticker").select(
+    return quotes.join(watches(watchlist), "ticker").select(
         "quote_time", "ticker", "matched_price", "ref_price", "volume", "watch_id", "expected_price"
     )
 
@@ -126,7 +125,7 @@ def quote_latency_report(quotes: DataFrame, late_after_seconds: int = 3600) -> D
 def hourly_quote_series(quotes: DataFrame, watchlist: DataFrame, first: int = 8, last: int = 16) -> DataFrame:
     """Last matched price and volume of each watched ticker in each monitored
     local hour; last by quote time, then volume, then message id."""
-    kept = session_hours(quotes, first, last).join(sized(watched_tickers(watchlist)), "ticker", "left_semi")
+    kept = session_hours(quotes, first, last).join(watched_tickers(watchlist), "ticker", "left_semi")
     last_quote = F.max_by(F.struct("matched_price", "volume"), _quote_order())
     return (
         kept.withColumn("hour_start", floor_to_hour(F.col("quote_time")))
@@ -175,7 +174,7 @@ def ceiling_floor_hits(board: DataFrame) -> DataFrame:
 def watched_board_rows(board: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Board rows whose trimmed code is a watched ticker, with ``ticker``."""
     rows = board.withColumn("ticker", strip_blanks(F.col("stock_code")))
-    return rows.join(sized(watched_tickers(watchlist)), "ticker", "left_semi")
+    return rows.join(watched_tickers(watchlist), "ticker", "left_semi")
 
 
 def board_messages(rows: DataFrame) -> DataFrame:

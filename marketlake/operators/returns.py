@@ -64,7 +64,9 @@ def daily_returns(bars: DataFrame) -> DataFrame:
         F.lag(F.col("_last.close")).over(Window.partitionBy("ticker").orderBy("time")).alias("_prev_time_close"),
     )
     first_prev = F.when(F.col("_first_variant"), F.col("_prev_time_close")).otherwise(F.col("_prev_variant"))
-    joined = variants.join(carried, ["ticker", "time"]).withColumn("_first_prev", first_prev)
+    same = F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("time").eqNullSafe(F.col("_time"))
+    carried = carried.withColumnsRenamed({"ticker": "_ticker", "time": "_time"})
+    joined = variants.join(carried, same).drop("_ticker", "_time").withColumn("_first_prev", first_prev)
     rows = explode_copies(joined, "_copies", out="_copy")
     prev = F.when(F.col("_copy") == 1, F.col("_first_prev")).otherwise(F.col("close"))
     return rows.select(

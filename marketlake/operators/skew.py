@@ -10,23 +10,15 @@ DEFAULT_CHUNK = 100_000
 def explode_copies(groups: DataFrame, copies: str, out: str = "copy_no", chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """One row per copy (numbered 1..copies) of each aggregated group.
 
-    Groups of at most ``chunk`` copies expand in place.  Larger groups are
-    first cut into chunks that are spread over tasks, so that one group holding
-    a large share of all rows never expands inside a single task.
+    Groups are cut into chunks of copies that are dealt to tasks by hash, so
+    that one group with a large share of all rows never expands in one task.
     """
     n = F.col(copies)
-    small = groups.where(n <= chunk).withColumn(out, F.explode(F.sequence(F.lit(1).cast("bigint"), n)))
-    big = (
-        groups.where(n > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
-        .repartition("_chunk")
-        .withColumn(
-            out,
-            F.explode(F.sequence(F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, n))),
-        )
-        .drop("_chunk")
-    )
-    return small.unionByName(big)
+    last = F.floor((n - 1) / chunk)
+    chunks = groups.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    dealt = chunks.repartition(F.xxhash64(*chunks.columns))
+    number = F.sequence(F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, n))
+    return dealt.withColumn(out, F.explode(number)).drop("_chunk")
 
 
 def ordinal_in_blocks(
@@ -35,7 +27,6 @@ def ordinal_in_blocks(
     order: list[str],
     blocks: list[Column],
     out: str,
-    ranged_offsets: bool = False,
 ) -> DataFrame:
     """``row_number()`` over ``group`` ordered by ``order``, computed so that
     no window holds more than one block of rows.
@@ -44,19 +35,14 @@ def ordinal_in_blocks(
     example ticker, then a range of ids).  Block sizes are counted, each
     block's offset is a running sum over the table of blocks, and rows are
     numbered inside their block and shifted by its offset.  The block table
-    holds one row per block; its running sum is one window per group, or with
-    ``ranged_offsets`` a range-partitioned running sum
-    (:func:`running_offsets`) when a group has too many blocks for one task.  A group as
-    large as a third of the data is thus numbered by many tasks.
+    holds one row per block.  A group as large as a third of the data is thus
+    numbered by many tasks.
     """
     names = [f"_block{i}" for i in range(len(blocks))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(blocks, names)])
     sizes = keyed.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_n"))
-    if ranged_offsets:
-        offsets = running_offsets(sizes, group, names, "_n").select(*group, *names, F.col("_before").alias("_offset"))
-    else:
-        before = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(*group, *names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    before = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, *names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*group, *names).orderBy(*order)
     # The block table comes out of an aggregation, so adaptive execution sees
     # its real size and broadcasts it when small; no extra pass to count it.
@@ -64,29 +50,3 @@ def ordinal_in_blocks(
         out, (F.col("_offset") + F.row_number().over(inside)).cast("bigint")
     )
     return numbered.drop("_offset", *names)
-
-
-def running_offsets(sizes: DataFrame, group: list[str], order: list[str], count: str, parts: int | None = None) -> DataFrame:
-    """For each row of ``sizes``, ``_before``: the sum of ``count`` over the
-    rows of its group that come earlier in ``order`` (keys unique per group).
-
-    A running sum that never gathers a whole group in one task: rows are
-    range-partitioned on (group, order) and sorted; each partition sums its
-    own rows in order (at most one partition's rows per window), and adds the
-    totals of the earlier partitions holding the same group (at most one row
-    per partition per group).
-    """
-    n = parts or int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        sizes.repartitionByRange(n, *group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    inside = Window.partitionBy("_part", *group).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(count).over(inside), F.lit(0)))
-    totals = ranged.groupBy(*group, "_part").agg(F.sum(count).alias("_total"))
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*group, "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carry"))
-    out = local.join(carried, [*group, "_part"]).withColumn("_before", F.col("_local") + F.col("_carry"))
-    return out.drop("_part", "_seq", "_local", "_carry")

@@ -4,7 +4,6 @@ watchlist, and the joins that keep bars and quotes of known instruments."""
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import sized
 from marketlake.schemas import BAR_COLUMNS
 
 
@@ -69,12 +68,12 @@ def universe_codes(listing: DataFrame, indices: DataFrame) -> DataFrame:
 def bars_in_universe(bars: DataFrame, listing: DataFrame, indices: DataFrame) -> DataFrame:
     """Bars whose ticker is a listing ticker or an index code (exact match),
     each kept once and unchanged."""
-    return bars.join(sized(universe_codes(listing, indices)), "ticker", "left_semi").select(*BAR_COLUMNS)
+    return bars.join(universe_codes(listing, indices), "ticker", "left_semi").select(*BAR_COLUMNS)
 
 
 def tag_bars(bars: DataFrame, tags: DataFrame) -> DataFrame:
     """Keep bars of tagged codes and replace their type by the tag."""
-    return bars.drop("type").join(sized(tags), "ticker").select(*BAR_COLUMNS)
+    return bars.drop("type").join(tags, "ticker").select(*BAR_COLUMNS)
 
 
 def missing_symbols(universe: DataFrame, bars: DataFrame) -> DataFrame:
@@ -93,6 +92,6 @@ def watchlist_normalize(watchlist: DataFrame, listing: DataFrame, indices: DataF
         watch_ticker(F.col("ticker")).alias("ticker"),
         "expected_price",
     )
-    return watches.join(sized(codes), "ticker", "left").select(
+    return watches.join(codes, "ticker", "left").select(
         "watch_id", "ticker_raw", "ticker", F.coalesce("known", F.lit(False)).alias("known"), "expected_price"
     )

@@ -1,10 +1,8 @@
 """Where jobs write.
 
 Marts, exports and stream sinks go under ``marketlake.output.dir`` when the
-session sets it, else under the session's warehouse folder.  Stream
-checkpoints go under ``spark.sql.streaming.checkpointLocation`` when set.
-Both are shared storage on a cluster; nothing here falls back to a
-machine-local temporary folder.
+session sets it, else under the session's warehouse folder.  On a cluster,
+point them at shared storage.
 """
 
 import uuid
@@ -27,17 +25,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Where stream checkpoints go when the caller names none."""
-    root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    return root.rstrip("/") if root else output_path(spark, "_checkpoints")
-
-
-def lineage_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
 def new_run_id() -> str:
     """A fresh id for one run's partition of an appended table."""
     return uuid.uuid4().hex[:12]

@@ -96,9 +96,13 @@ def stream_ingest_quotes(
 
 
 def timed_messages(messages: DataFrame, lateness: str) -> DataFrame:
-    """Classified messages with a valid quote time, under a watermark on it."""
+    """Classified messages with a valid quote time, under a watermark on the
+    earlier of that time and the arrival, so that a message from the future
+    closes no window before its time."""
     classified = classify_messages(messages).where(F.col("quote_time").isNotNull())
-    return classified.withColumn("_event", wall_clock_instant(F.col("quote_time"))).withWatermark("_event", lateness)
+    arrival = F.col("publish_time") + F.expr("INTERVAL 7 HOURS")  # exchange-local
+    event = wall_clock_instant(F.least("quote_time", arrival))
+    return classified.withColumn("_event", event).withWatermark("_event", lateness)
 
 
 def stream_quote_snapshots(
@@ -119,7 +123,9 @@ def stream_quote_snapshots(
     # aggregate would be pushed below the watermark by the optimizer.
     quote = F.struct("quote_time", "volume", "message_id", "matched_price", "ref_price")
     last = F.max(F.when(F.col("reason").isNull(), quote)).alias("_last")
-    snaps = timed.groupBy(F.window("_event", every).alias("_w"), "ticker").agg(last).where(F.col("_last").isNotNull())
+    own = F.window(wall_clock_instant(F.col("quote_time")), every).alias("_own")
+    timed = timed.select("*", F.window("_event", every).alias("_closing")).select("*", own)
+    snaps = timed.groupBy("_closing", F.col("_own").alias("_w"), "ticker").agg(last).where(F.col("_last").isNotNull())
     out = snaps.select(
         instant_wall_clock(F.col("_w.start")).alias("window_start"),
         instant_wall_clock(F.col("_w.end")).alias("window_end"),

@@ -6,7 +6,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlake.operators import bars, universe
-from marketlake.operators.joins import sized
 from marketlake.operators.quotes import stamp_snapshot
 from marketlake.operators.skew import explode_copies
 from marketlake.schemas import BAR_SCHEMA
@@ -58,14 +57,6 @@ def test_stamp_snapshot_with_a_named_zone(spark):
     assert fixed == zoned == dt.datetime(2024, 3, 5, 1, 0, 0)
 
 
-def test_sized_broadcasts_only_under_the_bound(spark):
-    small = spark.range(5).withColumnRenamed("id", "k")
-    facts = spark.range(100).withColumn("k", F.col("id") % 5)
-    hinted = facts.join(sized(small, max_rows=10), "k")
-    unhinted = facts.join(sized(small, max_rows=2), "k")
-    assert hinted.count() == unhinted.count() == 100
-
-
 def test_overwrite_replaces_and_append_adds(spark, scratch_dir):
     from marketlake.sources.sinks import append_table, overwrite_table, read_back
 
@@ -106,12 +97,9 @@ def test_ordinal_in_blocks_equals_row_number(spark):
         F.col("id").alias("watch_id"),
     )
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("snap").orderBy("ticker", "watch_id")).cast("bigint"))
-    for ranged in (False, True):
-        blocked = ordinal_in_blocks(
-            df, ["snap"], ["ticker", "watch_id"], [F.col("ticker"), F.floor(F.col("watch_id") / 7)], "n", ranged_offsets=ranged
-        )
-        assert blocked.exceptAll(plain.select(blocked.columns)).count() == 0
-        assert blocked.count() == 200
+    blocked = ordinal_in_blocks(df, ["snap"], ["ticker", "watch_id"], [F.col("ticker"), F.floor(F.col("watch_id") / 7)], "n")
+    assert blocked.exceptAll(plain.select(blocked.columns)).count() == 0
+    assert blocked.count() == 200
 
 
 def test_skew_safe_returns_equal_the_plain_window(spark):
@@ -134,15 +122,16 @@ def test_skew_safe_returns_equal_the_plain_window(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_running_offsets_equal_a_window_sum(spark):
-    from pyspark.sql import Window
+def test_returns_keep_bars_without_a_ticker(spark):
+    from marketlake.operators.returns import daily_returns
 
-    from marketlake.operators.skew import running_offsets
+    # Made-up bars, one of them without a ticker.
+    rows = [bar(dt.datetime(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, t) for t in ("A", None)]
+    assert {r.ticker for r in daily_returns(spark.createDataFrame(rows, BAR_SCHEMA)).collect()} == {"A", None}
 
-    sizes = spark.range(500).select(
-        (F.col("id") % 3).alias("g"), F.col("id").alias("k"), ((F.col("id") * 7) % 11 + 1).alias("n")
-    )
-    got = running_offsets(sizes, ["g"], ["k"], "n", parts=7)
-    before = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    want = sizes.withColumn("_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    assert got.select(want.columns).exceptAll(want).count() == 0 and got.count() == 500
+
+def test_exported_tickers_keep_their_blanks(spark, scratch_dir):
+    from marketlake.sources.files import scan_bars_csv, write_bars_csv
+
+    bars = spark.createDataFrame([bar(dt.datetime(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, " AAA ")], BAR_SCHEMA)
+    assert scan_bars_csv(spark, write_bars_csv(bars, scratch_dir, "1D")).first().ticker == " AAA "

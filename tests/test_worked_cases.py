@@ -226,3 +226,17 @@ def test_strict_datetime_separator(spark):
     df = spark.createDataFrame(rows, "message_id string, publish_time timestamp_ntz, data string")
     got = {r.message_id: r.reason for r in classify_messages(df, t_separator=False).collect()}
     assert got == {"t": "bad_json", "s": None}
+
+
+def test_message_bodies_that_are_not_one_strict_object(spark):
+    """Deliberately malformed bodies, made up for the test."""
+    good = '{"Ticker":"AAA","Datetime":"2024-01-02 09:00:00","Matched":%s}'
+    bodies = {
+        good % '"NaN"': "bad_json", good % "Infinity": "bad_json", good % '"Infinity"': "bad_json", good % "1" + "{}": "bad_json",
+        "{'Ticker':\"AAA\",\"Datetime\":\"2024-01-02 09:00:00\"}": "bad_json",
+        '{"Ticker":5,"Datetime":"2024-01-02 09:00:00","More":{"Ticker":"AAA"}}': "bad_json",
+        good % "NaN": None, good % "1" + "\n": None, good % "null" + "\t": None, "{}": "missing_key",
+    }
+    rows = [(str(i), dt.datetime(2024, 1, 2), base64.b64encode(b.encode()).decode()) for i, b in enumerate(bodies)]
+    got = classify_messages(spark.createDataFrame(rows, "message_id string, publish_time timestamp_ntz, data string"))
+    assert {r.message_id: r.reason for r in got.collect()} == {str(i): reason for i, reason in enumerate(bodies.values())}
