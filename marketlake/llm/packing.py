@@ -54,9 +54,8 @@ class WordTokens:
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if BETWEEN not in w]
         groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
-        encode = self.tokenizer.encode_batch_fast
-        for group, found in zip(groups, encode([f" {BETWEEN} ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, dtype=np.uint32)
+        for group in groups:  # one at a time: what the tokenizer returns is many times larger than the ids
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(group)], add_special_tokens=False)[0].ids, dtype=np.uint32)
             self.known.update(zip(group, np.split(ids, np.flatnonzero(ids == self.between))))
             # All but the first part begin with the token between.
             self.known.update((w, self.known[w][1:]) for w in group[1:])
