@@ -136,7 +136,7 @@ def quote_json(
         floor_price.alias("Floor"),
         matched_price.alias("Matched"),
         volume.alias("Volume"),
-        F.date_format(quote_time, "yyyy-MM-dd HH:mm:ss").alias("Datetime"),
+        quote_time.cast("string").alias("Datetime"),
     )
     return F.to_json(body, {"ignoreNullFields": "false"})
 

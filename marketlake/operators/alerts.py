@@ -7,7 +7,7 @@ a snapshot in blocks of one ticker's watches, so no numbering window grows
 with the watchlist however hot one ticker is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import nan_to_null
@@ -52,7 +52,7 @@ def alert_text(alert_no: Column, size: Column, limit: Column, quote_time: Column
         size,
         ticker,
         price.cast("string"),
-        F.date_format(quote_time, "yyyy-MM-dd HH:mm:ss"),
+        quote_time.cast("string"),
         limit.cast("string"),
     )
 
@@ -150,6 +150,40 @@ def stream_alert_text(limit: Column, quote_time: Column, ticker: Column, price:
         "Alert: %s traded at %s at %s, at or under the limit of %s",
         ticker,
         price.cast("string"),
-        F.date_format(quote_time, "yyyy-MM-dd HH:mm:ss"),
+        quote_time.cast("string"),
         limit.cast("string"),
     )
+
+
+def tested_watches(prices: DataFrame, watchlist: DataFrame, drop_pct: float = 10.0) -> DataFrame:
+    """Every watch at every snapshot with a price for its ticker; ``dropped``
+    tells whether the drop rule holds."""
+    w = watches(watchlist).where(F.col("expected_price").isNotNull()).distinct()
+    return prices.where(F.col("price").isNotNull()).join(w, "ticker").select(
+        "watch_id",
+        "captured_at",
+        "quote_time",
+        "ticker",
+        F.col("price").alias("matched_price"),
+        (F.col("expected_price") * (100 - drop_pct) / 100).alias("limit_price"),
+        drop_rule(F.col("price"), F.col("expected_price"), drop_pct).alias("dropped"),
+    )
+
+
+def alert_changes(tested: DataFrame, states: DataFrame) -> DataFrame:
+    """The snapshots at which a watch falls through its limit (``drop``) or
+    comes back (``recover``).  ``states`` has each known watch's last
+    ``captured_at`` and ``dropped``; snapshots up to that time are done."""
+    known = states.select("watch_id", F.col("captured_at").alias("_done"), F.col("dropped").alias("_was"))
+    new = tested.join(known, "watch_id", "left").where(F.col("_done").isNull() | (F.col("captured_at") > F.col("_done")))
+    before = F.lag("dropped").over(Window.partitionBy("watch_id").orderBy("captured_at"))
+    changed = new.withColumn("_before", F.coalesce(before, "_was", F.lit(False))).where("dropped != _before")
+    event = F.when(F.col("dropped"), "drop").otherwise("recover").alias("event")
+    return changed.select("watch_id", "captured_at", "quote_time", "ticker", event, "matched_price", "limit_price")
+
+
+def watch_states(tested: DataFrame, states: DataFrame) -> DataFrame:
+    """Each watch's latest state after the snapshots in ``tested``."""
+    both = states.unionByName(tested.select(*states.columns))
+    last = F.max(F.struct("captured_at", "dropped")).alias("_last")
+    return both.groupBy("watch_id").agg(last).select("watch_id", "_last.captured_at", "_last.dropped")

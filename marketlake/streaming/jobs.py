@@ -10,15 +10,19 @@
 * :func:`stream_latest_quotes` keeps one row per ticker with its latest quote.
 * :func:`stream_publish_quotes` turns arriving board rows of watched tickers
   into JSON quote messages, each distinct row once.
-* :func:`stream_price_alerts` applies the price-drop rule to each closed board
-  snapshot against a static watchlist.
+* :func:`stream_price_alerts` applies the price-drop rule to each board snapshot
+  against a static watchlist, in the micro-batch that carries the snapshot.
+* :func:`stream_alert_changes` reports a watch only when its state changes.
+
+Board streams drop no late row.  To publish or alert once per distinct row they
+remember the watched rows seen; for long-running feeds use the RocksDB state store.
 
 The watermark of the quote streams follows every message that carries a
 valid ``Datetime``, including messages rejected for a missing ticker, so that
 heartbeat messages from the feed close windows during quiet periods.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,9 +33,11 @@ from marketlake.operators import alerts as al
 from marketlake.operators.quotes import board_messages, watched_board_rows
 from marketlake.operators.universe import strip_blanks
 from marketlake.sources import lines as L
-from marketlake.streaming.sinks import write_batch
+from marketlake.streaming.sinks import version_path, write_batch
 
 SNAPSHOT_COLUMNS = ["window_start", "window_end", "ticker", "quote_time", "matched_price", "volume", "ref_price"]
+ALERT_COLUMNS = ["quote_time", "ticker", "watch_id", "matched_price", "limit_price", "message"]
+WATCH_STATE = "watch_id long, captured_at timestamp_ntz, dropped boolean"
 STATE_COLUMNS = [
     "ticker",
     "quote_time",
@@ -144,6 +150,22 @@ def stream_quote_snapshots(
     return _trigger(writer, available_now, trigger_every).start()
 
 
+def newest_quotes(quotes: DataFrame) -> DataFrame:
+    """Each ticker's latest quote: by quote time, then volume, then message id."""
+    latest = F.max(
+        F.struct("quote_time", "volume", "message_id", "ref_price", "ceiling_price", "floor_price", "matched_price")
+    ).alias("_q")
+    return quotes.groupBy("ticker").agg(latest).select(
+        "ticker", *[F.col("_q." + c).alias(c) for c in STATE_COLUMNS if c != "ticker"]
+    )
+
+
+def latest_board(spark: SparkSession, target: str) -> DataFrame:
+    """The live board.  A version that is being replaced while this reads is
+    left out; the one beside it is whole."""
+    return newest_quotes(spark.read.option("ignoreMissingFiles", "true").parquet(target))
+
+
 def stream_latest_quotes(
     messages: DataFrame,
     target: str,
@@ -153,55 +175,73 @@ def stream_latest_quotes(
 ) -> StreamingQuery:
     """One row per ticker holding its latest accepted quote (by quote time,
     then volume, then message id); a late message with an older quote never
-    replaces a newer one.  The state table at ``target`` is replaced after
-    each micro-batch."""
+    replaces a newer one.  Each micro-batch writes a new version of the board
+    next to the one before; :func:`latest_board` reads it at any time."""
     quotes = accepted_quotes(classify_messages(messages))
-    latest = F.max(
-        F.struct("quote_time", "volume", "message_id", "ref_price", "ceiling_price", "floor_price", "matched_price")
-    ).alias("_q")
-    board = quotes.groupBy("ticker").agg(latest).select(
-        "ticker", *[F.col("_q." + c).alias(c) for c in STATE_COLUMNS if c != "ticker"]
-    )
+    board = newest_quotes(quotes)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(version_path(batch, target, batch_id))
 
     writer = board.writeStream.foreachBatch(sink).outputMode("complete").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()
 
 
+def _distinct_prices(board: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The watched prices of a board stream, each distinct one once."""
+    return watched_board_rows(board, watchlist).select("captured_at", "stock_code", nan_to_null(F.col("match_px")).alias("match_px")).dropDuplicates()
+
+
 def stream_price_alerts(
     board: DataFrame,
     watchlist: DataFrame,
     target: str,
     checkpoint: str,
     drop_pct: float = 10.0,
-    lateness: str = "15 minutes",
     available_now: bool = True,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Price-drop alerts for each board snapshot once it has closed: per
+    """Price-drop alerts in the micro-batch that carries the snapshot: per
     snapshot and ticker the largest non-null matched price, joined to the
-    static watchlist.  A ticker alerts again on every snapshot while the rule
-    holds; repeated board rows alert once."""
-    events = board.withColumn("_event", wall_clock_instant(F.col("captured_at"))).withWatermark("_event", lateness)
-    prices = events.groupBy("_event", "captured_at", strip_blanks(F.col("stock_code")).alias("ticker")).agg(
-        F.max(nan_to_null(F.col("match_px"))).alias("price")
-    ).withColumn("quote_time", al.snapshot_time(F.col("captured_at")))
-    alerts = al.expected_drop_alerts(prices, watchlist, drop_pct)
-    out = alerts.select(
-        "quote_time",
-        "ticker",
-        "watch_id",
-        "matched_price",
-        "limit_price",
-        al.stream_alert_text(F.col("limit_price"), F.col("quote_time"), F.col("ticker"), F.col("matched_price")).alias(
-            "message"
-        ),
-    )
-    writer = (
-        out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
-    )
+    static watchlist.  A snapshot's rows arrive together, however late.  A
+    ticker alerts again on every snapshot while the rule holds; repeated board
+    rows alert once."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        alerts = al.expected_drop_alerts(al.snapshot_prices(batch), watchlist, drop_pct)
+        text = al.stream_alert_text(F.col("limit_price"), F.col("quote_time"), F.col("ticker"), F.col("matched_price"))
+        write_batch(alerts.select(*ALERT_COLUMNS[:-1], text.alias("message")), target, batch_id)
+
+    writer = _distinct_prices(board, watchlist).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, every).start()
+
+
+def stream_alert_changes(
+    board: DataFrame,
+    watchlist: DataFrame,
+    target: str,
+    states_table: str,
+    checkpoint: str,
+    drop_pct: float = 10.0,
+    available_now: bool = True,
+    every: str | None = None,
+) -> StreamingQuery:
+    """One row when a watched price falls through the limit and one when it
+    recovers, in the micro-batch that carries the snapshot.  ``states_table``
+    holds one row per watch.  Snapshots arrive whole and in time order; rows
+    of a snapshot that is done change nothing."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id == 0:
+            states = spark.createDataFrame([], WATCH_STATE)
+        else:
+            states = spark.read.schema(WATCH_STATE).parquet(version_path(batch, states_table, batch_id - 1))
+        tested = al.tested_watches(al.snapshot_prices(batch), watchlist, drop_pct)
+        write_batch(al.alert_changes(tested, states), target, batch_id)
+        al.watch_states(tested, states).write.mode("overwrite").parquet(version_path(batch, states_table, batch_id))
+
+    writer = board.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()
 
 
@@ -210,16 +250,13 @@ def stream_publish_quotes(
     watchlist: DataFrame,
     target: str,
     checkpoint: str,
-    lateness: str = "15 minutes",
     available_now: bool = True,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append one quote message (``quote_time``, ``ticker``, ``value``,
-    ``data``) per distinct arriving board row of a watched ticker.  Repeated
-    rows are dropped with state bounded by a watermark on the fetch time."""
-    events = board.withColumn("_event", wall_clock_instant(F.col("captured_at"))).withWatermark("_event", lateness)
-    unique = events.dropDuplicates()
-    out = board_messages(watched_board_rows(unique, watchlist))
+    ``data``) per distinct board row of a watched ticker, however late it
+    arrives.  A repeated row is published once."""
+    out = board_messages(watched_board_rows(board, watchlist).dropDuplicates())
     writer = (
         out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import messages as msg
 from marketlake.operators import alerts
 from marketlake.streaming import jobs
-from marketlake.streaming.sinks import run_available
+from marketlake.streaming.sinks import read_batches, run_available
 from marketlake.streaming.sources import BOARD_SCHEMA, MESSAGE_SCHEMA, stream_landed_csv, stream_parquet
 
 
@@ -76,7 +76,7 @@ def test_latest_board_keeps_newest_quote(spark, scratch_dir):
     land(spark, SECOND, landing + "/00001")
     stream = stream_parquet(spark, landing, MESSAGE_SCHEMA, files_per_trigger=1)
     run_available(jobs.stream_latest_quotes(stream, out + "/board", out + "/ck"))
-    got = {r.ticker: (r.message_id, r.matched_price) for r in spark.read.parquet(out + "/board").collect()}
+    got = {r.ticker: (r.message_id, r.matched_price) for r in jobs.latest_board(spark, out + "/board").collect()}
     assert got == {"AAA": ("m5", 99.0), "BBB": ("m3", None)}
 
 
@@ -90,10 +90,8 @@ def test_alert_stream_equals_batch_alerts(spark, scratch_dir):
         rows += [(at, "AAA", 100.0, 107.0, 93.0, 80.0 + k, 10.0, None, None, None),
                  (at, "BBB ", 100.0, 107.0, 93.0, 95.0, 10.0, None, None, None)]
     rows.append(rows[0])
-    beats = [(t0 + dt.timedelta(days=d), "", *([None] * 8)) for d in (1, 2)]
     land(spark, rows, landing + "/00000", BOARD_SCHEMA)
-    land(spark, beats[:1], landing + "/00001", BOARD_SCHEMA)
-    land(spark, beats[1:], landing + "/00002", BOARD_SCHEMA)
+    land(spark, rows[:1], landing + "/00001", BOARD_SCHEMA)
     watchlist = spark.createDataFrame(
         [(1, "aaa", 100.0, DAY), (2, "BBB", 100.0, DAY), (3, "AAA", None, DAY)],
         "watch_id long, ticker string, expected_price double, added_at timestamp_ntz",
@@ -113,12 +111,16 @@ def test_publish_stream_equals_batch_publish(spark, scratch_dir):
     rows = [(at, "AAA ", 100.0, 107.0, 93.0, float("nan"), 10.0, None, None, None),
             (at, "AAA ", 100.0, 107.0, 93.0, float("nan"), 10.0, None, None, None),
             (at, "ZZZ", 100.0, 107.0, 93.0, 99.0, 10.0, None, None, None)]
+    # A day later come a row from two days before, which is new, and a repeat.
+    late = (at - dt.timedelta(days=2), *rows[0][1:])
     land(spark, rows, landing + "/00000", BOARD_SCHEMA)
+    land(spark, [(at + dt.timedelta(days=1), *rows[2][1:])], landing + "/00001", BOARD_SCHEMA)
+    land(spark, [late, rows[0]], landing + "/00002", BOARD_SCHEMA)
     watchlist = spark.createDataFrame([(1, "aaa", 100.0, DAY)], "watch_id long, ticker string, expected_price double, added_at timestamp_ntz")
     stream = stream_parquet(spark, landing, BOARD_SCHEMA, files_per_trigger=1)
     run_available(jobs.stream_publish_quotes(stream, watchlist, out + "/topic", out + "/ck"))
-    got = spark.read.parquet(out + "/topic").collect()
-    assert len(got) == 1 and got[0].ticker == "AAA" and '"Matched":null' in got[0].value
+    got = spark.read.parquet(out + "/topic").orderBy(F.desc("quote_time")).collect()
+    assert len(got) == 2 and got[0].ticker == "AAA" and '"Matched":null' in got[0].value
     decoded = msg.accepted_quotes(msg.classify_messages(spark.createDataFrame([("x", at, got[0].data)], MESSAGE_SCHEMA)))
     assert decoded.first().quote_time == dt.datetime(2024, 3, 4, 9, 0, 0)
 
@@ -152,7 +154,6 @@ def test_alert_stream_survives_a_restart(spark, scratch_dir):
     # Made-up board: six fetches five minutes apart, landed in two parts.
     t0 = dt.datetime(2024, 3, 4, 2, 0, 0, 500000)
     rows = [(t0 + dt.timedelta(minutes=5 * k), "AAA", 100.0, 107.0, 93.0, 85.0 + k, 10.0 * k, None, None, None) for k in range(6)]
-    beats = [(t0 + dt.timedelta(days=d), "", *([None] * 8)) for d in (1, 2)]
     watchlist = spark.createDataFrame([(1, "AAA", 100.0, DAY)], "watch_id long, ticker string, expected_price double, added_at timestamp_ntz")
 
     def run():
@@ -162,8 +163,6 @@ def test_alert_stream_survives_a_restart(spark, scratch_dir):
     land(spark, rows[:3], landing + "/00000", BOARD_SCHEMA)
     run()
     land(spark, rows[3:], landing + "/00001", BOARD_SCHEMA)
-    land(spark, beats[:1], landing + "/00002", BOARD_SCHEMA)
-    land(spark, beats[1:], landing + "/00003", BOARD_SCHEMA)
     run()
     run()
     got = sorted(r.matched_price for r in spark.read.parquet(out + "/alerts").collect())
@@ -195,3 +194,45 @@ def test_landed_csv_stream_loads_each_file_once(spark, scratch_dir):
         ("feed_000.csv", 2, 10.5), ("feed_000.csv", 3, 10.6),
         ("feed_000_retry1.csv", 2, 10.5), ("feed_000_retry1.csv", 3, 10.6),
     ]
+
+
+def test_new_checkpoint_keeps_earlier_rows(spark, scratch_dir):
+    landing, out = scratch_dir + "/landing", scratch_dir + "/out"
+    for i, rows in enumerate([FIRST, SECOND]):
+        land(spark, rows, f"{landing}{i}/00000")
+        stream = stream_parquet(spark, f"{landing}{i}", MESSAGE_SCHEMA)
+        run_available(jobs.stream_ingest_quotes(stream, out + "/quotes", out + "/rejects", f"{out}/ck{i}"))
+        run_available(jobs.stream_latest_quotes(stream, out + "/board", f"{out}/board-ck{i}"))
+    assert sorted(r.message_id for r in read_batches(spark, out + "/quotes").collect()) == ["m1", "m2", "m3", "m5", "m6"]
+    assert {r.ticker: r.message_id for r in jobs.latest_board(spark, out + "/board").collect()} == {"AAA": "m5", "BBB": "m3"}
+
+
+def test_message_from_the_future_costs_no_window(spark, scratch_dir):
+    landing, out = scratch_dir + "/landing", scratch_dir + "/out"
+    # Made-up message without a ticker, dated far ahead of its arrival.
+    future = [message("x", DAY + dt.timedelta(hours=2), None, "2099-01-01 09:00:00", None, None)]
+    for i, rows in enumerate([future, FIRST, SECOND, HEARTBEATS[:1], HEARTBEATS[1:]]):
+        land(spark, rows, f"{landing}/{i:05d}")
+    stream = stream_parquet(spark, landing, MESSAGE_SCHEMA, files_per_trigger=1)
+    run_available(jobs.stream_quote_snapshots(stream, out + "/snap", out + "/ck"))
+    assert spark.read.parquet(out + "/snap").count() == 3
+
+
+def test_changes_report_each_drop_and_recovery_once(spark, scratch_dir):
+    landing, out = scratch_dir + "/landing", scratch_dir + "/out"
+    # Made-up prices against a limit of 90; the first snapshot of each file continues the last file's state.
+    t0 = dt.datetime(2024, 3, 4, 2)
+    prices = [95.0, 90.0, 80.0, None, 85.0, 91.0, 92.0, 70.0]
+    rows = [(t0 + dt.timedelta(minutes=5 * k), "AAA", 100.0, 107.0, 93.0, p, 10.0, None, None, None) for k, p in enumerate(prices)]
+    watchlist = spark.createDataFrame([(1, "AAA", 100.0, DAY)], "watch_id long, ticker string, expected_price double, added_at timestamp_ntz")
+
+    def run():
+        stream = stream_parquet(spark, landing, BOARD_SCHEMA, files_per_trigger=1)
+        run_available(jobs.stream_alert_changes(stream, watchlist, out + "/events", out + "/states", out + "/ck"))
+
+    for i, part in enumerate([rows[:3], rows[3:5], rows[1:2], rows[5:]]):
+        land(spark, part, f"{landing}/{i:05d}", BOARD_SCHEMA)
+        run()
+    run()
+    got = read_batches(spark, out + "/events").orderBy("captured_at").collect()
+    assert [(r.event, r.matched_price) for r in got] == [("drop", 90.0), ("recover", 91.0), ("drop", 70.0)]
