@@ -14,12 +14,15 @@ ends with at most one padded sequence.
 
 from __future__ import annotations
 
+import functools
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +34,12 @@ END_TOKEN = 2
 VOCABULARY = "word_bpe_49k.json"
 #: Tokens that a task packs and holds at once.
 BLOCK_TOKENS = 3 << 20
-#: Words whose token ids a task remembers.
-CACHED_WORDS = 300_000
-#: A character that is one token by itself, put between words that are tokenized together.
-BETWEEN = "\x01"
+#: Words whose token ids a Python worker remembers, about.
+CACHED_WORDS = 500_000
+WORD_GROUP = 1000
+#: What the tokenizer tokenizes by itself; the last token of each such part has ``PART_END`` in its name.
+PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r\x85\p{Z}\p{L}\p{N}]+")
+PART_END = "</w>"
 
 
 class WordTokens:
@@ -48,42 +53,62 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids[0]
-        self.known: dict[str, np.ndarray] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if BETWEEN not in w]
-        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
-        for group in groups:  # one at a time: what the tokenizer returns is many times larger than the ids
-            ids = np.array(self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(group)], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            self.known.update(zip(group, np.split(ids, np.flatnonzero(ids == self.between))))
-            # All but the first part begin with the token between.
-            self.known.update((w, self.known[w][1:]) for w in group[1:])
-        for word in words:
-            if BETWEEN in word:
-                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=np.uint32)
+        names = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(max(names.values()) + 1, dtype=bool)
+        self.ends_part[[i for name, i in names.items() if name.endswith(PART_END)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known words; word ``i`` has the ids from ``ends[i]`` up to ``ends[i + 1]``."""
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        encode = lambda text: np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        ids, sizes = [self.ids], [np.diff(self.ends)]
+        for at in range(0, len(words), WORD_GROUP):  # one group at a time: what the tokenizer returns is many times larger than the ids
+            group = words.slice(at, WORD_GROUP).to_pylist()
+            joined = " ".join(group)
+            found, plain = encode(joined), unicodedata.normalize("NFC", joined).lower().split(" ")
+            last = np.cumsum([1 if word.isalpha() else len(PART.findall(word)) for word in plain])
+            stops = np.flatnonzero(self.ends_part[found]) + 1
+            if len(stops) == last[-1]:
+                ids.append(found)
+                sizes.append(np.diff(np.concatenate([[0], stops])[last], prepend=0))
+            else:  # rare characters that the tokenizer splits in another way
+                alone = [encode(word) for word in group]
+                ids += alone
+                sizes.append(np.array([len(word) for word in alone]))
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids, self.ends = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, followed by the end token."""
         if not pc.any(pc.match_substring(texts, "<|")).as_py():
             texts = pc.ascii_lower(texts)  # as the tokenizer does, but for the names of special tokens
         batch = WordBatch(texts)
-        words = batch.words.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn([w for w in words if w not in self.known])
-        parts = [self.known[w] for w in words]
-        sizes = np.array([len(p) for p in parts], dtype=np.int64)
-        flat = np.concatenate([*parts, np.zeros(0, np.uint32)])
-        firsts = np.cumsum(sizes) - sizes
-        own = sizes[batch.indices]
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
+        known = pc.index_in(batch.words, value_set=self.words)
+        new, place = pc.is_null(known), pc.fill_null(known, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        unknown = batch.words.filter(new)
+        place[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(unknown))
+        self._learn(unknown)
+        place = place[batch.indices]
+        firsts = self.ends[place]
+        own = self.ends[place + 1] - firsts
         stops = np.cumsum(own)
-        ids = flat[np.repeat(firsts[batch.indices] - (stops - own), own) + np.arange(int(stops[-1]) if len(stops) else 0)]
+        ids = self.ids[np.repeat(firsts - (stops - own), own) + np.arange(int(stops[-1]) if len(stops) else 0)]
         cuts = np.concatenate([[0], stops])[batch.offsets]
         end = np.array([END_TOKEN], np.uint32)
         return [np.concatenate([ids[a:b], end]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One tokenizer for all tasks of a Python worker, which so share the words it knows."""
+    return WordTokens(path)
+
+
 class Packer:
     """Places documents into windows of ``length`` tokens.
 
@@ -192,7 +217,7 @@ def pack(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_i
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer, first, kind = WordTokens(vocabulary), Packer(length), TaskContext.get().partitionId() << 36, pa.int64()
+        tokens, packer, first, kind = word_tokens(vocabulary), Packer(length), TaskContext.get().partitionId() << 36, pa.int64()
         for batch in batches:
             kind = batch.schema.field("key").type
             for part, texts in text_slices(batch, "text"):

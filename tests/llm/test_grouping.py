@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,16 @@ def test_packed_pieces_hold_every_token_once(spark, length):
     assert max(fills) <= length and sum(f < length for f in fills) <= 2
 
 
+def test_words_tokenized_in_groups_equal_whole_texts():
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    texts = [
+        "", " ", "a \x01 b", "x\x01y z", "<|endoftext|> A b", "don't it's we'll 've 12ab3 a\x85b a\u00a0b c\u3000d a--b",
+        "日本語 テスト ñandú É e\u0301a İstanbul", "हिन्दी में", "\ufeffx \u200bq 🙂🙂 ok", "ǅ ß ﬁ ٣٤ Ⅷ x²", "\u0301 b \x1c c",
+    ]
+    for ids, text in zip(tokens.encode(pa.array(texts)), texts):
+        assert ids.tolist() == [*tokens.tokenizer.encode(text, add_special_tokens=False).ids, packing.END_TOKEN]
+
+
 def test_licences_by_their_sentences(spark):
     mit = "\n".join(licenses.SENTENCES[k].replace(" copy,", " copy,\n") for k in ("mit-grant", "mit-condition", "mit-warranty"))
     texts = [mit, "No end\nReleased under the MIT License.", "The MIT License is short.", "LICENSED under the Apache\nLicense, Version 2.0.", None, ""]
