@@ -25,16 +25,16 @@ LINE = "\r\n"
 
 
 def resolve_revisits(headers: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of every record that repeats another's payload.
+    """``page_id``, ``payload_digest`` and ``refers_to`` of every record that repeats another's payload.
 
     ``headers`` has ``page_id``, ``payload_digest`` and ``payload_bytes``.  The
     original is the record with the smallest page_id.  Repeated rows of the
-    original stay responses.
+    original stay responses, and so do other payloads of a repeated page_id.
     """
     large = headers.where(F.col("payload_bytes") >= REVISIT_BYTES)
     originals = large.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     repeats = large.join(originals.drop("n"), "payload_digest").where("page_id != refers_to")
-    return repeats.select("page_id", "refers_to").distinct()
+    return repeats.select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def _lines(*fields: Column) -> Column:
@@ -74,7 +74,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         named("Content-Length", F.octet_length("block").cast("string")),
     )
     block = F.when(again, http).otherwise(F.concat(http, F.col("html")))
-    records = rows.join(revisits, "page_id", "left").withColumn("block", block)
+    records = rows.join(revisits, ["page_id", "payload_digest"], "left").withColumn("block", block)
     lines = records.select(F.concat(header, F.lit(LINE), F.col("block")).alias("value"))
     # A record ends with two line ends, which the text writer puts after each row.
     lines.write.option("lineSep", LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)

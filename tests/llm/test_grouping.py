@@ -103,9 +103,12 @@ def test_each_row_meets_the_next_one(spark):
 def test_archives_keep_repeated_payloads_once(spark, scratch_dir):
     page = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 10
     rows = [(3, "http://a/ b", page), (1, None, page), (2, "u", "small"), (4, "u", "small"), (5, "u", None), (None, "u", "x")]
+    rows += [(6, "u", page), (6, "u", page.upper())]  # one page_id with two payloads
     path = scratch_dir + "/archives"
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
-    got = {r.page_id: r for r in warc.read_archives(spark, path).collect()}
+    records = warc.read_archives(spark, path).collect()
+    assert sorted((r.record_type, r.payload) for r in records if r.page_id == 6) == [("response", page.upper().encode()), ("revisit", None)]
+    got = {r.page_id: r for r in records}
     assert got[1].payload == page.encode() and got[1].record_type == "response"
     assert (got[3].record_type, got[3].refers_to, got[3].payload) == ("revisit", 1, None)
     assert got[3].payload_bytes == len(page.encode()) and got[3].payload_digest == got[1].payload_digest
