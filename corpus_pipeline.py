@@ -14,6 +14,11 @@ from marketlake.llm.storage import stored
 from marketlake.sources.tables import read_table
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_id``: the doc_id, or a number made from the text where that is null."""
+    return docs.withColumn("_id", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 1)))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; the others go."""
     return language.identify(docs, language.train(docs)).where("lang_accepted").select(*docs.columns)
@@ -24,9 +29,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Repeated rows of that document are repeats too, and go.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    named = with_ids(docs)
+    kept = simhash.near_duplicates(named, key="_id").where("_id = component_id").select("_id").distinct()
+    return named.join(kept.hint("merge"), "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +44,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs, stored(mixing.mix(docs), "mix"))
+    named = with_ids(docs)
+    return mixing.mixed_documents(named, stored(mixing.mix(named, key="_id"), "mix"), key="_id").select(*docs.columns)
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
