@@ -23,22 +23,28 @@ def latest_time(bars: DataFrame) -> DataFrame:
     )
 
 
-def anchor_date(bars: DataFrame) -> Column:
-    """The date of the latest bar time, as a scalar subquery evaluated once."""
-    return bars.select(F.to_date(F.max("time"))).scalar()
+def bar_date(bars: DataFrame) -> Column:
+    """The date of a bar: the table's own ``trade_date`` if it has one, by
+    which scans skip other dates, else the date of its time."""
+    return F.col("trade_date") if "trade_date" in bars.columns else F.to_date("time")
 
 
-def date_between(time: Column, first, last) -> Column:
-    """``first <= date(time) <= last``."""
-    d = F.to_date(time)
-    return (d >= first) & (d <= last)
+def in_date_order(bars: DataFrame) -> DataFrame:
+    """Bars with their ``trade_date``, in its order.  In a table written from
+    them, filters on that date skip the files and row groups of other dates.
+    Ranges are cut by ticker too, so a crowded date spreads over tasks."""
+    dated = bars.withColumn("trade_date", bar_date(bars))
+    return dated.repartitionByRange("trade_date", "ticker").sortWithinPartitions("trade_date", "ticker")
 
 
 def trailing_window(bars: DataFrame, days: int = 90, anchor: Column | None = None) -> DataFrame:
     """Rows dated from ``anchor - days`` to ``anchor``, both included, where the
-    anchor defaults to the date of the table's latest time."""
-    a = anchor_date(bars) if anchor is None else anchor
-    return bars.where(date_between(F.col("time"), F.date_sub(a, days), a))
+    anchor defaults to the date of the table's latest time.  The first date is
+    a finished subquery or constant, by which the scan can skip earlier ones."""
+    day = bar_date(bars)
+    if anchor is None:
+        return bars.where(day >= bars.select(F.date_sub(F.max(day), days)).scalar())
+    return bars.where((day >= F.date_sub(anchor, days)) & (day <= anchor))
 
 
 def daily_close(bars: DataFrame, keys=("ticker",)) -> DataFrame:
@@ -91,21 +97,10 @@ def with_indicators(daily: DataFrame, keys=("ticker",), lookback: int = 10) -> D
     return close_change(ma_deviation(moving_average(out, lookback, keys)))
 
 
-def dated_within(time: Column, as_of: str, days: int) -> Column:
-    """``as_of - days <= date(time) <= as_of`` (``as_of`` as ``YYYY-MM-DD``)
-    as a literal time range, so it pushes down to the Parquet scan."""
-    end = dt.date.fromisoformat(as_of)
-    start = end - dt.timedelta(days=days)
-
-    def wall(day):
-        return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
-
-    return (time >= wall(start)) & (time < wall(end + dt.timedelta(days=1)))
-
-
 def date_range(bars: DataFrame, as_of: str, days: int) -> DataFrame:
-    """Bars dated from ``as_of - days`` to ``as_of``, both included."""
-    return bars.where(dated_within(F.col("time"), as_of, days))
+    """Bars dated from ``as_of - days`` to ``as_of`` (``YYYY-MM-DD``), both included."""
+    end = dt.date.fromisoformat(as_of)
+    return bars.where(bar_date(bars).between(end - dt.timedelta(days=days), end))
 
 
 def resample_bars(bars: DataFrame, resolution: str = "1D") -> DataFrame:

@@ -235,26 +235,34 @@ def board_staleness(board: DataFrame) -> DataFrame:
     )
 
 
-def quote_board_reconcile(quotes: DataFrame, board: DataFrame, minutes: int = 5) -> DataFrame:
-    """Per ticker and ``minutes``-long clock window, on the dates both feeds
-    cover: the last decoded quote's matched price (by quote time, volume,
-    message id) against the last board snapshot's (by fetch time; the largest
-    non-null price of a snapshot's rows), with a status: ``match``,
-    ``mismatch``, ``no_price`` (a side's price is null), ``quote_only`` or
-    ``board_only``.  Both sides are aggregated before they are joined."""
-    q = (
+def quote_windows(quotes: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per ticker and ``minutes``-long clock window, the last quote's matched
+    price (by quote time, volume, message id)."""
+    return (
         quotes.withColumn("window_start", floor_to_minutes(F.col("quote_time"), minutes))
         .groupBy("ticker", "window_start")
         .agg(F.max_by("matched_price", _quote_order()).alias("quote_price"))
     )
+
+
+def board_windows(board: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per ticker and ``minutes``-long clock window, the last snapshot's price
+    (by fetch time; the largest non-null price of a snapshot's rows)."""
     snaps = board.groupBy("captured_at", strip_blanks(F.col("stock_code")).alias("ticker")).agg(
         F.max(nan_to_null(F.col("match_px"))).alias("_price")
     )
-    b = (
+    return (
         snaps.withColumn("window_start", floor_to_minutes(snapshot_time(F.col("captured_at")), minutes))
         .groupBy("ticker", "window_start")
         .agg(F.max_by("_price", "captured_at").alias("board_price"))
     )
+
+
+def reconcile_windows(q: DataFrame, b: DataFrame) -> DataFrame:
+    """``quote_windows`` against ``board_windows`` on the dates both cover,
+    with a status: ``match``, ``mismatch``, ``no_price`` (a side's price is
+    null), ``quote_only`` or ``board_only``.  Both sides are read twice, once
+    for their dates, so store them first."""
     common = q.select(F.to_date("window_start").alias("_d")).distinct().join(
         b.select(F.to_date("window_start").alias("_d")).distinct(), "_d"
     )

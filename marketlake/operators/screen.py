@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import round2
-from marketlake.operators.bars import daily_close, trailing_window, with_indicators
+from marketlake.operators.bars import bar_date, daily_close, trailing_window, with_indicators
 
 MART_COLUMNS = [
     "trade_date",
@@ -128,11 +128,11 @@ def growth_backtest(
     matched to the anchor dates (at most ``anchors`` rows, so broadcast), and
     the windows partitioned by (ticker, anchor) reuse the ticker shuffle.
     """
-    dates = bars.select(F.to_date("time").alias("anchor_date")).distinct()
+    dates = bars.select(bar_date(bars).alias("anchor_date")).distinct()
     anchor_days = dates.orderBy(F.col("anchor_date").desc()).limit(anchors)
-    earliest = anchor_days.select(F.min("anchor_date")).scalar()
-    daily = daily_close(bars.select("ticker", "time", "close")).where(F.col("trade_date") >= F.date_sub(earliest, days))
-    daily = daily.repartition("ticker")
+    earliest = anchor_days.select(F.date_sub(F.min("anchor_date"), days)).scalar()
+    recent = bars.where(bar_date(bars) >= earliest)
+    daily = daily_close(recent.select("ticker", "time", "close")).repartition("ticker")
     fanned = daily.withColumn(
         "anchor_date", F.explode(F.sequence(F.col("trade_date"), F.date_add(F.col("trade_date"), days)))
     ).join(F.broadcast(anchor_days), "anchor_date")

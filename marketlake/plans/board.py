@@ -57,8 +57,8 @@ def price_alert_check_as_coded(
 
 def alert_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local day and ticker: alerts, watches, first time, lowest price."""
-    alerts = al.price_alerts(read_board(spark, tables_dir), read_watchlist(spark, tables_dir))
-    return al.alert_daily_summary(alerts)
+    prices = al.snapshot_prices(read_board(spark, tables_dir))
+    return al.alert_daily_summary(al.expected_drop_alerts(prices, read_watchlist(spark, tables_dir)))
 
 
 def ceiling_floor_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

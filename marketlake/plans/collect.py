@@ -7,15 +7,15 @@ replacing the previous export of that resolution only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import universe as uni
-from marketlake.operators.bars import dated_within
+from marketlake.operators.bars import date_range, in_date_order
 from marketlake.plans.locations import dataset_output
 from marketlake.plans.marts import refresh_growth_mart, refresh_returns_mart
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.sources.files import scan_bars_csv, write_bars_csv
 from marketlake.sources.lines import loaded_bars, parse_lines
+from marketlake.sources.sinks import overwrite_table, read_back
 from marketlake.sources.tables import (
     read_daily_bars,
     read_index_list,
@@ -32,7 +32,7 @@ def collect_daily_history(
 ) -> DataFrame:
     """Bars of the universe dated from ``as_of - 365`` days to ``as_of``,
     tagged ``stock`` or ``index``; repeats and restatements kept."""
-    recent = bars.where(dated_within(F.col("time"), as_of, HISTORY_DAYS))
+    recent = date_range(bars, as_of, HISTORY_DAYS)
     return uni.tag_bars(recent, uni.universe_tags(listing, indices, limit))
 
 
@@ -42,7 +42,7 @@ def collect_intraday(
     """Valid hourly bars dated ``as_of`` from the landed files, tagged by the
     universe; identical bars from re-landed copies appear once."""
     bars = loaded_bars(parse_lines(lines)).select(*BAR_COLUMNS)
-    day = bars.where(dated_within(F.col("time"), as_of, 0))
+    day = date_range(bars, as_of, 0)
     return uni.tag_bars(day, uni.universe_tags(listing, indices, limit)).distinct()
 
 
@@ -85,10 +85,15 @@ def intraday_collect(
 def nightly_marts_run(
     spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """The evening flow in one application: land the daily history export,
-    then replace the returns and growth marts built from that export.
-    Returns the growth mart; nothing is collected to the driver."""
+    """The evening flow in one application: land a year of tagged daily bars
+    as a table in date order and as the daily CSV export, then replace the
+    returns and growth marts built from that table.  Returns the growth mart;
+    nothing is collected to the driver."""
     root = out_dir or dataset_output(spark, tables_dir)
-    history = history_collect(spark, tables_dir, as_of, export_root=root + "/exports")
+    bars = collect_daily_history(
+        read_daily_bars(spark, tables_dir), read_listing(spark, tables_dir), read_index_list(spark, tables_dir), as_of
+    )
+    history = read_back(spark, overwrite_table(in_date_order(bars), root + "/history"))
+    write_bars_csv(history, root + "/exports", "1D")
     refresh_returns_mart(history, root + "/marts/returns")
     return refresh_growth_mart(history, root + "/marts/growth")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.timefmt import parse_wall_clock
+from marketlake.operators.bars import in_date_order
 from marketlake.operators.intraday import intraday_gaps, reconcile_with_daily, resample_to_daily
 from marketlake.operators.returns import daily_returns
 from marketlake.plans.locations import dataset_output, new_run_id
@@ -65,16 +66,16 @@ def intraday_file_load(
     """Load every landed file: append its valid bars to the intraday table,
     keep rejected lines, and write the per-file load report.  Returns the
     bars this load appended; a rerun with the same ``run_id`` replaces that
-    load's partitions instead of adding to them."""
+    load's partitions instead of adding to them.  Lines are parsed once, into
+    a table that the other three are written from."""
     root = out_dir or dataset_output(spark, tables_dir, "intraday")
-    parsed = L.parse_lines(read_intraday_lines(spark, tables_dir), data_only=False).persist()
     run = run_id or new_run_id()
+    parsed = append_run(L.parse_lines(read_intraday_lines(spark, tables_dir), data_only=False), root + "/parsed_lines", run)
     data = parsed.where(F.col("is_data"))
-    loaded = append_run(L.loaded_bars(data), root + "/bars", run)
+    loaded = append_run(in_date_order(L.loaded_bars(data)), root + "/bars", run)
     append_run(L.rejected_lines(data), root + "/rejected_lines", run)
     overwrite_table(report_from_parsed(parsed), root + "/load_report/run_id=" + run)
-    parsed.unpersist()
-    return loaded.drop("run_id")
+    return loaded.drop("trade_date")
 
 
 def distinct_intraday_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,10 +101,10 @@ def intraday_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intraday_daily_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and day: do the hourly feed's open and close agree with the
-    daily history?"""
-    return reconcile_with_daily(
-        resample_to_daily(distinct_intraday_bars(spark, tables_dir)), read_daily_bars(spark, tables_dir)
-    )
+    daily history?  The roll-up is stored first, as its dates are read as well."""
+    rolled = resample_to_daily(distinct_intraday_bars(spark, tables_dir))
+    stored = append_run(rolled, dataset_output(spark, tables_dir, "intraday", "daily"), new_run_id())
+    return reconcile_with_daily(stored, read_daily_bars(spark, tables_dir))
 
 
 def normalize_bar_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def bar_csv_export(spark: SparkSession, tables_dir: str, export_root: str | None
 
 BARS_VIEW = "bars"
 
-# Default parameterised query over the bar view: activity per instrument in a date range.
+# Default parameterised query over the bar view: activity per instrument in a date range, by default all.
 DEFAULT_BARS_SQL = """
 SELECT ticker, type, count(*) AS bars, min(time) AS first_time, max(time) AS last_time,
        avg(close) AS avg_close, sum(volume) AS total_volume
@@ -144,5 +145,5 @@ def sql_over_bars_job(
     spark: SparkSession, tables_dir: str, sql: str = DEFAULT_BARS_SQL, args: dict | None = None
 ) -> DataFrame:
     """Run caller-supplied parameterised SQL over the daily bar table."""
-    params = args or {"start": dt.date(2024, 1, 1), "end": dt.date(2025, 1, 1)}
+    params = args or {"start": dt.date(1900, 1, 1), "end": dt.date(9999, 12, 31)}
     return sql_over_bars(read_daily_bars(spark, tables_dir), sql, params)

@@ -17,9 +17,10 @@ from marketlake.sources.tables import read_daily_bars
 
 
 def refresh_returns_mart(bars: DataFrame, target: str) -> DataFrame:
-    """Replace the returns mart at ``target`` and return it read back."""
-    overwrite_table(daily_returns(bars), target)
-    return read_back(bars.sparkSession, target)
+    """Replace the returns mart at ``target`` and return it read back.  The
+    stored mart also has each bar's ``trade_date`` and lies in its order."""
+    overwrite_table(bar_ops.in_date_order(daily_returns(bars)), target)
+    return read_back(bars.sparkSession, target).drop("trade_date")
 
 
 def refresh_growth_mart(bars: DataFrame, target: str, **params) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions import messages as msg
 from marketlake.operators import quotes as q
+from marketlake.plans.locations import dataset_output, new_run_id
+from marketlake.sources.sinks import append_run
 from marketlake.sources.tables import read_board, read_quote_messages, read_watchlist
 
 
@@ -66,4 +68,7 @@ def approx_distinct_quoting_tickers(spark: SparkSession, tables_dir: str) -> Dat
 def quote_board_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and five-minute window, does the quote feed's last price
     agree with the price board's?"""
-    return q.quote_board_reconcile(accepted(spark, tables_dir), read_board(spark, tables_dir))
+    target, run = dataset_output(spark, tables_dir, "reconcile"), new_run_id()
+    quotes = append_run(q.quote_windows(accepted(spark, tables_dir)), target + "/quote_windows", run)
+    board = append_run(q.board_windows(read_board(spark, tables_dir)), target + "/board_windows", run)
+    return q.reconcile_windows(quotes, board)

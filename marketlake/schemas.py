@@ -36,16 +36,7 @@ QUOTE_COLUMNS = [
 # Typed quote table fed by the message log.
 QUOTE_TABLE_COLUMNS = ["message_id", "publish_time"] + QUOTE_COLUMNS
 
-# Keys of a quote message body and the quote columns they fill.
-MESSAGE_KEYS = {
-    "Ticker": "ticker",
-    "Reference": "ref_price",
-    "Ceiling": "ceiling_price",
-    "Floor": "floor_price",
-    "Matched": "matched_price",
-    "Volume": "volume",
-    "Datetime": "quote_time",
-}
+# Keys of a quote message body that hold numbers.
 MESSAGE_NUMBER_KEYS = ["Reference", "Ceiling", "Floor", "Matched", "Volume"]
 
 # Price-board columns and the quote columns they become.

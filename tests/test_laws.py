@@ -150,11 +150,8 @@ def test_sql_over_bars_equals_the_dataframe_computation(spark):
     root = tables(SF)
     got = intraday.sql_over_bars_job(spark, root)
     bars = read_daily_bars(spark, root)
-    start = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
-    end = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
     want = (
-        bars.where((F.col("time") >= start) & (F.col("time") < end))
-        .groupBy("ticker", "type")
+        bars.groupBy("ticker", "type")
         .agg(
             F.count(F.lit(1)).alias("bars"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
             F.avg("close").alias("avg_close"), F.sum("volume").alias("total_volume"),

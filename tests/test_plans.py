@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from marketlake.operators import movers, screen
-from marketlake.plans import collect, marts, quotes, reference_data
-from marketlake.sources.tables import read_daily_bars, read_index_list, read_listing
+from marketlake.operators import bars, movers, screen
+from marketlake.plans import marts, quotes, reference_data
+from marketlake.sources.sinks import overwrite_table, read_back
+from marketlake.sources.tables import read_daily_bars, read_index_list
 from tests.conftest import tables
 
 
@@ -57,11 +58,22 @@ def test_top_movers_limits_before_the_date_shuffle(no_aqe):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_collection_date_range_reaches_the_scan(spark):
-    root = tables("sf0.01")
-    df = collect.collect_daily_history(read_daily_bars(spark, root), read_listing(spark, root), read_index_list(spark, root))
-    scan = [line for line in plan_of(df).splitlines() if "FileScan parquet" in line and "daily_bars" in line][0]
-    assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in scan
+def scanned_rows(df) -> int:
+    """Rows that the table scans of ``df`` give out when it runs without adaptive execution."""
+    df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+
+
+def test_date_filters_skip_the_other_dates_of_landed_bars(no_aqe, scratch_dir):
+    raw = read_daily_bars(no_aqe, tables("sf0.01"))
+    landed = read_back(no_aqe, overwrite_table(bars.in_date_order(raw), scratch_dir + "/bars"))
+    assert landed.drop("trade_date").exceptAll(raw).count() == 0 and landed.count() == raw.count()
+    for days in (bars.date_range, lambda df, _, n: bars.trailing_window(df, n)):
+        assert sorted(map(tuple, days(landed, "2024-12-31", 30).select("ticker", "time").collect())) == sorted(
+            map(tuple, days(raw, "2024-12-31", 30).select("ticker", "time").collect())
+        )
+        assert 0 < scanned_rows(days(landed, "2024-12-31", 30)) < raw.count() / 4
 
 
 def test_no_python_evaluation_and_every_window_partitioned(spark):
@@ -82,7 +94,7 @@ def test_no_python_evaluation_and_every_window_partitioned(spark):
 
 def test_decoding_parses_each_message_once(spark):
     plan = plan_of(quotes.decode_quotes(spark, tables("sf0.01")))
-    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(") == 1
 
 
 def test_quote_aggregates_combine_before_the_shuffle(spark):
