@@ -36,6 +36,11 @@ TRIPLES = [(i, j) for j in range(2, 5) for i in range(1, j)]
 #: Digits that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
 DROPPED = 255
+#: Lengths of the stems by which inflected words are known.
+STEMS = range(3, 13)
+#: Min-hashes of a text, and the share of them that copies have in common.
+HASHES = 64
+COPY_LIKENESS = 0.8
 _symbols: np.ndarray | None = None
 
 
@@ -141,28 +146,56 @@ def _svm(features: np.ndarray, signs: np.ndarray, weights: np.ndarray, ridge: fl
     return w
 
 
+def distinct_texts(batch: WordBatch, word: np.ndarray, size: int) -> np.ndarray:
+    """Which texts count as evidence: the first of each group of copies, as told by many min-hashes of their words."""
+    rng = np.random.default_rng(7)
+    filled = np.flatnonzero(np.diff(batch.offsets))
+    marks = np.stack([np.minimum.reduceat(rng.permutation(size)[word], batch.offsets[filled]) for _ in range(HASHES)], axis=1)
+    kept: list[int] = []
+    own = np.empty_like(marks)
+    for row, mark in enumerate(marks):
+        if not ((own[: len(kept)] == mark).mean(axis=1) >= COPY_LIKENESS).any():
+            own[len(kept)] = mark
+            kept.append(row)
+    out = np.zeros(len(batch.offsets) - 1, bool)
+    out[filled[kept]] = True
+    return out
+
+
 def _witnesses(batch: WordBatch, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words in lower-case letters, which of them mark toxic texts, and which clean texts hold."""
+    """The distinct words in lower-case letters, which of them mark toxic texts, and which clean texts hold.
+
+    A word marks toxic texts if they hold it, or longer words with its first
+    letters, far more often than chance allows.  Inflected forms that are rare
+    by themselves are thus known by their common stem.
+    """
     plain = pc.replace_substring_regex(pc.utf8_lower(batch.words), r"[^\pL\pN@]+", "").dictionary_encode()
     word = plain.indices.to_numpy(zero_copy_only=False)[batch.indices]
     text = np.repeat(np.arange(len(toxic)), np.diff(batch.offsets))
     size = len(plain.dictionary)
-    # Copies of a text are one piece of evidence: keep one text for each smallest word in a random order.
-    order = np.random.default_rng(7).permutation(size)
-    least = np.full(len(toxic), size)
-    np.minimum.at(least, text, order[word])
-    first = np.zeros(len(toxic), bool)
-    first[np.unique(least, return_index=True)[1]] = True
+    first = distinct_texts(batch, word, size)
     pairs = np.unique(text[first[text]] * size + word[first[text]])
-    is_toxic = toxic[pairs // size]
-    a = np.bincount(pairs[is_toxic] % size, minlength=size).astype(float)
-    b = np.bincount(pairs[~is_toxic] % size, minlength=size).astype(float)
+    text, word = pairs // size, pairs % size
     share = np.clip(toxic[first].mean(), 1e-3, 1 - 1e-3)
-    rate = a / np.maximum(a + b, 1)
-    gain = a * np.log(np.maximum(rate, 1e-9) / share) + b * np.log(np.maximum(1 - rate, 1e-9) / (1 - share))
-    long_enough = pc.utf8_length(plain.dictionary).to_numpy(zero_copy_only=False) >= 3
-    common = (a + b >= 4) & long_enough
-    return plain.dictionary, common & (rate > 0.8) & (gain > np.log(max(common.sum(), 1)) + 1), b > 0
+    lengths = pc.utf8_length(plain.dictionary).to_numpy(zero_copy_only=False)
+
+    def telling(feature: np.ndarray) -> np.ndarray:
+        """Which words have a telling feature, given each word's feature or -1."""
+        has = feature[word] >= 0
+        found = np.unique(text[has] * size + feature[word[has]])
+        is_toxic = toxic[found // size]
+        a = np.bincount(found[is_toxic] % size, minlength=size).astype(float)
+        b = np.bincount(found[~is_toxic] % size, minlength=size).astype(float)
+        rate = a / np.maximum(a + b, 1)
+        gain = a * np.log(np.maximum(rate, 1e-9) / share) + b * np.log(np.maximum(1 - rate, 1e-9) / (1 - share))
+        common = a + b >= 4
+        return (feature >= 0) & (common & (rate > 0.8) & (gain > np.log(max(common.sum(), 1)) + 1))[feature]
+
+    marks = telling(np.where(lengths >= 3, np.arange(size), -1))
+    for length in STEMS:
+        stems = pc.utf8_slice_codeunits(plain.dictionary, 0, length).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        marks |= telling(np.where(lengths > length, stems, -1))
+    return plain.dictionary, marks, np.bincount(word[~toxic[text]], minlength=size) > 0
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
@@ -195,12 +228,12 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     values, vectors = np.linalg.eigh(kernel(near))
     kept = values > 1e-4 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    for _ in range(4):  # each turn adds the clean words that the last model took for insults
+    for _ in range(8):  # each turn adds the clean words that the last model took for insults
         rows = np.concatenate([good, bad])
         own = Letters(words.take(pa.array(rows)))
         features = kernel(own) @ whiten
         signs = np.where(np.arange(len(rows)) < len(good), 1.0, -1.0)
-        w = _svm(features, signs, np.where(signs > 0, len(bad) / len(good) / 4 + 1, 1.0))
+        w = _svm(features, signs, np.where(signs > 0, len(bad) / len(good) / 16 + 1, 1.0))
         weights = np.zeros(1 << 18, np.float32)
         weights[triples] = (whiten @ w[:-1]) @ marks_of
         found = every.respond(weights)
