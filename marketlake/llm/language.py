@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.llm.storage import some_rows
+from marketlake.llm.storage import some_of_each
 from marketlake.llm.words import GAP, PAD, START, WordBatch, joined_symbols, text_slices
 
 #: Labelled texts that a model is fitted on, about, at most.
 TRAIN_ROWS = 3000
+#: Texts that every language gets of these, at least, if it has them; many languages raise the total.
+LANGUAGE_ROWS = 100
 BUCKETS = 1 << 13
 DIMENSIONS = 12
 RUNS = (1, 2, 3, 4)
@@ -124,6 +126,7 @@ def fit(texts: pa.Array, languages: np.ndarray, steps: int = 1200, size: int = 4
     output, bias = np.zeros((DIMENSIONS, len(names))), np.zeros(len(names))
     filled = np.flatnonzero(np.diff(batch.offsets))
     held = rng.random(len(filled)) < 0.2
+    held[np.unique(labels[filled], return_index=True)[1]] = False  # every language is learned
     learn, calibrate = (filled[~held], filled[held]) if 0 < held.sum() < len(filled) else (filled, filled)
     by_label = [learn[labels[learn] == k] for k in range(len(names)) if (labels[learn] == k).any()]
     seen = np.zeros(BUCKETS, dtype=bool)
@@ -161,9 +164,9 @@ def fit(texts: pa.Array, languages: np.ndarray, steps: int = 1200, size: int = 4
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", rows: int = TRAIN_ROWS) -> LanguageModel:
-    """Fit on about ``rows`` texts with a non-null label, at most."""
+    """Fit on about ``rows`` texts with a non-null label, spread evenly over the labels so that rare ones are learned too."""
     sample = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    sample = some_rows(sample, key, rows).select(F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("lang"))
+    sample = some_of_each(sample, key, label, rows, LANGUAGE_ROWS).select(F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("lang"))
     table = sample.toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return fit(texts, np.array(table["lang"].to_pylist(), dtype=str))

@@ -41,3 +41,17 @@ def some_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
     """
     share = min(1.0, rows / max(1, df.count()))
     return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def some_of_each(df: DataFrame, key: str, group: str, rows: int, least: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, spread evenly over the values of ``group``.
+
+    Every value gets ``least`` rows at least, or all that it has.  Rows are
+    chosen by their key's hash as in ``some_rows``.
+    """
+    sizes = {r[0]: r[1] for r in df.where(F.col(group).isNotNull()).groupBy(group).count().collect()}
+    if not sizes:
+        return df.limit(0)
+    each = max(least, rows // len(sizes))
+    limits = F.map_from_arrays(F.array(*map(F.lit, sizes)), F.array(*[F.lit(int(min(1.0, each / n) * (1 << 30))) for n in sizes.values()]))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.try_element_at(limits, F.col(group)))
