@@ -6,7 +6,8 @@ whose share of the cumulated weights covers that point fills the slot.  Such
 points cover every interval evenly at all times, so the mix has the right
 shares in every stretch, not only at its end.  Within a source, documents are
 shuffled by a hash and cut into blocks of equal size; the source's slots take
-its blocks in turn and start over when they are used up.
+its blocks in turn and start over when they are used up.  Every source ends at
+its target, however small it is.
 
 Everything runs in Spark's own functions.  Running sums and ranks go in two
 steps, inside parts and over the parts' totals, so that no task holds a source.
@@ -74,13 +75,24 @@ def _running(df: DataFrame, group: str, part: str, order: list, value: Column, n
     return own.join(offsets, [group, part]).withColumn(name, F.col(name) + F.col("part_offset")).drop("part_offset")
 
 
-def schedule(targets: DataFrame, block: int, slots: int) -> DataFrame:
-    """``slot``, ``source_no`` and ``block``: which block of which source each slot takes."""
+def schedule(targets: DataFrame, block: int) -> DataFrame:
+    """``source_no``, ``block`` and ``words``: which block of which source each slot takes, and how many of its words.
+
+    A source has as many slots as its target needs; the last one may take a part
+    of its block.  The points give a source a few slots more or less than that:
+    those over are left out, and those missing follow after the others.
+    """
+    size, wanted = F.greatest("source_size", F.lit(1)), F.round("target").cast("long")
+    rounds = F.floor(wanted / size)
+    blocks = F.ceil(size / block)
+    needed = rounds * blocks + F.ceil((wanted - rounds * size) / block)
+    plan = targets.select("source_no", "source_size", wanted.alias("wanted"), blocks.alias("blocks"), needed.alias("needed"))
+    slots = plan.agg(F.coalesce(F.sum("needed"), F.lit(0))).first()[0]
     everything = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
-    share = F.col("target") / slots / block
+    share = F.col("needed") / max(1, slots)
     low = F.coalesce(F.sum(share).over(everything), F.lit(0.0))
     last = F.max("source_no").over(Window.partitionBy(F.lit(0)))
-    ranges = targets.select("source_no", "source_size", low.alias("low"), F.when(F.col("source_no") == last, 2.0).otherwise(low + share).alias("high"))
+    ranges = plan.select("source_no", low.alias("low"), F.when(F.col("source_no") == last, 2.0).otherwise(low + share).alias("high"))
     cell = lambda x: F.least(F.floor(x * CELLS), F.lit(CELLS - 1)).cast("int")
     ranges = ranges.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
     point = F.pmod((F.col("id") + 0.5) * F.lit(GOLDEN), F.lit(1.0))
@@ -88,10 +100,13 @@ def schedule(targets: DataFrame, block: int, slots: int) -> DataFrame:
     spark = targets.sparkSession
     points = spark.range(slots).select(F.col("id").alias("slot"), part, point.alias("point")).withColumn("cell", cell(F.col("point")))
     covered = (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))
-    filled = points.join(ranges, "cell").where(covered).select("slot", "part", "source_no", "source_size")
-    ranked = _running(filled, "source_no", "part", ["slot"], F.lit(1), "rank")
-    blocks = F.ceil(F.col("source_size") / block)
-    return ranked.where(F.col("rank") < MOST_USES * blocks).select("slot", "source_no", (F.col("rank") % blocks).alias("block"))
+    filled = points.join(ranges, "cell").where(covered).select("slot", "part", "source_no")
+    ranked = _running(filled, "source_no", "part", ["slot"], F.lit(1), "rank").select("source_no", "rank")
+    had = plan.join(filled.groupBy("source_no").agg(F.count("*").alias("had")), "source_no", "left").withColumn("had", F.coalesce("had", F.lit(0)))
+    missing = had.where("had < needed").select("source_no", F.explode(F.sequence("had", F.col("needed") - 1)).alias("rank"))
+    slot = ranked.union(missing).join(plan, "source_no").where("rank < needed").withColumn("block", F.col("rank") % F.col("blocks"))
+    before = F.floor(F.col("rank") / F.col("blocks")) * F.col("source_size") + F.col("block") * block
+    return slot.select("source_no", "block", F.least(F.lit(block), F.col("source_size") - F.col("block") * block, F.col("wanted") - before).alias("words"))
 
 
 def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
@@ -113,9 +128,11 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str =
     end = F.col("first") + F.col("size")
     number = F.explode(F.sequence(F.floor(F.col("first") / block), F.floor((end - 1) / block))).alias("block")
     pieces = placed.where("size > 0").select("key", "source_no", "first", end.alias("end"), number)
-    inside = F.least("end", (F.col("block") + 1) * block) - F.greatest("first", F.col("block") * block)
-    uses = schedule(targets, block, max(1, -(-words // block))).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-    taken = pieces.join(uses, ["source_no", "block"]).groupBy("source_no", "first").agg(F.sum(inside * F.col("uses")).alias("taken"))
+    # Uses of a block differ only in how many of its first words they take.
+    uses = schedule(targets, block).groupBy("source_no", "block", "words").agg(F.count("*").alias("uses"))
+    inside = F.least("end", F.col("block") * block + F.col("words")) - F.greatest("first", F.col("block") * block)
+    used = F.greatest(inside, F.lit(0)) * F.col("uses")
+    taken = pieces.join(uses, ["source_no", "block"]).groupBy("source_no", "first").agg(F.sum(used).alias("taken"))
     # A document is known by its first word's place in its source.
     out = placed.withColumn("place", F.when(F.col("size") > 0, F.col("first")))
     taken = taken.withColumnRenamed("first", "place")

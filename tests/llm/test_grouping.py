@@ -135,6 +135,18 @@ def test_mix_reaches_targets(spark):
     assert out.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_small_sources_beside_large_ones_reach_their_targets(spark):
+    sizes = {"a": 60, "b": 300, "c": 1100, "d": 2100}
+    small = spark.createDataFrame([(i, "word " * n, name) for i, (name, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    large = spark.range(100, 170).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(50_000)).alias("text"), F.lit("e").alias("source"))
+    larger = large.select(F.col("doc_id") + 100, "text", F.lit("f"))
+    mixed = mixing.mix(small.union(large).union(larger)).collect()
+    for r in mixed:
+        if r.doc_id < len(sizes):
+            assert r.taken == round(r.target) == 3 * r.size
+    assert sum(r.taken for r in mixed) == pytest.approx(sum(r.size for r in mixed), abs=6)
+
+
 @pytest.mark.parametrize("length", [16, 64])
 def test_packed_pieces_hold_every_token_once(spark, length):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
