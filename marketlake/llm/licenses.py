@@ -9,6 +9,8 @@ Everything runs in Spark's own functions, without a shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,8 @@ RULES = [
 ]
 #: Sentences end at punctuation before white space, at a colon that ends its line, and at an empty line.
 SENTENCE_END = r"(?<=[.!?])\s+|(?<=:)[^\S\n]*\n|\n[^\S\n]*\n"
+#: Signs that start a line of a comment in source code.
+COMMENT = r"(?m)^[^\S\n]*(?:#+|//+!?|/\*+|\*+/?|--+|;+|%+|<!--|\"\"\"|\'\'\'|\.\\\"|(?:REM|dnl)(?=\s))"
 #: Numbers and bullets before a condition of a licence.
 BULLET = r"^(?:\d+|[a-z]) "
 NO_WORD = r"[^\p{L}\p{N}]+"
@@ -63,22 +67,44 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), NO_WORD, " "))
 
 
-def _identifiers(text: Column, known: Column) -> Column:
-    """The known sentences of a text in order, with null for each other sentence.
+def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
+    """The known sentences of a text in order, with null for each other line or sentence.
 
     A line break may be a wrap inside a sentence or may end one without
-    punctuation, so a sentence that is unknown as a whole is tried line by line.
+    punctuation, so inside each piece the longest known run of lines counts.
     """
+    plain = {name: " ".join(re.findall(r"[^\W_]+", sentence.lower())) for name, sentence in sentences.items()}
+    known = F.map_from_arrays(F.array(*map(F.lit, plain.values())), F.array(*map(F.lit, plain)))
+    # Every line that counts has a word, so no sentence spans more lines than it has words.
+    most = max(len(words.split()) for words in plain.values())
+    starts = r"^(?:(?:\d+|[a-z]) )?(?:" + "|".join(sorted({words.split()[0] for words in plain.values()})) + r")\b"
+    nothing = F.lit(None).cast("string")
+
+    def look_up(words: Column) -> Column:
+        return F.coalesce(F.try_element_at(known, words), F.try_element_at(known, F.regexp_replace(words, BULLET, "")))
+
+    def longest_run(lines: Column, at: Column) -> Column:
+        """The longest known run of lines from a place on: its length and identifier, or null."""
+        lengths = F.sequence(F.least(F.size(lines) - at, F.lit(most)), F.lit(1), F.lit(-1))
+        runs = F.transform(lengths, lambda n: F.struct(n.alias("n"), look_up(F.array_join(F.slice(lines, at + 1, n), " ")).alias("name")))
+        return F.get(F.filter(runs, lambda run: run["name"].isNotNull()), F.lit(0))
+
+    def in_piece(lines: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("names"))
+
+        def step(state: Column, at: Column) -> Column:
+            run = F.when(F.get(lines, at).rlike(starts), longest_run(lines, at))
+            new = F.transform(F.array(run), lambda r: F.struct((at + F.coalesce(r["n"], F.lit(1))).alias("next"), F.concat(state["names"], F.array(r["name"])).alias("names")))
+            return F.when(at < state["next"], state).otherwise(F.get(new, F.lit(0)))
 
-    def identify(piece: Column) -> Column:
-        plain = normalised(piece)
-        return F.coalesce(F.try_element_at(known, plain), F.try_element_at(known, F.regexp_replace(plain, BULLET, "")))
+        found = F.aggregate(F.sequence(F.lit(0), F.size(lines) - 1), begin, step)["names"]
+        return F.when(F.exists(lines, lambda line: line.rlike(starts)), found).otherwise(F.array(nothing))
 
-    def by_line(piece: Column) -> Column:
-        whole = F.array(identify(piece))
-        return F.when(F.get(whole, F.lit(0)).isNotNull() | ~F.contains(piece, F.lit("\n")), whole).otherwise(F.transform(F.split(piece, "\n"), identify))
+    def lines_of(piece: Column) -> Column:
+        return F.filter(F.transform(F.split(piece, "\n"), normalised), lambda line: line != "")
 
-    return F.flatten(F.transform(F.split(text, SENTENCE_END), by_line))
+    pieces = F.transform(F.split(F.regexp_replace(text, COMMENT, ""), SENTENCE_END), lines_of)
+    return F.flatten(F.transform(F.filter(pieces, lambda lines: F.size(lines) > 0), in_piece))
 
 
 def scan(docs: DataFrame, text: str = "text", sentences: dict[str, str] = SENTENCES, rules: list = RULES) -> DataFrame:
@@ -88,8 +114,7 @@ def scan(docs: DataFrame, text: str = "text", sentences: dict[str, str] = SENTEN
     The whole text counts.  Null texts, empty texts and texts that state no
     licence have empty lists.  Columns that are already so named are replaced.
     """
-    known = F.map_from_arrays(F.array(*[normalised(F.lit(s)) for s in sentences.values()]), F.array(*map(F.lit, sentences)))
-    row = _identifiers(F.coalesce(F.col(text).cast("string"), F.lit("")), known)
+    row = _identifiers(F.coalesce(F.col(text).cast("string"), F.lit("")), sentences)
     found = docs.withColumn("license_sentences", row)
     # The row as text, in which each match of a rule is replaced by the rule's number.
     state = F.array_join(F.transform("license_sentences", lambda s: F.concat(F.lit(" "), F.coalesce(s, F.lit("-")), F.lit(" "))), "")

@@ -188,3 +188,16 @@ def test_licences_by_their_sentences(spark):
     docs = spark.createDataFrame([(i, t, "s", "b") for i, t in enumerate(texts)], DOCS).withColumn("licenses", F.lit(1))
     found = [r.licenses for r in licenses.scan(docs).orderBy("doc_id").collect()]
     assert found == [["MIT"], ["MIT"], [], ["Apache-2.0"], [], [], []]
+
+
+@pytest.mark.parametrize("sign", ["# ", " * ", "// ", ""])
+@pytest.mark.parametrize("between", ["", "\n"])
+def test_license_headers_in_comments(spark, sign, between):
+    header = (
+        f"Copyright 2024 Example\n{between}Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+        "you may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n"
+        "    http://www.apache.org/licenses/LICENSE-2.0\n"
+    )
+    text = "".join(f"{sign}{line}".rstrip() + "\n" for line in header.splitlines()) + "import os\n"
+    row = licenses.scan(spark.createDataFrame([(1, text, "s", "b")], DOCS)).first()
+    assert row.licenses == ["Apache-2.0"] and row.license_sentences[0] == "apache-grant"
