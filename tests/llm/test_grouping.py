@@ -201,3 +201,22 @@ def test_license_headers_in_comments(spark, sign, between):
     text = "".join(f"{sign}{line}".rstrip() + "\n" for line in header.splitlines()) + "import os\n"
     row = licenses.scan(spark.createDataFrame([(1, text, "s", "b")], DOCS)).first()
     assert row.licenses == ["Apache-2.0"] and row.license_sentences[0] == "apache-grant"
+
+
+def test_common_licences_and_wordings(spark):
+    stated = {
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "Distributed under the BSD 3-Clause License, see LICENSE for details.": "BSD-3-Clause",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "Released under the GNU GPL v2 or later.": "GPL-2.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy is missing": "MPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to Example.": "CC0-1.0",
+        licenses.SENTENCES["lgpl-grant-2.1"]: "LGPL-2.1-or-later",
+        licenses.SENTENCES["agpl-grant"]: "AGPL-3.0-or-later",
+        licenses.SENTENCES["isc-grant"]: "ISC",
+        " ".join(licenses.SENTENCES[k] for k in ("bsd-grant",)) + "\n" + "\n".join(licenses.SENTENCES[k] for k in ("bsd-source", "bsd-binary", "bsd-names")).replace("the copyright holder", "Example Inc"): "BSD-3-Clause",
+    }
+    docs = spark.createDataFrame([(i, t, "s", "b") for i, t in enumerate(stated)], DOCS)
+    assert [r.licenses for r in licenses.scan(docs).orderBy("doc_id").collect()] == [[name] for name in stated.values()]
