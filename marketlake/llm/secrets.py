@@ -3,8 +3,9 @@
 Passwords in assignments, access keys and long hexadecimal strings have known
 forms.  Other keys are only noticeable because they look random.  Two
 character models, one of random strings and one of ordinary identifiers, give
-the probability of each character after the one before it; a string whose
-log-likelihood ratio is high enough was more likely drawn at random.
+the probability of each character after the one before it.  A string with a
+stretch whose log-likelihood ratio is high enough holds random characters, also
+behind a readable name.
 
 Everything runs in Spark's own functions.  Positions count code points.
 """
@@ -24,12 +25,14 @@ from marketlake.llm.storage import some_rows
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"[0-9a-f]{32,}"
-#: Strings that the Markov models judge.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Strings that the Markov models judge; an equals sign ends a name or pads a key.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}"
 VALUE_LENGTH = 8
 KINDS = ("assign", "access", "hex", "random")
-#: Log-likelihood ratio per character from which a string counts as random.
+#: Log-likelihood ratio per character from which a stretch counts as random.
 RATIO = 0.8
+#: What the ratios of a stretch must come to beyond that: random strings of 12 characters nearly always do.
+EVIDENCE = 6.0
 #: The most that one pair of characters may add to or take from the ratio.
 MOST = 3.0
 #: Texts whose words stand for ordinary identifiers in training, about, at most.
@@ -98,16 +101,23 @@ def train(labelled: DataFrame) -> list[float]:
     return [max(-MOST, min(MOST, math.log(chance(True, p) / chance(False, p)))) for p in range(128 * 128)]
 
 
-def _ratio(string: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio of a string's characters."""
-    table = F.lit(np.array(ratios))
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.length(string) - 1),
-        F.lit(0.0),
-        lambda sum_, i: sum_
-        + F.get(table, F.ascii(F.substring(string, i, F.lit(1))) * 128 + F.ascii(F.substring(string, i + 1, F.lit(1)))),
-    )
-    return total / (F.length(string) - 1)
+def _evidence(string: Column, ratios: list[float]) -> Column:
+    """The highest sum of log-likelihood ratios beyond ``RATIO`` of any stretch of a string."""
+    table = F.lit(np.array(ratios) - RATIO)
+
+    def step(state: Column, i: Column) -> Column:
+        pair = F.ascii(F.substring(string, i, F.lit(1))) * 128 + F.ascii(F.substring(string, i + 1, F.lit(1)))
+        # A stretch ends where its sum falls to 0.
+        return F.element_at(
+            F.transform(
+                F.array(F.greatest(state["now"] + F.get(table, pair), F.lit(0.0))),
+                lambda now: F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best")),
+            ),
+            1,
+        )
+
+    start = F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), start, step)["best"]
 
 
 def scan(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
@@ -121,7 +131,7 @@ def scan(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     long_value = lambda hit: F.length(F.regexp_extract(hit, ASSIGNMENT, 2)) >= VALUE_LENGTH
     known = F.concat(_spans(whole, ASSIGNMENT, 0, long_value), _spans(whole, ACCESS_KEY, 1), _spans(whole, HEXADECIMAL, 2))
     found = docs.withColumn("secret_spans", known)
-    random = _spans(whole, CANDIDATE, 3, lambda hit: _ratio(hit, ratios) >= RATIO)
+    random = _spans(whole, CANDIDATE, 3, lambda hit: _evidence(hit, ratios) >= EVIDENCE)
     new = F.filter(random, lambda r: ~F.exists("secret_spans", lambda k: (k["start"] < r["stop"]) & (r["start"] < k["stop"])))
     return found.withColumn("secret_spans", F.array_sort(F.concat("secret_spans", new)))
 
