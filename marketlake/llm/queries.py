@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import fingerprint, language, licenses, mixing, nearest, packing, secrets, simhash, toxicity, warc
-from marketlake.llm.storage import new_folder
+from marketlake.llm import alignment, fingerprint, language, licenses, mixing, nearest, packing, piece_table, secrets, simhash, toxicity, warc
+from marketlake.llm.storage import new_folder, stored
 from marketlake.sources.tables import read_table
 
 
@@ -106,3 +106,25 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted")
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens by two tokenizers, aligned: their numbers, a digest of the groups, and how usual the links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in (alignment.BYTE_VOCABULARY, piece_table.VOCABULARY)]
+    aligned = alignment.align(read_table(spark, tables_dir, "documents", "doc_id", "text"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256")
+    linked = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest, "links"), "aligned")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.with_link_counts(linked, alignment.count_links(linked)).select(*columns)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as piece ids and back: the number of ids, and digests of the ids and of the decoded text."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], piece_table.VOCABULARY)
+    encoded = piece_table.encode(read_table(spark, tables_dir, "documents", "doc_id", "text"), vocabulary)
+    joined = F.translate(F.col("ids").cast("string"), "[] ", "")
+    return piece_table.decode(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(joined.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
