@@ -5,8 +5,10 @@ compares two words by the letter triples they share in order, where letters
 may lie apart: a triple spread over ``s`` letters weighs ``DECAY ** s``.  A
 support vector machine on Nystroem landmarks learns from sentences and texts
 that carry only one label as a whole, so its training words are witnesses:
-words that occur in toxic texts far more often than chance allows.  A text is
-as toxic as its most toxic word, wherever in the text that stands.
+words that occur in toxic texts far more often than chance allows, and the same
+words with letters put in between.  A text is as toxic as its few most toxic
+words, wherever they stand; the more words it has, the more they must say, as
+long texts hold more words that look like insults by chance.
 
 As the classifier is linear in the landmarks and the kernel is a sum over
 triples, the fitted model folds into one weight per triple, which makes
@@ -30,9 +32,16 @@ from marketlake.llm.words import END, PAD, START, WordBatch, joined_symbols, tex
 #: Labelled texts per class that a model is fitted on, about, at most.
 TRAIN_ROWS = 2500
 LANDMARKS = 240
-DECAY = 0.6
+DECAY = 0.75
 #: Distances of the second and third letter of a triple from its first.
-TRIPLES = [(i, j) for j in range(2, 5) for i in range(1, j)]
+SPREAD = 6
+TRIPLES = [(i, j) for j in range(2, SPREAD + 1) for i in range(1, j)]
+#: For each telling word, the model also learns this many forms with one letter put in, and as many with two.
+FORMS = 6
+#: The most toxic words that decide about a text.
+TOP_WORDS = 3
+#: The share of clean texts that may score 0.7 or more.
+FALSE_ALARMS = 0.015
 #: Digits that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
 DROPPED = 255
@@ -69,21 +78,21 @@ class Letters:
     """Words as symbols, ready to be compared with triple weights."""
 
     def __init__(self, words: pa.Array):
-        points, self.starts = joined_symbols(words, letter_symbols(), DROPPED)
-        self.points = np.concatenate([points, np.zeros(4, np.uint8)]).astype(np.int32)
+        points, self.starts = joined_symbols(words, letter_symbols(), DROPPED, SPREAD)
+        self.points = np.concatenate([points, np.zeros(SPREAD, np.uint8)]).astype(np.int32)
         ends = np.append(self.starts[1:], len(points))
         sizes = np.add.reduceat((points != 0).astype(np.int64), self.starts) if len(points) else ends
         self.norms = _length_norms(int(sizes.max(initial=0)))[sizes]
 
     def codes(self, i: int, j: int) -> np.ndarray:
         """The triple that starts at each symbol; 0 where it leaves the word."""
-        p, n = self.points, len(self.points) - 4
+        p, n = self.points, len(self.points) - SPREAD
         a, b, c = p[:n], p[i : n + i], p[j : n + j]
         return np.where((a > 0) & (c > 0), (a << 12) | (b << 6) | c, 0)
 
     def respond(self, weights: np.ndarray) -> np.ndarray:
         """Each word's normalised sum of triple weights."""
-        total = np.zeros(len(self.points) - 4, dtype=np.float32)
+        total = np.zeros(len(self.points) - SPREAD, dtype=np.float32)
         for i, j in TRIPLES:
             total += np.float32(DECAY**j) * weights[self.codes(i, j)]
         return np.add.reduceat(total, self.starts) / self.norms
@@ -109,27 +118,37 @@ def spaced_out(batch: WordBatch) -> list[tuple[int, str]]:
     return [(int(t), "".join(batch.words[int(k)].as_py() for k in batch.indices[a:b])) for t, (a, b) in zip(owners, runs)]
 
 
+def text_features(batch: WordBatch, responses: np.ndarray, runs: list[tuple[int, float]] = []) -> np.ndarray:
+    """Of each text: its strongest distinct word responses, the logarithm of its number of words, and a one.
+
+    ``runs`` holds responses of words written letter by letter, each with its text's number.
+    """
+    sizes = np.diff(batch.offsets)
+    top = np.full((len(sizes), TOP_WORDS), -1.0)
+    full, own = np.flatnonzero(sizes), responses[batch.indices]
+    for k in range(TOP_WORDS if len(full) else 0):
+        top[full, k] = np.maximum.reduceat(own, batch.offsets[full])
+        own[own == np.repeat(top[:, k], sizes)] = -1.0
+    for text, response in runs:
+        top[text] = np.sort([*top[text], response])[:0:-1]
+    return np.column_stack([top, np.log1p(sizes), np.ones(len(sizes))])
+
+
 @dataclass
 class ToxicityModel:
-    """Triple weights, and the slope and shift that turn a response into a probability."""
+    """Triple weights, and the weights of a text's features."""
 
     weights: np.ndarray
-    slope: float
-    shift: float
-
-    def responses(self, texts: pa.Array) -> np.ndarray:
-        """The strongest word response of each text; -1 for a text without letters."""
-        batch = WordBatch(texts)
-        if not len(batch.words):
-            return np.full(len(texts), -1.0)
-        best = batch.per_text(np.maximum, Letters(batch.words).respond(self.weights), -1.0).astype(float)
-        if runs := spaced_out(batch):
-            found = Letters(pa.array([w for _, w in runs])).respond(self.weights)
-            np.maximum.at(best, [t for t, _ in runs], found)
-        return best
+    text_weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.responses(texts) + self.shift, -30, 30)))
+        """How toxic each text is, from 0 to 1."""
+        batch = WordBatch(texts)
+        runs = spaced_out(batch)
+        found = Letters(pa.array([w for _, w in runs])).respond(self.weights) if runs else []
+        words = Letters(batch.words).respond(self.weights) if len(batch.words) else np.zeros(0)
+        response = text_features(batch, words.astype(float), [(t, r) for (t, _), r in zip(runs, found)]) @ self.text_weights
+        return 1 / (1 + np.exp(-np.clip(response, -30, 30)))
 
 
 def _svm(features: np.ndarray, signs: np.ndarray, weights: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -146,6 +165,28 @@ def _svm(features: np.ndarray, signs: np.ndarray, weights: np.ndarray, ridge: fl
     return w
 
 
+def _logistic(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression in which both classes count alike."""
+    share, w = truth.mean(), np.zeros(features.shape[1])
+    cost = np.where(truth, 0.5 / share, 0.5 / (1 - share))
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
+        hessian = (features.T * (cost * p * (1 - p))) @ features + 1e-2 * np.eye(len(w))
+        w += np.linalg.solve(hessian, features.T @ (cost * (truth - p)) - 1e-2 * w)
+    return w
+
+
+def disguised(words: list[str], letters: int, rng: np.random.Generator) -> list[str]:
+    """The words with some random letters put in between their own."""
+    out = []
+    for word in words:
+        for _ in range(letters):
+            at = int(rng.integers(1, max(2, len(word))))
+            word = word[:at] + chr(97 + int(rng.integers(26))) + word[at:]
+        out.append(word)
+    return out
+
+
 def distinct_texts(batch: WordBatch, word: np.ndarray, size: int) -> np.ndarray:
     """Which texts count as evidence: the first of each group of copies, as told by many min-hashes of their words."""
     rng = np.random.default_rng(7)
@@ -162,15 +203,16 @@ def distinct_texts(batch: WordBatch, word: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _witnesses(batch: WordBatch, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words in lower-case letters, which of them mark toxic texts, and which clean texts hold.
+def _witnesses(batch: WordBatch, toxic: np.ndarray, spare: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words in lower-case letters, each word's place among them, which mark toxic texts, and which clean texts hold that are not spared.
 
     A word marks toxic texts if they hold it, or longer words with its first
     letters, far more often than chance allows.  Inflected forms that are rare
     by themselves are thus known by their common stem.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(batch.words), r"[^\pL\pN@]+", "").dictionary_encode()
-    word = plain.indices.to_numpy(zero_copy_only=False)[batch.indices]
+    place = plain.indices.to_numpy(zero_copy_only=False)
+    word = place[batch.indices]
     text = np.repeat(np.arange(len(toxic)), np.diff(batch.offsets))
     size = len(plain.dictionary)
     first = distinct_texts(batch, word, size)
@@ -195,22 +237,26 @@ def _witnesses(batch: WordBatch, toxic: np.ndarray) -> tuple[pa.Array, np.ndarra
     for length in STEMS:
         stems = pc.utf8_slice_codeunits(plain.dictionary, 0, length).dictionary_encode().indices.to_numpy(zero_copy_only=False)
         marks |= telling(np.where(lengths > length, stems, -1))
-    return plain.dictionary, marks, np.bincount(word[~toxic[text]], minlength=size) > 0
+    return plain.dictionary, place, marks, np.bincount(word[~(toxic | spare)[text]], minlength=size) > 0
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """A model of labelled texts.  Without any word that tells the classes apart it scores every text near 0."""
     texts, toxic = pc.fill_null(texts.cast(pa.string()), ""), np.asarray(toxic, dtype=bool)
-    none = ToxicityModel(np.zeros(1 << 18, np.float32), 1.0, -5.0)
+    none = ToxicityModel(np.zeros(1 << 18, np.float32), np.array([0.0] * (TOP_WORDS + 1) + [-5.0]))
     if not toxic.any() or toxic.all():
         return none
     batch = WordBatch(texts)
-    words, marks, clean = _witnesses(batch, toxic)
+    spare = np.zeros(len(toxic), dtype=bool)  # clean texts that set the limit, and so must be new to the words' model
+    spare[np.flatnonzero(~toxic)[::3]] = True
+    words, place, marks, clean = _witnesses(batch, toxic, spare)
     if not marks.any():
         return none
     rng = np.random.default_rng(11)
     good, others = np.flatnonzero(marks), np.flatnonzero(clean & ~marks)
     others = others if len(others) else np.flatnonzero(~marks)[:1]
+    telling = words.take(pa.array(good)).to_pylist()
+    forms = Letters(pa.array([word for letters in (1, 2) for _ in range(FORMS) for word in disguised(telling, letters, rng)]))
     every = Letters(words)
     bad = rng.choice(others, min(len(others), 3000), replace=False)
     chosen = np.concatenate([rng.permutation(good)[: LANDMARKS // 2], bad[: LANDMARKS // 2]])
@@ -228,20 +274,29 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     values, vectors = np.linalg.eigh(kernel(near))
     kept = values > 1e-4 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
+    described = lambda rows: kernel(Letters(words.take(pa.array(rows)))) @ whiten
+    features = np.vstack([kernel(forms) @ whiten, described(good), described(bad)])
+    n_insults = len(features) - len(bad)
     for _ in range(8):  # each turn adds the clean words that the last model took for insults
-        rows = np.concatenate([good, bad])
-        own = Letters(words.take(pa.array(rows)))
-        features = kernel(own) @ whiten
-        signs = np.where(np.arange(len(rows)) < len(good), 1.0, -1.0)
-        w = _svm(features, signs, np.where(signs > 0, len(bad) / len(good) / 16 + 1, 1.0))
+        signs = np.where(np.arange(len(features)) < n_insults, 1.0, -1.0)
+        w = _svm(features, signs, np.where(signs > 0, len(bad) / n_insults / 16 + 1, 1.0))
         weights = np.zeros(1 << 18, np.float32)
         weights[triples] = (whiten @ w[:-1]) @ marks_of
         found = every.respond(weights)
-        hard = others[np.argsort(-found[others])[:800]]
-        bad = np.union1d(bad, hard)
-    # Words of the two classes lie a margin of one either side of the boundary;
-    # a score of 0.7 asks for a third of that margin.
-    return ToxicityModel(weights, 3.0, float(3.0 * w[-1] - 1.0 + np.log(0.7 / 0.3)))
+        hard = np.setdiff1d(others[np.argsort(-found[others])[:800]], bad)
+        if not len(hard):
+            break
+        bad, features = np.concatenate([bad, hard]), np.vstack([features, described(hard)])
+    seen = [text_features(batch, found[place].astype(float))]
+    for insults in np.split(forms.respond(weights), 2 * FORMS)[::FORMS]:  # once more with a letter put into every insult, and with two
+        found[good] = insults
+        seen.append(text_features(batch, found[place].astype(float))[toxic])
+    clean_ones, toxic_ones = seen[0][spare], np.vstack([seen[0][toxic], *seen[1:]])
+    text_weights = _logistic(np.vstack([toxic_ones, clean_ones]), np.arange(len(toxic_ones) + len(clean_ones)) < len(toxic_ones))
+    # A score of 0.7 lies above all clean texts but a few, and halfway to the toxic ones if these are well apart.
+    limit, others = np.quantile(clean_ones @ text_weights, 1 - FALSE_ALARMS), np.quantile(toxic_ones @ text_weights, 0.05)
+    text_weights[-1] += np.log(0.7 / 0.3) - max(limit, (limit + others) / 2)
+    return ToxicityModel(weights, text_weights)
 
 
 def train(

@@ -54,14 +54,14 @@ class WordBatch:
         return out
 
 
-def joined_symbols(words: pa.Array, symbols: np.ndarray, dropped: int) -> tuple[np.ndarray, np.ndarray]:
+def joined_symbols(words: pa.Array, symbols: np.ndarray, dropped: int, gap: int = GAP) -> tuple[np.ndarray, np.ndarray]:
     """All ``words`` as one array of symbols, and where each word starts in it.
 
     ``symbols`` maps every code point to its symbol; those mapped to
     ``dropped`` go.  Each word is wrapped in the start and end symbols and
-    followed by ``GAP`` pads, so that short windows never span two words.
+    followed by ``gap`` pads, so that short windows never span two words.
     """
-    between = chr(END) + chr(PAD) * GAP + chr(START)
+    between = chr(END) + chr(PAD) * gap + chr(START)
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
     text = chr(START) + between.join(words.to_pylist()) + between[:-1]
     points = symbols[np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)]
