@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import codecs
 import functools
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -29,6 +30,8 @@ VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Pairs of tokens whose compatibility a Python worker remembers.
 CACHED_PAIRS = 2_000_000
+#: Ids turned into text at once, about.
+DECODED_IDS = 1 << 19
 NEVER = float("-inf")
 #: Marks a character that is no piece by itself, in place of a token id.
 NO_PIECE = -1
@@ -72,7 +75,7 @@ class PieceTable:
             if self.merged(piece) == [piece]:  # others are never the result of merging
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
-        self.known = KnownWords(lambda words: map(self.encode_word, words))
+        self.known = KnownWords(self.encode_words)
         controls = [model.is_control(i) for i in range(size)]
         self.silent = np.array(controls)
         surface = [self._surface(i, controls[i], model.is_unknown(i), model.is_byte(i)) for i in range(size)]
@@ -116,6 +119,14 @@ class PieceTable:
                 ids += [self.first_byte + b for b in reversed(word[at].encode())]
         return ids[::-1]
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and the number of each word's ids."""
+        ids, ends = array("i"), array("q")
+        for word in words:
+            ids.extend(self.encode_word(word))
+            ends.append(len(ids))
+        return np.array(ids), np.diff(ends, prepend=0)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         ids, offsets = self.known.ids_of(SpacedWords(spaced(texts)))
@@ -173,8 +184,12 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", key: str = "do
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(vocabulary)
         for batch in batches:
-            texts = table.decode(batch.column("ids"))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("ids"), texts], ["key", "ids", "text"])
+            sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
+            nth = np.cumsum(sizes, dtype=np.int64) // DECODED_IDS
+            cuts = [*np.flatnonzero(np.diff(nth, prepend=-1)), batch.num_rows]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:])):
+                texts = table.decode(part.column("ids"))
+                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("ids"), texts], ["key", "ids", "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return rows.mapInArrow(run, f"key {kind}, ids array<int>, text string").withColumnRenamed("key", key)

@@ -1,14 +1,13 @@
 """Splitting texts where subword tokenizers split them anyway, so that each distinct word is tokenized once."""
 
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose tokens a Python worker remembers, about.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 #: Last bytes of the white space beyond ASCII, and of the mark that stands for a space in tokenizer files.
 WHITE_2 = [0xC285, 0xC2A0]
 WHITE_3 = [0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080, 0xE29681]
@@ -52,30 +51,31 @@ class SpacedWords:
 
 
 class KnownWords:
-    """Lists of token ids, computed once for each distinct word."""
+    """Token ids, computed once for each distinct word.
 
-    def __init__(self, tokenize: Callable[[list[str]], Iterable[list[int]]], limit: int = CACHED_WORDS):
+    ``tokenize`` gives the ids of some words, one word after another, and how many each has.
+    """
+
+    def __init__(self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = CACHED_WORDS):
         self.tokenize, self.limit = tokenize, limit
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        """Start with no known words; word ``i`` has the ids from ``ends[i]`` up to ``ends[i + 1]``."""
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def ids_of(self, batch: SpacedWords) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts in order, and the place in them where each text starts and ends."""
-        if len(self.words) > self.limit:
+        if len(self.places) > self.limit:
             self._forget()
-        known = pc.index_in(batch.words, value_set=self.words)
-        new = pc.is_null(known)
-        place = pc.fill_null(known, 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        unknown = batch.words.filter(new)
-        if len(unknown):
-            place[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(unknown))
-            lists = list(self.tokenize(unknown.to_pylist()))
-            self.words = pa.concat_arrays([self.words, unknown])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.int32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in lists])])
-        place = place[batch.indices]
+        words = batch.words.to_pylist()
+        unknown = [word for word in words if word not in self.places]
+        if unknown:
+            self.places.update(zip(unknown, range(len(self.places), len(self.places) + len(unknown))))
+            ids, sizes = self.tokenize(unknown)
+            self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[batch.indices]
         firsts = self.ends[place]
         sizes = self.ends[place + 1] - firsts
         stops = np.concatenate([[0], np.cumsum(sizes)])
