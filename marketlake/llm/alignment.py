@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,12 @@ from marketlake.llm.words import text_slices
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 #: Bytes of a long text that one task aligns at a time.
 RANGE_BYTES = 1 << 16
+#: Words whose tokens a Python worker remembers, about.
+CACHED_WORDS = 150_000
+#: Words tokenized at once.
+WORD_GROUP = 1000
+#: Text bytes whose tokens a task holds at once.
+SLICE_BYTES = 1 << 19
 #: Fragments composed at once.  Two steps cover every text that a row can hold.
 FAN = 256
 
@@ -52,8 +59,8 @@ class TokenPair:
         tokenizer = Tokenizer.from_file(byte_vocabulary)
         tokenizer.encode_special_tokens = True
         pieces = piece_table.piece_table(piece_vocabulary)
-        self.a = KnownWords(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
-        self.b = pieces.known
+        self.encode = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        self.known = KnownWords(self._byte_ids, pieces.encode_words, limit=CACHED_WORDS)
         names = tokenizer.get_vocab()
         self.bytes_a = np.zeros(max(names.values()) + 1, np.int64)  # each character of a name stands for one byte
         self.bytes_a[list(names.values())] = [len(name) for name in names]
@@ -62,6 +69,18 @@ class TokenPair:
         self.written = pa.array([n + s for s in SEPARATORS for n in numbers])
         self.size = len(numbers)
 
+    def _byte_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words by the byte-level tokenizer, and the number of each word's ids.
+
+        Words begin with white space, so that no token spans two of them in a
+        row, unless the first one also ends with white space.
+        """
+        apart = [i + 1 for i, word in enumerate(words) if word[-1].isspace()]
+        cuts = sorted({*range(0, len(words), WORD_GROUP), *apart, len(words)})
+        ids = np.concatenate([self.encode("".join(words[a:b])) for a, b in pairwise(cuts)])
+        ends = np.cumsum([len(word.encode()) for word in words])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.bytes_a[ids]), ends) + 1, prepend=0)
+
     def fragments(self, texts: pa.Array, begin: np.ndarray, end: np.ndarray) -> list[pa.Array]:
         """The fragment of each text between two byte offsets: all tokens that end after the first, and not after the second.
 
@@ -71,8 +90,7 @@ class TokenPair:
         base = np.cumsum(lengths) - lengths
         words, count = SpacedWords(texts), len(texts)
         sides, same = [], np.ones(count, dtype=bool)
-        for known, sizes in ((self.a, self.bytes_a), (self.b, self.bytes_b)):
-            ids, cuts = known.ids_of(words)
+        for (ids, cuts), sizes in zip(self.known.ids_of(words), (self.bytes_a, self.bytes_b)):
             text = np.repeat(np.arange(count), np.diff(cuts))
             ends = np.cumsum(sizes[ids])
             before = np.concatenate([[0], ends])[cuts]
@@ -189,7 +207,7 @@ def align(
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = token_pair(byte_vocabulary, piece_vocabulary)
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", SLICE_BYTES):
                 texts = spaced(texts)
                 ends = pc.binary_length(texts).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays([part.column("key"), *pair.fragments(texts, np.zeros_like(ends), ends)], ["key", *names])
@@ -205,7 +223,7 @@ def align(
     def part_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = token_pair(byte_vocabulary, piece_vocabulary)
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", SLICE_BYTES):
                 begin, end = (part.column(c).to_numpy() for c in ("begin", "end"))
                 found = pair.fragments(texts, begin, end)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("row", "key", "at")), *found], ["row", "key", "at", *names])

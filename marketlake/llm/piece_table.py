@@ -129,7 +129,7 @@ class PieceTable:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        ids, offsets = self.known.ids_of(SpacedWords(spaced(texts)))
+        ids, offsets = self.known.ids_of(SpacedWords(spaced(texts)))[0]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

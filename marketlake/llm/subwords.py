@@ -51,33 +51,36 @@ class SpacedWords:
 
 
 class KnownWords:
-    """Token ids, computed once for each distinct word.
+    """Token ids of one or more tokenizers, computed once for each distinct word.
 
-    ``tokenize`` gives the ids of some words, one word after another, and how many each has.
+    A tokenizer gives the ids of some words, one word after another, and how many each has.
     """
 
-    def __init__(self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = CACHED_WORDS):
-        self.tokenize, self.limit = tokenize, limit
+    def __init__(self, *tokenizers: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = CACHED_WORDS):
+        self.tokenizers, self.limit = tokenizers, limit
         self._forget()
 
     def _forget(self) -> None:
-        """Start with no known words; word ``i`` has the ids from ``ends[i]`` up to ``ends[i + 1]``."""
+        """Start with no known words; word ``i`` has the ids from ``ends[i]`` up to ``ends[i + 1]``, for each tokenizer."""
         self.places: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.known = [(np.zeros(0, np.int32), np.zeros(1, np.int64)) for _ in self.tokenizers]
 
-    def ids_of(self, batch: SpacedWords) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids of the texts in order, and the place in them where each text starts and ends."""
+    def ids_of(self, batch: SpacedWords) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer, all token ids of the texts in order, and the place in them where each text starts and ends."""
         if len(self.places) > self.limit:
             self._forget()
         words = batch.words.to_pylist()
         unknown = [word for word in words if word not in self.places]
         if unknown:
             self.places.update(zip(unknown, range(len(self.places), len(self.places) + len(unknown))))
-            ids, sizes = self.tokenize(unknown)
-            self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            for i, (tokenize, (ids, ends)) in enumerate(zip(self.tokenizers, self.known)):
+                new, sizes = tokenize(unknown)
+                self.known[i] = np.concatenate([ids, new]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
         place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[batch.indices]
-        firsts = self.ends[place]
-        sizes = self.ends[place + 1] - firsts
-        stops = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(firsts - stops[:-1], sizes) + np.arange(stops[-1])]
-        return ids, stops[batch.offsets]
+        out = []
+        for ids, ends in self.known:
+            firsts = ends[place]
+            sizes = ends[place + 1] - firsts
+            stops = np.concatenate([[0], np.cumsum(sizes)])
+            out.append((ids[np.repeat(firsts - stops[:-1], sizes) + np.arange(stops[-1])], stops[batch.offsets]))
+        return out
