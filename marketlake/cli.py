@@ -21,6 +21,10 @@ JOBS = {
     "growth_series": marts.growth_series,
     "screen_diagnostics": marts.screen_diagnostics,
     "growth_screen_backtest": marts.growth_screen_backtest,
+    "growth_screen_outcome": marts.growth_screen_outcome,
+    "market_breadth_daily": marts.market_breadth_daily,
+    "stock_index_fit": marts.stock_index_fit,
+    "named_marts_report": marts.named_marts_report,
     "latest_time": marts.latest_time,
     "daily_close": marts.daily_close,
     "trailing_window": marts.trailing_window,
@@ -52,6 +56,7 @@ JOBS = {
     "normalize_quotes": board.normalize_quotes,
     "watchlist_quotes": board.watchlist_quotes,
     "quote_publish": board.quote_publish,
+    "hourly_feed_run": board.hourly_feed_run,
     "price_alert_check": board.price_alert_check,
     "price_alert_check_as_coded": board.price_alert_check_as_coded,
     "alert_daily_summary": board.alert_daily_summary,

@@ -195,6 +195,14 @@ def board_messages(rows: DataFrame) -> DataFrame:
     )
 
 
+def hourly_snapshots(board: DataFrame, first: int = 8, last: int = 16) -> DataFrame:
+    """The rows of one snapshot per local date and hour from ``first`` to ``last``: the hour's earliest, of any ticker."""
+    hour = floor_to_hour(utc_to_exchange(F.col("captured_at")))
+    in_hours = board.where(F.hour(hour).between(first, last))
+    taken = in_hours.groupBy(hour.alias("_hour")).agg(F.min("captured_at").alias("captured_at")).select("captured_at")
+    return in_hours.join(taken, "captured_at", "left_semi")
+
+
 def publish_messages(board: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Messages for the distinct board rows of watched tickers; rows are
     filtered to watched tickers before the de-duplicating shuffle."""

@@ -113,25 +113,27 @@ def screen_diagnostics(
 
 def growth_backtest(
     bars: DataFrame,
-    anchors: int = 60,
+    anchors: int | None = 60,
     days: int = 90,
     lookback: int = 10,
     warmup: int = 10,
     low: float = 8.0,
     high: float = 10.0,
 ) -> DataFrame:
-    """The screen as of each of the ``anchors`` latest dates of the table.
+    """The screen as of each of the ``anchors`` latest dates of the table, or of all dates.
 
     For anchor ``a`` the screen sees only rows dated ``a - days`` to ``a``.
     Daily closes (one row per ticker and time) are shuffled once by ticker;
     each close is then fanned out locally to the dates of the window ending within ``days`` after it and
-    matched to the anchor dates (at most ``anchors`` rows, so broadcast), and
+    matched to the anchor dates (one row per date, so broadcast), and
     the windows partitioned by (ticker, anchor) reuse the ticker shuffle.
     """
     dates = bars.select(bar_date(bars).alias("anchor_date")).distinct()
-    anchor_days = dates.orderBy(F.col("anchor_date").desc()).limit(anchors)
-    earliest = anchor_days.select(F.date_sub(F.min("anchor_date"), days)).scalar()
-    recent = bars.where(bar_date(bars) >= earliest)
+    anchor_days, recent = dates, bars
+    if anchors is not None:
+        anchor_days = dates.orderBy(F.col("anchor_date").desc()).limit(anchors)
+        earliest = anchor_days.select(F.date_sub(F.min("anchor_date"), days)).scalar()
+        recent = bars.where(bar_date(bars) >= earliest)
     daily = daily_close(recent.select("ticker", "time", "close")).repartition("ticker")
     fanned = daily.withColumn(
         "anchor_date", F.explode(F.sequence(F.col("trade_date"), F.date_add(F.col("trade_date"), days)))

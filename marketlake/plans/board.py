@@ -2,7 +2,10 @@
 messages, alerts and limit hits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.functions.messages import decode_quotes
+from marketlake.functions.timefmt import exchange_to_utc
 from marketlake.operators import alerts as al
 from marketlake.operators import quotes as q
 from marketlake.plans.locations import dataset_output, new_run_id
@@ -31,6 +34,26 @@ def quote_publish(
     return append_run(messages, target, run_id or new_run_id()).drop("run_id")
 
 
+def hourly_feed_run(
+    spark: SparkSession, tables_dir: str, topic_dir: str | None = None, quotes_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The hourly flow: publish the watched rows of each hour's first snapshot
+    as messages, then load these messages into the quote table.
+
+    Both go to one partition per run; a rerun with the same ``run_id`` replaces
+    its own.  Returns the quotes loaded.
+    """
+    run = run_id or new_run_id()
+    snapshots = q.hourly_snapshots(read_board(spark, tables_dir))
+    messages = q.publish_messages(snapshots, read_watchlist(spark, tables_dir))
+    sent = append_run(messages, topic_dir or dataset_output(spark, tables_dir, "topics", "hourly_quotes"), run)
+    delivered = sent.select(F.sha2("data", 256).alias("message_id"), exchange_to_utc(F.col("quote_time")).alias("publish_time"), "data")
+    quotes = decode_quotes(delivered).drop("message_id", "publish_time")
+    return append_run(quotes, quotes_dir or dataset_output(spark, tables_dir, "quotes", "hourly"), run).select(
+        "quote_time", "ticker", "ref_price", "ceiling_price", "floor_price", "matched_price", "volume"
+    )
+
+
 def price_alert_check(
     spark: SparkSession,
     tables_dir: str,

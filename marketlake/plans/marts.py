@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import bars as bar_ops
 from marketlake.operators import screen
+from marketlake.operators import market
+from marketlake.operators.outcome import screen_outcome
 from marketlake.operators.returns import daily_returns
 from marketlake.plans.locations import dataset_output
-from marketlake.sources.sinks import overwrite_table, read_back
-from marketlake.sources.tables import read_daily_bars
+from marketlake.sources.sinks import overwrite_table, publish_table, read_back
+from marketlake.sources.tables import read_daily_bars, read_index_list, read_listing
 
 
 def refresh_returns_mart(bars: DataFrame, target: str) -> DataFrame:
@@ -62,6 +64,43 @@ def growth_screen_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screen.growth_backtest(read_daily_bars(spark, tables_dir))
 
 
+def growth_screen_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the screen's picks of every date went on over the next twenty trading dates, beside all stocks."""
+    return screen_outcome(read_daily_bars(spark, tables_dir), read_index_list(spark, tables_dir))
+
+
+def market_breadth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rising, falling and unchanged stocks and the value traded, per date, by industry, exchange and market."""
+    return market.market_breadth(read_daily_bars(spark, tables_dir), read_listing(spark, tables_dir))
+
+
+def stock_index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beta and correlation of every stock with every index."""
+    bars, listing = read_daily_bars(spark, tables_dir), read_listing(spark, tables_dir)
+    return market.stock_index_fit(bars, listing, read_index_list(spark, tables_dir))
+
+
+def named_marts_report(
+    spark: SparkSession, tables_dir: str, returns_name: str = "returns_mart", growth_name: str = "growth_mart"
+) -> DataFrame:
+    """Publish both marts as catalogue tables, replacing the previous ones, and
+    profile the daily changes of each screened ticker from them."""
+    bars = read_daily_bars(spark, tables_dir)
+    location = lambda name: dataset_output(spark, tables_dir, "named_marts", name)
+    returns = publish_table(bar_ops.in_date_order(daily_returns(bars)), returns_name, location(returns_name))
+    growth = publish_table(screen.steady_growth(bars), growth_name, location(growth_name))
+    picked = growth.groupBy("ticker").agg(F.first("total_pct_change").alias("total_pct_change"), F.count(F.lit(1)).alias("screen_rows"))
+    change = F.col("pct_change")
+    profile = returns.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count(F.when(change > 0, True)).alias("up_bars"),
+        F.count(F.when(change < 0, True)).alias("down_bars"),
+        F.max(change).alias("best_pct_change"),
+        F.min(change).alias("worst_pct_change"),
+    )
+    return picked.join(profile, "ticker")
+
+
 def latest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anchor of the three-month screen."""
     return bar_ops.latest_time(read_daily_bars(spark, tables_dir).select("time"))

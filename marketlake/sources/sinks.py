@@ -30,3 +30,9 @@ def append_run(df: DataFrame, target: str, run_id: str, fmt: str = "parquet") ->
     path = f"{target.rstrip('/')}/run_id={run_id}"
     df.write.format(fmt).mode("overwrite").save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Replace the catalogue table ``name``, stored at ``location``, and return it read by that name."""
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    return df.sparkSession.table(name)

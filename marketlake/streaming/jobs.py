@@ -2,6 +2,8 @@
 
 * :func:`stream_load_bars` appends each newly landed intraday file's valid
   bars to the intraday table and keeps its rejected lines (stateless).
+* :func:`stream_upsert_bars` keeps one current bar per ticker and time, so that
+  files landing again correct bars; :func:`current_bars` reads them.
 * :func:`stream_ingest_quotes` decodes the quote message stream, appending accepted
   quotes however late and setting rejected messages aside with a reason.
 * :func:`stream_quote_snapshots` keeps the last accepted quote per ticker and clock
@@ -33,7 +35,7 @@ from marketlake.operators import alerts as al
 from marketlake.operators.quotes import board_messages, watched_board_rows
 from marketlake.operators.universe import strip_blanks
 from marketlake.sources import lines as L
-from marketlake.streaming.sinks import version_path, write_batch
+from marketlake.streaming.sinks import read_batches, version_path, write_batch
 
 SNAPSHOT_COLUMNS = ["window_start", "window_end", "ticker", "quote_time", "matched_price", "volume", "ref_price"]
 ALERT_COLUMNS = ["quote_time", "ticker", "watch_id", "matched_price", "limit_price", "message"]
@@ -78,6 +80,37 @@ def stream_load_bars(
     return _trigger(writer, available_now, every).start()
 
 
+def stream_upsert_bars(
+    lines: DataFrame,
+    bars_table: str,
+    rejects_table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Bring a table of current bars up to date with each micro-batch of landed lines.
+
+    A batch adds the newest version of every bar it holds; ``current_bars``
+    chooses among the batches.  Files may thus arrive in any order, and a
+    replayed batch changes nothing.  Rejected lines go to ``rejects_table``.
+    """
+    parsed = L.parse_lines(lines)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(L.newest_bars(batch.where("valid")), bars_table, batch_id)
+        write_batch(L.rejected_lines(batch), rejects_table, batch_id)
+        batch.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, every).start()
+
+
+def current_bars(spark: SparkSession, bars_table: str) -> DataFrame:
+    """The current bar of each ticker and time.  Filters on these two reach the scan."""
+    return L.newest_bars(read_batches(spark, bars_table)).drop("landed_at")
+
+
 def stream_ingest_quotes(
     messages: DataFrame,
     quotes_table: str,

@@ -12,7 +12,7 @@ from marketlake.functions import messages as msg
 from marketlake.operators import alerts
 from marketlake.streaming import jobs
 from marketlake.streaming.sinks import read_batches, run_available
-from marketlake.streaming.sources import BOARD_SCHEMA, MESSAGE_SCHEMA, stream_landed_csv, stream_parquet
+from marketlake.streaming.sources import BOARD_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, stream_landed_csv, stream_parquet
 
 
 def message(mid, published, ticker, when, matched, volume):
@@ -236,3 +236,38 @@ def test_changes_report_each_drop_and_recovery_once(spark, scratch_dir):
     run()
     got = read_batches(spark, out + "/events").orderBy("captured_at").collect()
     assert [(r.event, r.matched_price) for r in got] == [("drop", 90.0), ("recover", 91.0), ("drop", 70.0)]
+
+
+# Made-up landed lines: the second file corrects one bar, empties a price and adds a bar; its last line is broken.
+LINES = [
+    ("landing/intraday/v2/day1.csv", [
+        "2024-03-04 09:00:00+07:00,1,2,1,2,10,AAA,stock",
+        "2024-03-04 10:00:00+07:00,2,3,2,3,10,AAA,stock",
+        "2024-03-04 10:00:00+07:00,2,3,2,4,10,AAA,stock",
+    ]),
+    ("landing/intraday/v2/day1_retry1.csv", [
+        "2024-03-04 09:00:00+07:00,1,2,1,,12,AAA,stock",
+        "2024-03-04 11:00:00+07:00,5,5,5,5,10,AAA,stock",
+        "2024-03-04 10:00:00+07:00,N/A,3,2,9,10,AAA,stock",
+    ]),
+]
+
+
+def test_upserted_bars_do_not_depend_on_file_order_or_restarts(spark, scratch_dir):
+    def land(run, number, file):
+        name, lines = LINES[file]
+        rows = [(name, i + 2, line, DAY + dt.timedelta(hours=file)) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{run}/landing/{number}")
+
+    tables = []
+    for order in ((0, 1), (1, 0)):
+        run = os.path.join(scratch_dir, "".join(map(str, order)))
+        for number, file in enumerate(order):
+            land(run, number, file)
+            for _ in range(2):  # the second run starts from the checkpoint and finds nothing new
+                stream = stream_parquet(spark, run + "/landing", LINE_SCHEMA, files_per_trigger=1)
+                run_available(jobs.stream_upsert_bars(stream, run + "/bars", run + "/rejected", run + "/checkpoint"))
+        tables.append(sorted(tuple(r) for r in jobs.current_bars(spark, run + "/bars").select("time", "close", "volume", "line_no").collect()))
+        assert [r["line"] for r in read_batches(spark, run + "/rejected").collect()] == [LINES[1][1][2]]
+    at = lambda hour: dt.datetime(2024, 3, 4, hour)
+    assert tables[0] == tables[1] == [(at(9), None, 12.0, 2), (at(10), 4.0, 10.0, 4), (at(11), 5.0, 10.0, 3)]
