@@ -8,9 +8,6 @@ and time is also read), and the five numeric keys are absent, null, numbers or
 the bare token ``NaN``.  Otherwise the first failing stage names the reason.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +22,24 @@ BASE64_RE = r"^[A-Za-z0-9+/]*={0,2}$"
 DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 STRICT_DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-# A bare NaN in a number's place, which strict JSON lacks.
-BARE_NAN_RE = r"(:\s*)NaN(?=\s*[,}])"
+# A bare NaN as a key's value, which strict JSON lacks.  Text that only looks
+# like one lies between quotes, where a quote before the colon has a backslash.
+BARE_NAN_RE = r'(?<!\\)("\s*:\s*)NaN(?=\s*[,}])'
+
+TEXT_KEYS = ("Ticker", "Datetime")
+_KEYS = sorted((*TEXT_KEYS, *MESSAGE_NUMBER_KEYS))
+# The types of all keys' values, as one text: strings, or numbers, or null (also for absent keys).
+KINDS_RE = (
+    "^OBJECT<"
+    + ", ".join(f"{key}: (?:VOID|{'STRING' if key in TEXT_KEYS else 'BIGINT|DOUBLE|FLOAT|DECIMAL[(][0-9, ]+[)]'})" for key in _KEYS)
+    + ">$"
+)
 
 
-def _field(body: Column, key: str, kind: str) -> tuple[Column, Column]:
-    """A key's value as ``kind`` and whether it has that JSON type (null and absent have)."""
-    value = F.try_variant_get(body, f"$[0].{key}", "variant")
-    names = F.schema_of_variant(value)
-    own_type = names == "STRING" if kind == "string" else names.rlike(r"^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
-    return F.try_variant_get(body, f"$[0].{key}", kind), F.coalesce(own_type | (names == "VOID"), F.lit(True))
+def _once(*columns: Column) -> Column:
+    """The columns from a one-row generator: later filters and projections
+    stay above it and do not repeat the work, as they would with a projection."""
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFrame:
@@ -53,41 +58,17 @@ def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFram
         (data.rlike(BASE64_RE) & (F.length(data) % 4 == 0)).alias("_b64_ok"),
     ).withColumn("_text", F.when(F.col("_b64_ok"), F.try_to_binary(data, F.lit("base64")).cast("string")))
     utf8_ok = F.is_valid_utf8(F.col("_text"))
+    text = F.when(utf8_ok, F.col("_text"))
+    strict = F.when(text.contains("NaN"), F.regexp_replace(text, BARE_NAN_RE, "$1null")).otherwise(text)
     # In brackets, a second value or anything else after the object shows.
-    strict = F.regexp_replace(F.when(utf8_ok, F.col("_text")), BARE_NAN_RE, "$1null")
-    body_json = F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]")))
-    # The parsed body leaves through a one-row generator: filters on the
-    # reason then stay above it and the JSON is parsed once per message
-    # (a plain projection would be inlined into every pushed-down filter).
-    staged = staged.select(
-        "message_id",
-        "publish_time",
-        "data",
-        "_b64_ok",
-        "_text",
-        F.inline(F.array(F.struct(utf8_ok.alias("_utf8_ok"), body_json.alias("_body")))),
-    )
-    body = F.col("_body")
-    ticker, ticker_ok = _field(body, "Ticker", "string")
-    dt_text, time_ok = _field(body, "Datetime", "string")
-    values = {key: _field(body, key, "double") for key in MESSAGE_NUMBER_KEYS}
-    one_object = F.schema_of_variant(body).rlike("^ARRAY<OBJECT<") & F.try_variant_get(body, "$[1]", "variant").isNull()
+    body = F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]")))
+    message = ["message_id", "publish_time", "data"]
+    staged = staged.select(*message, "_b64_ok", _once(utf8_ok.alias("_utf8_ok"), text.rlike(r"^\s*[{]").alias("_object"), body.alias("_body")))
+    one = F.col("_body").isNotNull() & F.col("_object") & F.try_variant_get("_body", "$[1]", "variant").isNull()
+    values = [F.try_variant_get("_body", f"$[0].{key}", "variant").alias(key) for key in _KEYS]
+    staged = staged.select(*message, "_b64_ok", "_utf8_ok", _once(one.alias("_one"), *values))
     shape = DATETIME_TEXT_RE if t_separator else STRICT_DATETIME_TEXT_RE
-    quote_time = F.when(dt_text.rlike(shape), dt_text.try_cast("timestamp_ntz"))
-    json_bad = (
-        body.isNull()
-        | ~one_object
-        | ~ticker_ok
-        | ~time_ok
-        | ~reduce(and_, (ok for _, ok in values.values()))
-        | (dt_text.isNotNull() & quote_time.isNull())
-    )
-    reason = (
-        F.when(~F.col("_b64_ok"), F.lit("bad_base64"))
-        .when(~F.col("_utf8_ok"), F.lit("bad_utf8"))
-        .when(json_bad, F.lit("bad_json"))
-        .when(ticker.isNull() | dt_text.isNull(), F.lit("missing_key"))
-    )
+    written = F.try_variant_get("Datetime", "$", "string")
     numbers = {
         "ref_price": "Reference",
         "ceiling_price": "Ceiling",
@@ -96,16 +77,27 @@ def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFram
         "volume": "Volume",
     }
     assert set(numbers.values()) == set(MESSAGE_NUMBER_KEYS)
-    out = staged.select(
-        "message_id",
-        "publish_time",
-        "data",
-        reason.alias("reason"),
-        quote_time.alias("quote_time"),
-        ticker.alias("ticker"),
-        *[F.when(reason.isNull(), nan_to_null(values[k][0])).alias(c) for c, k in numbers.items()],
+    kinds_ok = F.schema_of_variant(F.to_variant_object(F.struct(*_KEYS))).rlike(KINDS_RE)
+    staged = staged.select(
+        *message, "_b64_ok", "_utf8_ok",
+        _once(
+            (F.col("_one") & kinds_ok).alias("_json_ok"), written.alias("_written"),
+            F.when(written.rlike(shape), written.try_cast("timestamp_ntz")).alias("quote_time"),
+            F.try_variant_get("Ticker", "$", "string").alias("ticker"),
+            *[F.try_variant_get(key, "$", "double").alias(c) for c, key in numbers.items()],
+        ),
+    )
+    unreadable_time = F.col("_written").isNotNull() & F.col("quote_time").isNull()
+    reason = (
+        F.when(~F.col("_b64_ok"), F.lit("bad_base64"))
+        .when(~F.col("_utf8_ok"), F.lit("bad_utf8"))
+        .when(~F.coalesce("_json_ok", F.lit(False)) | unreadable_time, F.lit("bad_json"))
+        .when(F.col("ticker").isNull() | F.col("_written").isNull(), F.lit("missing_key"))
     )
-    return out
+    decoded = ["quote_time", "ticker", *numbers]
+    staged = staged.select(*message, *decoded, _once(reason.alias("reason")))
+    prices = [F.when(F.col("reason").isNull(), nan_to_null(F.col(c))).alias(c) for c in numbers]
+    return staged.select(*message, "reason", "quote_time", "ticker", *prices)
 
 
 def accepted_quotes(classified: DataFrame) -> DataFrame:

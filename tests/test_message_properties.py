@@ -11,7 +11,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from marketlake.functions.messages import classify_messages
+from marketlake.functions.messages import classify_messages, decode_quotes
 
 NUMBER_KEYS = ["Reference", "Ceiling", "Floor", "Matched", "Volume"]
 DATETIME_RE = re.compile(r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}")
@@ -114,3 +114,13 @@ def test_classifier_follows_the_rules(spark, messages):
     }
     for i, m in enumerate(messages):
         assert got[str(i)] == expected(m), m
+
+
+def test_text_that_looks_like_a_bare_nan_is_left_alone(spark):
+    """Made-up tickers that hold the token; the price beside them is a real bare NaN."""
+    tickers = ["A:NaN,B", 'x":NaN,', "NaN"]
+    bodies = ['{"Ticker": %s, "Matched" : NaN, "Volume": 5, "Datetime": "2024-03-04 09:00:00"}' % json.dumps(t) for t in tickers]
+    rows = [(str(i), dt.datetime(2024, 3, 4), base64.b64encode(b.encode()).decode()) for i, b in enumerate(bodies)]
+    quotes = decode_quotes(spark.createDataFrame(rows, "message_id string, publish_time timestamp_ntz, data string"))
+    got = {r["message_id"]: (r["ticker"], r["matched_price"], r["volume"]) for r in quotes.collect()}
+    assert got == {str(i): (t, None, 5.0) for i, t in enumerate(tickers)}
