@@ -8,7 +8,7 @@
   quotes however late and setting rejected messages aside with a reason.
 * :func:`stream_quote_snapshots` keeps the last accepted quote per ticker and clock
   window (hourly or five-minute), appending each window once the watermark
-  closes it.
+  closes it; :func:`quote_snapshots` reads them.
 * :func:`stream_latest_quotes` keeps one row per ticker with its latest quote.
 * :func:`stream_publish_quotes` turns arriving board rows of watched tickers
   into JSON quote messages, each distinct row once.
@@ -155,7 +155,10 @@ def stream_quote_snapshots(
 ) -> StreamingQuery:
     """Last accepted quote per ticker and tumbling clock window of ``every``
     (last by quote time, then volume, then message id); windows are appended
-    to ``target`` once closed.  Empty windows give no row."""
+    to ``target`` once closed.  Empty windows give no row.
+
+    A quote that arrives before its own window begins is appended with the
+    window of its arrival; :func:`quote_snapshots` puts both together."""
     timed = timed_messages(messages, lateness)
     # Rejected messages stay in the aggregate input (they carry the watermark
     # forward) but never contribute a quote; a filter placed before the
@@ -173,6 +176,7 @@ def stream_quote_snapshots(
         F.col("_last.matched_price").alias("matched_price"),
         F.col("_last.volume").alias("volume"),
         F.col("_last.ref_price").alias("ref_price"),
+        F.col("_last.message_id").alias("message_id"),
     )
     writer = (
         out.writeStream.format("parquet")
@@ -183,6 +187,15 @@ def stream_quote_snapshots(
     return _trigger(writer, available_now, trigger_every).start()
 
 
+def quote_snapshots(spark: SparkSession, target: str) -> DataFrame:
+    """The snapshots of all closed windows, one row per ticker and window.
+    Filters on these two reach the scan."""
+    window = ["window_start", "window_end", "ticker"]
+    values = ["quote_time", "volume", "message_id", "matched_price", "ref_price"]
+    last = spark.read.parquet(target).groupBy(*window).agg(F.max(F.struct(*values)).alias("_last"))
+    return last.select(*window, "_last.*").select(*SNAPSHOT_COLUMNS)
+
+
 def newest_quotes(quotes: DataFrame) -> DataFrame:
     """Each ticker's latest quote: by quote time, then volume, then message id."""
     latest = F.max(

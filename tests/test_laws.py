@@ -171,3 +171,19 @@ def test_csv_reader_detects_types(spark, scratch_dir):
     assert types["open"] == "double" and types["volume"] == "int" and types["ticker"] == "string"
     assert types["time"].startswith("timestamp")
     assert df.count() == 2 and df.first().source_file.endswith("bars.csv")
+
+
+def test_csv_reader_loses_no_value(spark, scratch_dir):
+    from marketlake.sources.files import scan_csv_inferred
+
+    # Made-up landed file: a price that is no number, codes that look like numbers, and a volume beyond 32 bits.
+    with open(scratch_dir + "/bars.csv", "w") as f:
+        f.write('open,code,span,volume,note\n10.5,007,1D,3000000000,""\nhalted,010,1H,5,\n11,012,1D,6,x\n')
+    df = scan_csv_inferred(spark, scratch_dir)
+    assert dict(df.dtypes) | {"source_file": ""} == {
+        "open": "double", "code": "string", "span": "string", "volume": "bigint", "note": "string", "source_file": "", "misfits": "map<string,string>"
+    }
+    rows = {r.code: r for r in df.collect()}
+    assert [rows[c].misfits for c in ("007", "010", "012")] == [None, {"open": "halted"}, None]
+    assert [rows[c].note for c in ("007", "010", "012")] == ["", None, "x"]
+    assert rows["007"].volume == 3_000_000_000 and rows["010"].open is None

@@ -130,6 +130,16 @@ def test_returns_keep_bars_without_a_ticker(spark):
     assert {r.ticker for r in daily_returns(spark.createDataFrame(rows, BAR_SCHEMA)).collect()} == {"A", None}
 
 
+def test_export_tells_empty_text_from_null(spark, scratch_dir):
+    from marketlake.sources.files import scan_bars_csv, write_bars_csv
+
+    # Made-up bars with an empty, a missing and a quoted ticker.
+    rows = [bar(dt.datetime(2024, 1, 1), 1.0, None, 1.0, 1.0, 1.0, t) for t in ("", None, 'A,"B"')]
+    bars = spark.createDataFrame(rows, BAR_SCHEMA)
+    got = scan_bars_csv(spark, write_bars_csv(bars, scratch_dir, "1D"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, bars.collect()))
+
+
 def test_exported_tickers_keep_their_blanks(spark, scratch_dir):
     from marketlake.sources.files import scan_bars_csv, write_bars_csv
 

@@ -218,6 +218,19 @@ def test_message_from_the_future_costs_no_window(spark, scratch_dir):
     assert spark.read.parquet(out + "/snap").count() == 3
 
 
+def test_quote_before_its_hour_begins_gives_no_second_snapshot(spark, scratch_dir):
+    landing, out = scratch_dir + "/landing", scratch_dir + "/out"
+    # Made-up quotes of one hour: the first arrives two seconds before that hour begins.
+    early = message("m1", DAY + dt.timedelta(hours=2, minutes=59, seconds=58), "AAA", "2024-03-04 10:00:05", 100.0, 10.0)
+    later = message("m2", DAY + dt.timedelta(hours=3, minutes=30), "AAA", "2024-03-04 10:30:00", 101.0, 20.0)
+    for i, rows in enumerate([[early], [later], HEARTBEATS[:1], HEARTBEATS[1:]]):
+        land(spark, rows, f"{landing}/{i:05d}")
+    stream = stream_parquet(spark, landing, MESSAGE_SCHEMA, files_per_trigger=1)
+    run_available(jobs.stream_quote_snapshots(stream, out + "/snap", out + "/ck"))
+    got = [(r.ticker, r.window_start, r.matched_price) for r in jobs.quote_snapshots(spark, out + "/snap").collect()]
+    assert got == [("AAA", DAY + dt.timedelta(hours=10), 101.0)]
+
+
 def test_changes_report_each_drop_and_recovery_once(spark, scratch_dir):
     landing, out = scratch_dir + "/landing", scratch_dir + "/out"
     # Made-up prices against a limit of 90; the first snapshot of each file continues the last file's state.
