@@ -38,6 +38,22 @@ MOST = 3.0
 #: Texts whose words stand for ordinary identifiers in training, about, at most.
 TRAIN_TEXTS = 500
 TRAIN_STRINGS = 6000
+#: Words in a made-up name.
+NAME_WORDS = 4
+#: Words that names in programs are often made of.
+PROGRAM_WORDS = (
+    "abstract access account action adapter address algorithm array async attribute base batch binary block boolean buffer builder byte cache "
+    "callback channel char class client collection column command common component config connection constant container context controller "
+    "convert create current data database date debug decode default delete descriptor dialog directory document download element encode "
+    "error event exception execute export factory field file filter flag format frame function generate get group handler hash header helper "
+    "http image implementation import index info input instance integer interface internal invalid item java javascript json key kubernetes label "
+    "language layout length library limit linux list listener local lock log manager map matrix max memory message metadata method min mock "
+    "module mutex name native network node null number object operation option order output package page parameter parser password path pixel "
+    "plugin pointer policy process project property protocol proxy public python query queue quick random range reader record reference "
+    "registry remote repository request resource response result root schema scope script search security sequence server service session "
+    "size socket source stack standard state static status stream string struct sub switch sync system table target task template test text "
+    "thread token type unique update upload url user utf8 util value variable vector version view void web widget window worker wrapper writer xml yaml zip"
+).split()
 SPAN = "array<struct<start:int,kind:int,stop:int>>"
 
 
@@ -64,14 +80,34 @@ def _spans(text: Column, pattern: str, kind: int, keep: Column | None = None) ->
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``string`` and ``is_random``: generated keys of common alphabets, and the words of some texts."""
+    """``string`` and ``is_random``: generated keys of common alphabets, and ordinary identifiers.
+
+    Identifiers are the words of some texts, by themselves and put together
+    as in names of programs, constants, paths and numbered files.
+    """
     spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
     forms = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.substring(F.translate(F.base64(F.unhex(digest)), "+/=", ""), 1, 24)))
     keys = spark.range(TRAIN_STRINGS).select(F.explode(forms).alias("string"), F.lit(True).alias("is_random"))
     some = some_rows(docs, key, TRAIN_TEXTS).select(F.col(text).cast("string").alias("text"))
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("string"))
-    return keys.union(words.select("string", F.lit(False)))
+    plain = some.select(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{2,}(?![A-Za-z0-9])"), F.lit(0)).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(NAME_WORDS))
+    names = plain.select(F.explode(F.transform(starts, lambda at: F.slice("words", at, F.lit(NAME_WORDS)))).alias("w")).where(F.size("w") == NAME_WORDS)
+    drawn = [F.get(F.lit(PROGRAM_WORDS), F.pmod(F.xxhash64("id", F.lit(i)), F.lit(len(PROGRAM_WORDS))).cast("int")) for i in range(NAME_WORDS)]
+    names = names.union(spark.range(TRAIN_STRINGS).select(F.array(*drawn)))
+    titled = F.transform("w", F.initcap)
+    acronym = F.concat(F.lower(F.get("w", F.lit(0))), F.upper(F.substring(F.get("w", F.lit(1)), 1, 4)), F.array_join(F.slice(titled, 3, NAME_WORDS), ""))
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.hash("w"), F.lit(9999)))
+    number = F.substring(F.abs(F.xxhash64("w")).cast("string"), 1, 16)
+    dated = F.concat_ws("-", F.lower(F.get("w", F.lit(0))), day.cast("string"), number)
+    joined = F.array(dated, F.array_join(titled, ""), acronym, F.upper(F.array_join("w", "_")), F.concat_ws("/", F.lower(F.array_join("w", "/")), F.array_join(titled, "")))
+    return keys.union(words.select("string", F.lit(False))).union(names.select(F.explode(joined), F.lit(False)))
+
+
+def _codes(string: Column) -> Column:
+    """The codes of an ASCII string's characters, in time that grows with its length."""
+    return F.transform(F.split(string, ""), F.ascii)
 
 
 def train(labelled: DataFrame) -> list[float]:
@@ -80,11 +116,9 @@ def train(labelled: DataFrame) -> list[float]:
     Pairs are counted on the cluster; one row for each pair and label comes back.
     """
     s = F.col("string")
-    codes = F.transform(
-        F.sequence(F.lit(1), F.length(s) - 1),
-        lambda i: F.ascii(F.substring(s, i, F.lit(1))) * 128 + F.ascii(F.substring(s, i + 1, F.lit(1))),
-    )
-    pairs = labelled.where(s.rlike(r"^\p{ASCII}{2,}$")).select("is_random", F.explode(codes).alias("pair"))
+    codes = labelled.where(s.rlike(r"^\p{ASCII}{2,}$")).select("is_random", _codes(s).alias("codes"))
+    pairs = codes.select("is_random", F.explode(F.arrays_zip("codes", F.slice("codes", F.lit(2), F.size("codes")).alias("next"))).alias("p"))
+    pairs = pairs.where("p.next is not null").select("is_random", (F.col("p.codes") * 128 + F.col("p.next")).alias("pair"))
     counts = {(r["is_random"], r["pair"]): r["n"] for r in pairs.groupBy("is_random", "pair").agg(F.count("*").alias("n")).collect()}
     before: Counter = Counter()
     after: Counter = Counter()
@@ -105,19 +139,15 @@ def _evidence(string: Column, ratios: list[float]) -> Column:
     """The highest sum of log-likelihood ratios beyond ``RATIO`` of any stretch of a string."""
     table = F.lit(np.array(ratios) - RATIO)
 
-    def step(state: Column, i: Column) -> Column:
-        pair = F.ascii(F.substring(string, i, F.lit(1))) * 128 + F.ascii(F.substring(string, i + 1, F.lit(1)))
-        # A stretch ends where its sum falls to 0.
-        return F.element_at(
-            F.transform(
-                F.array(F.greatest(state["now"] + F.get(table, pair), F.lit(0.0))),
-                lambda now: F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best")),
-            ),
-            1,
-        )
-
-    start = F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), start, step)["best"]
+    def step(state: Column, code: Column) -> Column:
+        # A stretch ends where its sum falls to 0.  The first character follows none.
+        ratio = F.when(state["last"] >= 0, F.get(table, state["last"] * 128 + code)).otherwise(F.lit(0.0))
+        sums = F.array(F.greatest(state["now"] + ratio, F.lit(0.0)))
+        after = lambda now: F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"), code.alias("last"))
+        return F.element_at(F.transform(sums, after), 1)
+
+    start = F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("best"), F.lit(-1).alias("last"))
+    return F.aggregate(_codes(string), start, step)["best"]
 
 
 def scan(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
