@@ -38,6 +38,12 @@ SENTENCES = {
     "gpl-grant-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-grant-2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
     "gpl-grant-3-only": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 3.",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "apache-title-link": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "lgpl-title-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl-title-3": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "gpl-title-2": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     "gpl-title-3": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "lgpl-grant-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
@@ -107,6 +113,12 @@ RULES = [
     ("GPL-3.0-only", ["gpl-grant-3-only"]),
     ("GPL-2.0-only", ["gpl-title-2"]),
     ("GPL-3.0-only", ["gpl-title-3"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("Apache-2.0", ["apache-title-link"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("LGPL-2.1-only", ["lgpl-title-2.1"]),
+    ("LGPL-3.0-only", ["lgpl-title-3"]),
+    ("AGPL-3.0-only", ["agpl-title"]),
     ("LGPL-2.1-or-later", ["lgpl-grant-2.1"]),
     ("LGPL-3.0-or-later", ["lgpl-grant-3"]),
     ("LGPL-3.0-or-later", ["lgpl-program-3"]),
@@ -121,9 +133,10 @@ RULES = [
     ("BSL-1.0", ["boost-grant"]),
 ]
 #: Notices that state a licence by themselves, by name or machine-readable identifier, and their licences.
-STATED = {f"under {name}": own for own, names in NAMES.items() for name in names} | {f"SPDX-License-Identifier: {own}": own for own in NAMES}
-#: What the identifier of such a notice starts with; the licence follows.
+STATED = {f"under {name}": own for own, names in NAMES.items() for name in (*names, own)}
+#: What the identifier of such a notice starts with; the licence follows, or several with a stroke between them.
 BY_NAME = "named:"
+STATED["under MIT/Apache-2.0"] = "MIT/Apache-2.0"
 #: Sentences end at punctuation before white space, at a colon that ends its line, and at an empty line.
 SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|(?<=:)[^\S\n]*\n|\n[^\S\n]*\n"
 #: Signs that start a line of a comment in source code.
@@ -132,7 +145,14 @@ COMMENT = r"(?m)^[^\S\n]*(?:#+|//+!?|/\*+|\*+/?|--+|;+|%+|<!--|\"\"\"|\'\'\'|\.\
 BULLET = r"^(?:\d+|[a-z]) "
 #: What notices put before the name of a licence, in normalised words, and what may follow it.
 WORKS = "software|project|work|code|source code|file|program|library|package|repository|document|documentation|content|text|article|book|dataset|data|module|tool|website"
-NOTICE = rf"^(?:(?:this|the) (?:{WORKS}) is )?(?:licensed|released|distributed|published|provided|(?:made )?available) under (?:the )?(?:(?:terms|conditions) of )?(?:the |an? )?"
+GRANTED = "licensed|released|distributed|published|provided|(?:made )?available"
+NOTICE = (
+    rf"^(?:(?:(?:(?:this|the|our|all) )?(?:{WORKS}) (?:is|are) )?(?:(?:dual|triple) )?(?:{GRANTED}) under |(?:this|the|our) (?:{WORKS}) uses |licen[cs]e |spdx license identifier )"
+    r"(?:either )?(?:the )?(?:(?:terms|conditions) of )?(?:either )?(?:the |an? )?"
+)
+#: What stands between several licences, and what may follow one of them.
+BETWEEN = r" (?:or|and) (?:the )?"
+ADDED = r" (?:with (?:\w+ ){1,6}exception(?: \d+)*|at your option)$"
 SEE = r" see (?:\w+ ){0,8}\w+$"
 #: Names of people and works inside licence sentences, with the usual wording in their place.
 VARIABLE = [
@@ -160,7 +180,10 @@ def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
     # Every line that counts has a word, so no sentence spans more lines than it has words.
     most = max(len(words.split()) for words in entries)
     openings = {"(?: |$)".join(words.split()[:2]) for words in plain.values()} | {"spdx(?: |$)license"}
-    notices = rf"(?:this|the)(?: (?:{WORKS})\b|$)|(?:licensed|released|distributed|published|provided|made|available)(?: under| available|$)"
+    notices = (
+        rf"(?:this|the|our|all)(?: (?:{WORKS})\b|$)|(?:{WORKS}) (?:is|are)(?: (?:dual|triple|made|{GRANTED})\b|$)|licen[cs]e\b"
+        r"|(?:(?:dual|triple) )?(?:licensed|released|distributed|published|provided|made|available)(?: under| available|$)"
+    )
     starts = r"^(?:(?:\d+|[a-z]) )?(?:" + "|".join([*sorted(f"{o}\\b" if "$" not in o else o.replace("(?: |$)", "(?: ") + "\\b|$)" for o in openings), notices]) + ")"
     nothing = F.lit(None).cast("string")
 
@@ -168,8 +191,11 @@ def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
         usual = F.regexp_replace(words, BULLET, "")
         for pattern, wording in VARIABLE:
             usual = F.regexp_replace(usual, pattern, wording)
-        notice = F.regexp_replace(F.regexp_replace(words, NOTICE, "under "), SEE, "")
-        named = F.when(words.rlike(NOTICE), F.try_element_at(known, notice))
+        notice = F.regexp_replace(F.regexp_replace(words, NOTICE, ""), SEE, "")
+        name = lambda part: F.try_element_at(known, F.concat(F.lit("under "), F.regexp_replace(part, ADDED, "")))
+        several = F.transform(F.split(notice, BETWEEN), lambda part: F.replace(name(part), F.lit(BY_NAME), F.lit("")))
+        listed = F.when(F.forall(several, lambda part: part.isNotNull()), F.concat(F.lit(BY_NAME), F.array_join(several, "/")))
+        named = F.when(words.rlike(NOTICE), F.coalesce(name(notice), listed))
         return F.coalesce(F.try_element_at(known, words), F.try_element_at(known, usual), named)
 
     def longest_run(lines: Column, at: Column) -> Column:
@@ -212,7 +238,7 @@ def scan(docs: DataFrame, text: str = "text", sentences: dict[str, str] = SENTEN
     names = F.array(*[F.lit(name) for name, _ in rules])
     stated = F.transform(F.regexp_extract_all(state, F.lit(r"#(\d+)"), F.lit(1)), lambda n: F.get(names, n.cast("int")))
     by_name = F.filter("license_sentences", lambda s: s.startswith(BY_NAME))
-    stated = F.concat(stated, F.transform(by_name, lambda s: F.substring(s, F.lit(len(BY_NAME) + 1), F.length(s))))
+    stated = F.concat(stated, F.flatten(F.transform(by_name, lambda s: F.split(F.replace(s, F.lit(BY_NAME), F.lit("")), "/"))))
     some = F.exists("license_sentences", lambda s: s.isNotNull())
     found = found.withColumn("licenses", F.when(some, F.array_sort(F.array_distinct(stated))).otherwise(F.array().cast("array<string>")))
     return found.withColumn("license_sentences", F.filter("license_sentences", lambda s: s.isNotNull()))
