@@ -3,8 +3,8 @@
 A paragraph's digest covers its text, a section's the digests of its
 paragraphs, and the root those of the sections.  Equal roots mean equal texts;
 where roots differ, ``differences`` follows differing branches down to the
-edited paragraphs.  Below the paragraphs, a short mark for each phrase tells
-how much of two texts is alike.
+edited paragraphs.  The leaves are short marks, one for each phrase:
+``likeness`` follows the branches that differ down to them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import zip_longest
 
 import pyarrow as pa
 import xxhash
@@ -37,27 +38,41 @@ def _digest(parts: list[bytes]) -> bytes:
     return hashlib.blake2b(b"".join(parts), digest_size=16).digest()
 
 
+@dataclass(slots=True)
+class Branch:
+    """A section or paragraph: its digest, the number of its phrases, and its paragraphs or the phrases' marks."""
+
+    digest: bytes
+    phrases: int
+    below: list
+
+
 @dataclass
 class Tree:
-    """Digests of a text's root, sections and paragraphs, and the marks of its phrases."""
+    """A text's root digest and its sections."""
 
     root: bytes
-    sections: list[tuple[bytes, list[bytes]]]
-    marks: bytes
+    sections: list[Branch]
 
     def text(self) -> str:
         """Root and phrase marks as one string."""
-        return f"{self.root.hex()}:{base64.b64encode(self.marks).decode()}"
+        marks = b"".join(mark for section in self.sections for paragraph in section.below for mark in paragraph.below)
+        return f"{self.root.hex()}:{base64.b64encode(marks).decode()}"
 
 
-def _marks(text: str) -> bytes:
+def _marks(text: str) -> list[bytes]:
     marks = []
     for stretch in PHRASE_END.split(text):
         words = stretch.split()
         for i in range(0, len(words), PHRASE_WORDS):
             phrase = " ".join(words[i : i + PHRASE_WORDS])
             marks.append(xxhash.xxh3_64_digest(phrase.encode("utf-8", "surrogatepass"))[:MARK_BYTES])
-    return b"".join(marks)
+    return marks
+
+
+def _paragraph(text: str) -> Branch:
+    marks = _marks(text) if text else []
+    return Branch(_digest([text.encode("utf-8", "surrogatepass")]), len(marks), marks)
 
 
 def build_tree(text: str) -> Tree:
@@ -65,10 +80,9 @@ def build_tree(text: str) -> Tree:
     pieces = SECTION_BREAK.split(text)
     sections = []
     for i in range(0, len(pieces), 2):
-        section = "".join(pieces[i : i + 2])
-        paragraphs = [_digest([p.encode("utf-8", "surrogatepass")]) for p in section.split("\n")]
-        sections.append((_digest(paragraphs), paragraphs))
-    return Tree(_digest([len(s[1]).to_bytes(8, "big") + s[0] for s in sections]), sections, _marks(text))
+        paragraphs = [_paragraph(p) for p in "".join(pieces[i : i + 2]).split("\n")]
+        sections.append(Branch(_digest([p.digest for p in paragraphs]), sum(p.phrases for p in paragraphs), paragraphs))
+    return Tree(_digest([len(s.below).to_bytes(8, "big") + s.digest for s in sections]), sections)
 
 
 #: The same, for texts that are compared with both of their neighbours.
@@ -80,24 +94,43 @@ def differences(a: Tree, b: Tree) -> list[tuple[int, int]]:
     if a.root == b.root:
         return []
     found = []
-    nothing = (b"", [])
-    for i in range(max(len(a.sections), len(b.sections))):
-        left = a.sections[i] if i < len(a.sections) else nothing
-        right = b.sections[i] if i < len(b.sections) else nothing
-        if left[0] != right[0]:
-            for j in range(max(len(left[1]), len(right[1]))):
-                if left[1][j : j + 1] != right[1][j : j + 1]:
-                    found.append((i, j))
+    nothing = Branch(b"", 0, [])
+    for i, (left, right) in enumerate(zip_longest(a.sections, b.sections, fillvalue=nothing)):
+        if left.digest != right.digest:
+            pairs = enumerate(zip_longest(left.below, right.below, fillvalue=nothing))
+            found += [(i, j) for j, (own, other) in pairs if own.digest != other.digest]
     return found
 
 
+def _without_equal(a: list[Branch], b: list[Branch]) -> tuple[list, list, int]:
+    """What lies below the branches that have no equal on the other side, and the number of phrases below those that have one."""
+    equal = Counter(n.digest for n in a) & Counter(n.digest for n in b)
+    apart, phrases = [], 0
+    for branches in (a, b):
+        left, below = equal.copy(), []
+        for branch in branches:
+            if left[branch.digest]:
+                left[branch.digest] -= 1
+                phrases += branch.phrases
+            else:
+                below += branch.below
+        apart.append(below)
+    return *apart, phrases // 2
+
+
 def likeness(a: Tree, b: Tree) -> float:
-    """Share of phrases that two texts have in common, from 0 to 1; 1 for equal roots."""
+    """Share of phrases that two texts have in common, from 0 to 1; 1 for equal roots.
+
+    Equal sections and then equal paragraphs are set aside, wherever they
+    stand; only what is left is compared phrase by phrase.
+    """
     if a.root == b.root:
         return 1.0
-    left, right = (Counter(t.marks[i : i + MARK_BYTES] for i in range(0, len(t.marks), MARK_BYTES)) for t in (a, b))
-    total = left.total() + right.total()
-    return 2 * (left & right).total() / total if total else 0.0
+    left, right, in_sections = _without_equal(a.sections, b.sections)
+    left, right, in_paragraphs = _without_equal(left, right)
+    common = in_sections + in_paragraphs + (Counter(left) & Counter(right)).total()
+    total = sum(section.phrases for section in (*a.sections, *b.sections))
+    return 2 * common / total if total else 0.0
 
 
 def compare_with_next(

@@ -1,6 +1,8 @@
 """Near-duplicates, nearest vectors, fingerprints, archives, mixing, packing and licences on small rows."""
 
+import base64
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -220,3 +222,45 @@ def test_common_licences_and_wordings(spark):
     }
     docs = spark.createDataFrame([(i, t, "s", "b") for i, t in enumerate(stated)], DOCS)
     assert [r.licenses for r in licenses.scan(docs).orderBy("doc_id").collect()] == [[name] for name in stated.values()]
+
+
+def test_notices_by_name_and_identifier(spark):
+    stated = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"],
+        "Licensed under MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Dual licensed under the MIT license or the Apache License, Version 2.0, at your option.": ["Apache-2.0", "MIT"],
+        "License: MIT": ["MIT"],
+        "This project uses the MIT license": ["MIT"],
+        "Code is licensed under the MIT License": ["MIT"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0\n==================================\n": ["MPL-2.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0-only"],
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007": ["AGPL-3.0-only"],
+        "This code is not released under the MIT License.": [],
+        "License: see below": [],
+        "This project uses the MIT approach or a licence.": [],
+        "Licensed under MIT or whatever you like.": [],
+    }
+    docs = spark.createDataFrame([(i, t, "s", "b") for i, t in enumerate(stated)], DOCS)
+    found = [r.licenses for r in licenses.scan(docs).orderBy("doc_id").collect()]
+    assert dict(zip(stated, found)) == stated
+
+
+def test_likeness_by_the_tree_equals_counting_all_phrases():
+    rng = random.Random(31)
+    word = lambda: rng.choice(["a", "bb", "ccc,", "dd.", "e\u0301", "\n", "\n\n", " \n\n  ", "\t"])
+    texts = ["", " ", "\n\n", *[" ".join(word() for _ in range(rng.randint(1, 60))) for _ in range(60)]]
+    texts += [a + "\n\n" + b for a, b in zip(texts[3:], texts[4:])]
+
+    def phrases(text):
+        marks = base64.b64decode(fingerprint.build_tree(text).text().split(":")[1])
+        return Counter(marks[i : i + fingerprint.MARK_BYTES] for i in range(0, len(marks), fingerprint.MARK_BYTES))
+
+    for a in texts:
+        for b in texts:
+            left, right = phrases(a), phrases(b)
+            total = (left + right).total()
+            wanted = 1.0 if a == b else 2 * (left & right).total() / total if total else 0.0
+            assert fingerprint.likeness(fingerprint.build_tree(a), fingerprint.build_tree(b)) == wanted
