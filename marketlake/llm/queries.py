@@ -5,13 +5,12 @@ Each job applies one operator to a whole table and returns its full result.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import alignment, fingerprint, language, licenses, mixing, nearest, packing, piece_table, secrets, simhash, toxicity, warc
+from marketlake.llm import alignment, language, licenses, mixing, nearest, packing, piece_table, secrets, simhash, toxicity, warc
 from marketlake.llm.storage import new_folder, stored
 from marketlake.sources.tables import read_table
 
@@ -45,23 +44,6 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.search(indexed, indexed.where("id % 100 = 0"), 10)
 
 
-def _edit_digest(text: str, following: str) -> tuple:
-    """Fingerprints of a text and of a version whose second half comes from the next text."""
-    half = len(text) // 2
-    edited = text[: len(text) - half] + following[:half]
-    own, changed = fingerprint.tree(text), fingerprint.build_tree(edited)
-    near_next = fingerprint.likeness(own, fingerprint.tree(following))
-    digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-    return len(text), digest, own.text(), changed.text(), fingerprint.likeness(own, changed), near_next
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint of every document, of an edited version, and how alike these and the next document are."""
-    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    columns = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return fingerprint.compare_with_next(docs, _edit_digest, columns)
-
-
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, a digest of their spans, and all spans."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
