@@ -23,6 +23,8 @@ JOBS = {
     "growth_screen_backtest": marts.growth_screen_backtest,
     "growth_screen_outcome": marts.growth_screen_outcome,
     "market_breadth_daily": marts.market_breadth_daily,
+    "price_drawdowns": marts.price_drawdowns,
+    "distinct_tickers_by_period": quotes.distinct_tickers_by_period,
     "stock_index_fit": marts.stock_index_fit,
     "named_marts_report": marts.named_marts_report,
     "latest_time": marts.latest_time,

@@ -135,6 +135,31 @@ def hourly_quote_series(quotes: DataFrame, watchlist: DataFrame, first: int = 8,
     )
 
 
+#: Base-2 logarithm of the slots of a sketch: estimates are then mostly within one per cent.
+SKETCH_SLOTS = 14
+
+
+def hourly_ticker_sketches(quotes: DataFrame) -> DataFrame:
+    """Per local hour, the number of quotes and a sketch of their distinct tickers, of 16 KB at most."""
+    return (
+        quotes.groupBy(floor_to_hour(F.col("quote_time")).alias("hour_start"))
+        # An empty ticker would not count without a sign before it.
+        .agg(F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg(F.concat(F.lit("="), "ticker"), SKETCH_SLOTS).alias("tickers"))
+    )
+
+
+def distinct_tickers_by_period(sketches: DataFrame) -> DataFrame:
+    """Quotes and approximate distinct tickers of every day and week (from Monday), from hourly sketches alone."""
+    day = F.to_date("hour_start")
+    period = lambda name, start: F.struct(F.lit(name).alias("period"), start.alias("period_start"))
+    periods = F.array(period("day", day), period("week", F.date_sub(F.next_day(day, "Mon"), 7)))
+    return (
+        sketches.select("messages", "tickers", F.explode(periods).alias("p"))
+        .groupBy("p.period", "p.period_start")
+        .agg(F.sum("messages").alias("messages"), F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("approx_tickers"))
+    )
+
+
 def approx_distinct_tickers(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per local hour: exact message count and a HyperLogLog estimate of the
     distinct tickers (case and spacing significant)."""

@@ -74,6 +74,11 @@ def market_breadth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.market_breadth(read_daily_bars(spark, tables_dir), read_listing(spark, tables_dir))
 
 
+def price_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fall of a ticker from its highest close so far: its depth, its length and when the price recovered."""
+    return market.price_drawdowns(read_daily_bars(spark, tables_dir))
+
+
 def stock_index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Beta and correlation of every stock with every index."""
     bars, listing = read_daily_bars(spark, tables_dir), read_listing(spark, tables_dir)

@@ -65,6 +65,13 @@ def approx_distinct_quoting_tickers(spark: SparkSession, tables_dir: str) -> Dat
     return q.approx_distinct_tickers(accepted(spark, tables_dir))
 
 
+def distinct_tickers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct tickers quoted per day and week.  Each hour's
+    sketch is stored; the periods are answered from these."""
+    sketches = q.hourly_ticker_sketches(accepted(spark, tables_dir))
+    return q.distinct_tickers_by_period(append_run(sketches, dataset_output(spark, tables_dir, "ticker_sketches"), new_run_id()))
+
+
 def quote_board_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and five-minute window, does the quote feed's last price
     agree with the price board's?"""

@@ -2,6 +2,7 @@
 the input, idempotence, order independence and approximation bounds."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions import messages as msg
@@ -187,3 +188,17 @@ def test_csv_reader_loses_no_value(spark, scratch_dir):
     assert [rows[c].misfits for c in ("007", "010", "012")] == [None, {"open": "halted"}, None]
     assert [rows[c].note for c in ("007", "010", "012")] == ["", None, "x"]
     assert rows["007"].volume == 3_000_000_000 and rows["010"].open is None
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_tickers_by_period_are_near_the_exact_number(spark, sf):
+    got = quotes.distinct_tickers_by_period(spark, tables(sf)).collect()
+    day = quotes.decode_quotes(spark, tables(sf)).select("ticker", F.to_date("quote_time").alias("day"))
+    exact = {}
+    for period, start in (("day", F.col("day")), ("week", F.to_date(F.date_trunc("week", "day")))):
+        counts = day.groupBy(start.alias("start")).agg(F.count(F.lit(1)), F.countDistinct("ticker")).collect()
+        exact |= {(period, r[0]): (r[1], r[2]) for r in counts}
+    assert {(r.period, r.period_start) for r in got} == set(exact) and len(got) == len(exact)
+    for r in got:
+        messages, tickers = exact[r.period, r.period_start]
+        assert r.messages == messages and abs(r.approx_tickers - tickers) <= 0.05 * tickers + 1
