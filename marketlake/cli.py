@@ -24,6 +24,7 @@ JOBS = {
     "growth_screen_outcome": marts.growth_screen_outcome,
     "market_breadth_daily": marts.market_breadth_daily,
     "price_drawdowns": marts.price_drawdowns,
+    "quote_feed_outages": quotes.quote_feed_outages,
     "distinct_tickers_by_period": quotes.distinct_tickers_by_period,
     "stock_index_fit": marts.stock_index_fit,
     "named_marts_report": marts.named_marts_report,

@@ -220,6 +220,34 @@ def board_messages(rows: DataFrame) -> DataFrame:
     )
 
 
+def feed_outages(quotes: DataFrame, first: int = 8, last: int = 16, longest_minutes: int = 100) -> DataFrame:
+    """Silences of each ticker of more than ``longest_minutes`` (60 at least) between two local hours of a feed date.
+
+    A feed date is one on which a quote of the same date arrives.  ``late_quotes``
+    counts the quotes taken during the silence that arrived after it.  Of each
+    hour's arrivals only the first and last one matter, so a busy ticker is
+    reduced before the shuffle.  ``quotes`` is read several times.
+    """
+    arrival = utc_to_exchange(F.col("publish_time"))
+    arrived = quotes.select("ticker", "quote_time", arrival.alias("at"), F.to_date(arrival).alias("feed_date"))
+    dates = arrived.where(F.to_date("quote_time") == F.col("feed_date")).agg(F.array_sort(F.collect_set("feed_date"))).scalar()
+    clock = lambda hour: F.col("feed_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hour))
+    watched = arrived.where(F.array_contains(dates, F.col("feed_date")) & F.col("at").between(clock(first), clock(last)))
+    heard = watched.groupBy("ticker", "feed_date", F.hour("at").alias("hour")).agg(F.min("at").alias("begin"), F.max("at").alias("end"))
+    days = quotes.select("ticker").distinct().select("ticker", F.explode(dates).alias("feed_date"))
+    edges = days.select("ticker", "feed_date", F.explode(F.array(clock(first), clock(last))).alias("begin")).withColumn("end", F.col("begin"))
+    in_order = Window.partitionBy("ticker", "feed_date").orderBy("begin", "end")
+    silences = (
+        heard.drop("hour").unionByName(edges)
+        .select("ticker", "feed_date", F.col("end").alias("silence_start"), F.lead("begin").over(in_order).alias("silence_end"))
+        .where(F.col("silence_end") > F.col("silence_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(longest_minutes)))
+    )
+    taken = quote_dedup(quotes).select("ticker", F.to_date("quote_time").alias("feed_date"), "quote_time", arrival.alias("at"))
+    late = F.col("quote_time").between(F.col("silence_start"), F.col("silence_end")) & (F.col("at") > F.col("silence_end"))
+    found = silences.join(taken, ["ticker", "feed_date"], "left")
+    return found.groupBy("ticker", "silence_start", "silence_end").agg(F.count(F.when(late, True)).alias("late_quotes"))
+
+
 def hourly_snapshots(board: DataFrame, first: int = 8, last: int = 16) -> DataFrame:
     """The rows of one snapshot per local date and hour from ``first`` to ``last``: the hour's earliest, of any ticker."""
     hour = floor_to_hour(utc_to_exchange(F.col("captured_at")))

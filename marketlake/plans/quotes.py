@@ -72,6 +72,13 @@ def distinct_tickers_by_period(spark: SparkSession, tables_dir: str) -> DataFram
     return q.distinct_tickers_by_period(append_run(sketches, dataset_output(spark, tables_dir, "ticker_sketches"), new_run_id()))
 
 
+def quote_feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a ticker's quotes stopped arriving during monitored hours, and how
+    many turned up later.  The decoded log is stored first, as it is read several times."""
+    decoded = append_run(accepted(spark, tables_dir), dataset_output(spark, tables_dir, "outages", "quotes"), new_run_id())
+    return q.feed_outages(decoded)
+
+
 def quote_board_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and five-minute window, does the quote feed's last price
     agree with the price board's?"""
