@@ -16,9 +16,6 @@ from marketlake.schemas import MESSAGE_NUMBER_KEYS, QUOTE_TABLE_COLUMNS
 
 REJECT_REASONS = ("bad_base64", "bad_utf8", "bad_json", "missing_key")
 
-# Standard alphabet with '=' only as final padding (with a length that is a
-# multiple of four, checked separately); the empty string is zero bytes.
-BASE64_RE = r"^[A-Za-z0-9+/]*={0,2}$"
 DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 STRICT_DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
@@ -27,6 +24,8 @@ STRICT_DATETIME_TEXT_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 BARE_NAN_RE = r'(?<!\\)("\s*:\s*)NaN(?=\s*[,}])'
 
 TEXT_KEYS = ("Ticker", "Datetime")
+NUMBER_COLUMNS = {"ref_price": "Reference", "ceiling_price": "Ceiling", "floor_price": "Floor", "matched_price": "Matched", "volume": "Volume"}
+assert set(NUMBER_COLUMNS.values()) == set(MESSAGE_NUMBER_KEYS)
 _KEYS = sorted((*TEXT_KEYS, *MESSAGE_NUMBER_KEYS))
 # The types of all keys' values, as one text: strings, or numbers, or null (also for absent keys).
 KINDS_RE = (
@@ -35,6 +34,10 @@ KINDS_RE = (
     + ">$"
 )
 
+# A body as typed fields; ``_fault`` is set if a value has the wrong type or the text is no JSON.
+BODY_SCHEMA = ", ".join([*(f"{key} string" for key in TEXT_KEYS), *(f"{key} double" for key in MESSAGE_NUMBER_KEYS), "_fault string"])
+BODY_OPTIONS = {"columnNameOfCorruptRecord": "_fault", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _once(*columns: Column) -> Column:
     """The columns from a one-row generator: later filters and projections
@@ -42,61 +45,77 @@ def _once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def _standard_base64(data: Column, decoded: Column) -> Column:
+    """Whether ``data`` is padded base64 without other characters, given its bytes (null if unreadable).
+    Decoding also allows blanks and missing padding, but then there are fewer bytes than the length tells."""
+    padding = F.when(data.endswith("=="), 2).when(data.endswith("="), 1).otherwise(0)
+    return F.when(data.isNotNull(), F.coalesce(F.octet_length(decoded) * 4 == F.octet_length(data) * 3 - padding * 4, F.lit(False)))
+
+
+def _surely_typed(body: Column) -> Column:
+    """Whether the typed fields are what the text says.  A number or an object read as
+    ticker never begins with a capital, and a quoted number that passes is not finite."""
+    largest = F.greatest(*[F.abs(body[key]) for key in MESSAGE_NUMBER_KEYS])
+    ticker = body["Ticker"].between("A", "[") & body["Datetime"].isNotNull()
+    return F.coalesce(body["_fault"].isNull() & ticker & F.coalesce(largest < float("inf"), F.lit(True)), F.lit(False))
+
+
+def _surely_alone(text: Column, body: Column) -> Column:
+    """Whether the text is one object with each key once: it has no more commas than
+    stand between the fields that were read, and its only closing brace ends it."""
+    filled = sum((body[key].isNotNull().cast("int") for key in _KEYS), F.lit(0))
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    return text.startswith("{") & (F.instr(text, "}") == F.length(text)) & (commas == filled - 1)
+
+
 def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFrame:
     """Add ``reason`` (null when accepted) and the decoded quote columns.
 
     Input columns: ``message_id``, ``publish_time``, ``data``.  Output keeps
     ``data`` and adds ``ticker``, ``quote_time`` and the five prices; decoded
-    columns are null on rejected rows.  One pass, one JSON parse per message.
+    columns are null on rejected rows.
     With ``t_separator=False`` only a space may separate date and time.
+
+    Bodies are read straight into typed fields, which is fast but lets some
+    faults pass, such as a repeated key or a number as ticker.  Where one is
+    possible, the body is also parsed strictly and, if need be, read value by value.
     """
-    data = F.col("data")
-    staged = messages.select(
-        "message_id",
-        "publish_time",
-        "data",
-        (data.rlike(BASE64_RE) & (F.length(data) % 4 == 0)).alias("_b64_ok"),
-    ).withColumn("_text", F.when(F.col("_b64_ok"), F.try_to_binary(data, F.lit("base64")).cast("string")))
+    message = ["message_id", "publish_time", "data"]
+    staged = messages.select(*message, F.try_to_binary("data", F.lit("base64")).alias("_bytes"))
+    staged = staged.select(*message, _standard_base64(F.col("data"), F.col("_bytes")).alias("_b64_ok"), F.col("_bytes").cast("string").alias("_text"))
     utf8_ok = F.is_valid_utf8(F.col("_text"))
-    text = F.when(utf8_ok, F.col("_text"))
+    text = F.when(F.col("_b64_ok") & utf8_ok, F.col("_text"))
     strict = F.when(text.contains("NaN"), F.regexp_replace(text, BARE_NAN_RE, "$1null")).otherwise(text)
+    staged = staged.select(*message, "_b64_ok", utf8_ok.alias("_utf8_ok"), strict.alias("_text"))
+    staged = staged.select("*", F.from_json("_text", BODY_SCHEMA, BODY_OPTIONS).alias("_typed"))
+    staged = staged.select("*", _surely_typed(F.col("_typed")).alias("_sure"))
     # In brackets, a second value or anything else after the object shows.
-    body = F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]")))
-    message = ["message_id", "publish_time", "data"]
-    staged = staged.select(*message, "_b64_ok", _once(utf8_ok.alias("_utf8_ok"), text.rlike(r"^\s*[{]").alias("_object"), body.alias("_body")))
-    one = F.col("_body").isNotNull() & F.col("_object") & F.try_variant_get("_body", "$[1]", "variant").isNull()
-    values = [F.try_variant_get("_body", f"$[0].{key}", "variant").alias(key) for key in _KEYS]
-    staged = staged.select(*message, "_b64_ok", "_utf8_ok", _once(one.alias("_one"), *values))
-    shape = DATETIME_TEXT_RE if t_separator else STRICT_DATETIME_TEXT_RE
-    written = F.try_variant_get("Datetime", "$", "string")
-    numbers = {
-        "ref_price": "Reference",
-        "ceiling_price": "Ceiling",
-        "floor_price": "Floor",
-        "matched_price": "Matched",
-        "volume": "Volume",
-    }
-    assert set(numbers.values()) == set(MESSAGE_NUMBER_KEYS)
-    kinds_ok = F.schema_of_variant(F.to_variant_object(F.struct(*_KEYS))).rlike(KINDS_RE)
+    body = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]")))
+    alone = F.col("_sure") & _surely_alone(F.col("_text"), F.col("_typed"))
+    staged = staged.select("*", alone.alias("_alone")).select("*", F.when(~F.col("_alone"), body).alias("_body"))
+    one = F.col("_body").isNotNull() & F.col("_text").rlike(r"^\s*[{]") & F.try_variant_get("_body", "$[1]", "variant").isNull()
+    unsure = F.when(~F.col("_sure"), F.col("_body"))
+    staged = staged.select(*message, "_b64_ok", "_utf8_ok", "_typed", "_sure", (F.col("_alone") | one).alias("_one"), unsure.alias("_body"))
+    values = F.struct(*[F.try_variant_get("_body", f"$[0].{key}", "variant").alias(key) for key in _KEYS])
+    kinds_ok = F.col("_sure") | F.schema_of_variant(F.to_variant_object(values)).rlike(KINDS_RE)
+    read = lambda key, kind: F.when(F.col("_sure"), F.col("_typed")[key]).otherwise(F.try_variant_get("_body", f"$[0].{key}", kind))
     staged = staged.select(
-        *message, "_b64_ok", "_utf8_ok",
-        _once(
-            (F.col("_one") & kinds_ok).alias("_json_ok"), written.alias("_written"),
-            F.when(written.rlike(shape), written.try_cast("timestamp_ntz")).alias("quote_time"),
-            F.try_variant_get("Ticker", "$", "string").alias("ticker"),
-            *[F.try_variant_get(key, "$", "double").alias(c) for c, key in numbers.items()],
-        ),
+        *message, "_b64_ok", "_utf8_ok", (F.col("_one") & kinds_ok).alias("_json_ok"),
+        read("Datetime", "string").alias("_written"), read("Ticker", "string").alias("ticker"),
+        *[read(key, "double").alias(c) for c, key in NUMBER_COLUMNS.items()],
     )
-    unreadable_time = F.col("_written").isNotNull() & F.col("quote_time").isNull()
+    shape = DATETIME_TEXT_RE if t_separator else STRICT_DATETIME_TEXT_RE
+    written = F.col("_written")
+    staged = staged.select("*", F.when(written.rlike(shape), written.try_cast("timestamp_ntz")).alias("quote_time"))
+    unreadable_time = written.isNotNull() & F.col("quote_time").isNull()
     reason = (
         F.when(~F.col("_b64_ok"), F.lit("bad_base64"))
         .when(~F.col("_utf8_ok"), F.lit("bad_utf8"))
         .when(~F.coalesce("_json_ok", F.lit(False)) | unreadable_time, F.lit("bad_json"))
-        .when(F.col("ticker").isNull() | F.col("_written").isNull(), F.lit("missing_key"))
+        .when(F.col("ticker").isNull() | written.isNull(), F.lit("missing_key"))
     )
-    decoded = ["quote_time", "ticker", *numbers]
-    staged = staged.select(*message, *decoded, _once(reason.alias("reason")))
-    prices = [F.when(F.col("reason").isNull(), nan_to_null(F.col(c))).alias(c) for c in numbers]
+    staged = staged.select(*message, _once(reason.alias("reason"), "quote_time", "ticker", *NUMBER_COLUMNS))
+    prices = [F.when(F.col("reason").isNull(), nan_to_null(F.col(c))).alias(c) for c in NUMBER_COLUMNS]
     return staged.select(*message, "reason", "quote_time", "ticker", *prices)
 
 

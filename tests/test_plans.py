@@ -97,6 +97,12 @@ def test_decoding_parses_each_message_once(spark):
     assert plan.count("parseJson(") == 1
 
 
+def test_ordinary_messages_are_read_straight_into_typed_fields(spark):
+    plan = plan_of(quotes.decode_quotes(spark, tables("sf0.01")))
+    assert plan.count("from_json(") == 1
+    assert re.search(r"CASE WHEN NOT _alone#\d+ THEN [^\n]*parseJson\(", plan)
+
+
 def test_quote_aggregates_combine_before_the_shuffle(spark):
     root = tables("sf0.01")
     for df in (quotes.quote_dedup(spark, root), quotes.quote_bars_hourly(spark, root)):

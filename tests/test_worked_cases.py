@@ -240,3 +240,20 @@ def test_message_bodies_that_are_not_one_strict_object(spark):
     rows = [(str(i), dt.datetime(2024, 1, 2), base64.b64encode(b.encode()).decode()) for i, b in enumerate(bodies)]
     got = classify_messages(spark.createDataFrame(rows, "message_id string, publish_time timestamp_ntz, data string"))
     assert {r.message_id: r.reason for r in got.collect()} == {str(i): reason for i, reason in enumerate(bodies.values())}
+
+
+def test_faults_that_typed_fields_do_not_show(spark):
+    """Malformed and unusual bodies, made up for the test."""
+    body = '{"Ticker":%s,"Matched":%s,"Datetime":"2024-01-02 09:00:00"}'
+    bodies = {
+        body % ('"AAA"', '1,"Matched":2'): "bad_json", body % ('"AAA"', 'null,"Matched":2'): "bad_json", body % ('"AAA"', '"-INF"'): "bad_json",
+        body % ("true", "1"): "bad_json", body % ('["AAA"]', "1"): "bad_json", body % ('"AAA"', "1") + "}": "bad_json", body % ("null", "1"): "missing_key",
+        body % ('"true"', "1"): None, body % ('"5"', "1"): None, body % ('"A,}"', "1"): None, body % ('"AAA"', '1,"More":{"Matched":"x"}'): None,
+    }
+    data = [(base64.b64encode(b.encode()).decode(), reason) for b, reason in bodies.items()]
+    data += [(b64(BODY + " " * (-len(BODY) % 3))[:-1] + "\n", "bad_base64"), ("QQ =", "bad_base64"), ("A===", "bad_base64"), ("====", "bad_base64")]
+    rows = [(str(i), dt.datetime(2024, 1, 2), d) for i, (d, _) in enumerate(data)]
+    got = {r.message_id: r for r in classify_messages(spark.createDataFrame(rows, "message_id string, publish_time timestamp_ntz, data string")).collect()}
+    assert [got[str(i)].reason for i in range(len(data))] == [reason for _, reason in data]
+    assert [r.ticker for r in got.values() if r.reason is None] == ["true", "5", "A,}", "AAA"]
+    assert {r.matched_price for r in got.values() if r.reason is None} == {1.0}
