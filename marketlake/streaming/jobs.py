@@ -111,6 +111,12 @@ def current_bars(spark: SparkSession, bars_table: str) -> DataFrame:
     return L.newest_bars(read_batches(spark, bars_table)).drop("landed_at")
 
 
+def ingested_messages(messages: DataFrame) -> DataFrame:
+    """Classified messages with the raw ``data`` of rejected ones only, so that a
+    batch held for both tables takes little room."""
+    return classify_messages(messages).withColumn("data", F.when(F.col("reason").isNotNull(), F.col("data")))
+
+
 def stream_ingest_quotes(
     messages: DataFrame,
     quotes_table: str,
@@ -122,7 +128,7 @@ def stream_ingest_quotes(
     """Append accepted quotes to ``quotes_table`` and rejected messages (id,
     publish time, data, reason) to ``rejects_table``; no watermark, so a late
     message is appended whenever it arrives."""
-    classified = classify_messages(messages)
+    classified = ingested_messages(messages)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -149,6 +149,13 @@ def test_stream_decoder_matches_batch_decoder(spark):
     assert accepted.where(F.col("ticker") == "BBB").first().matched_price is None
 
 
+def test_ingest_holds_raw_data_of_rejected_messages_only(spark):
+    rows = jobs.ingested_messages(spark.createDataFrame(FIRST + SECOND, MESSAGE_SCHEMA)).collect()
+    sent = {m[0]: m[2] for m in FIRST + SECOND}
+    assert {r.reason is None for r in rows} == {True, False}
+    assert all(r.data == (None if r.reason is None else sent[r.message_id]) for r in rows)
+
+
 def test_alert_stream_survives_a_restart(spark, scratch_dir):
     landing, out = scratch_dir + "/landing", scratch_dir + "/out"
     # Made-up board: six fetches five minutes apart, landed in two parts.
