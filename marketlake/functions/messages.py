@@ -64,8 +64,9 @@ def _surely_alone(text: Column, body: Column) -> Column:
     """Whether the text is one object with each key once: it has no more commas than
     stand between the fields that were read, and its only closing brace ends it."""
     filled = sum((body[key].isNotNull().cast("int") for key in _KEYS), F.lit(0))
-    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
-    return text.startswith("{") & (F.instr(text, "}") == F.length(text)) & (commas == filled - 1)
+    size = F.octet_length(text)  # known without a walk over the text, unlike its number of characters
+    commas = size - F.octet_length(F.replace(text, F.lit(","), F.lit("")))
+    return text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == size - 1) & (commas == filled - 1)
 
 
 def classify_messages(messages: DataFrame, t_separator: bool = True) -> DataFrame:

@@ -103,6 +103,11 @@ def test_ordinary_messages_are_read_straight_into_typed_fields(spark):
     assert re.search(r"CASE WHEN NOT _alone#\d+ THEN [^\n]*parseJson\(", plan)
 
 
+def test_ordinary_messages_are_checked_without_counting_characters(spark):
+    plan = plan_of(quotes.decode_quotes(spark, tables("sf0.01")))
+    assert "octet_length(_text#" in plan and not re.search(r"\b(length|instr)\(_text#", plan)
+
+
 def test_quote_aggregates_combine_before_the_shuffle(spark):
     root = tables("sf0.01")
     for df in (quotes.quote_dedup(spark, root), quotes.quote_bars_hourly(spark, root)):

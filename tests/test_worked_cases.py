@@ -257,3 +257,12 @@ def test_faults_that_typed_fields_do_not_show(spark):
     assert [got[str(i)].reason for i in range(len(data))] == [reason for _, reason in data]
     assert [r.ticker for r in got.values() if r.reason is None] == ["true", "5", "A,}", "AAA"]
     assert {r.matched_price for r in got.values() if r.reason is None} == {1.0}
+
+
+def test_letters_of_several_bytes_hide_no_fault(spark):
+    """Bodies with letters outside ASCII, made up for the test."""
+    body = '{"Ticker":"SÀN","Matched":1%s,"Datetime":"2024-01-02 09:00:00"}'
+    bodies = {body % "": None, body % ',"Matched":2': "bad_json", body % "" + "}": "bad_json", body % ',"Sàn":"HNX"': None}
+    rows = [(str(i), dt.datetime(2024, 1, 2), b64(b)) for i, b in enumerate(bodies)]
+    got = {r.message_id: r.reason for r in classify_messages(spark.createDataFrame(rows, "message_id string, publish_time timestamp_ntz, data string")).collect()}
+    assert [got[str(i)] for i in range(len(bodies))] == list(bodies.values())
