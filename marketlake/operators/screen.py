Screen backtest: compute indicators once per close (growth_screen_outcome)

Symptom: growth_screen_outcome spent nearly all its CPU time on one stage, which also spilled to disk.
Evidence: every close was copied to each date whose 90-day window holds it, about 60 times, and each copy was sorted, averaged and rounded again, although its indicators are the same in all of these windows.
Fix: compute the indicators once per close, and copy closes only to windows whose peak deviation lies in the band; ranges of dates per close tell which. The screen's own steps then run on these windows as before.
Effect: at 1 GB of input CPU 542 -> 237 s, shuffle 0.12 -> 0.12 GB, spill 0.09 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 40 -> 8 s, peak JVM execution memory of a task 974 -> 286 MB; at 6 GB of input CPU 2358 -> 572 s, shuffle 0.98 -> 0.98 GB, spill 3.99 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 179 -> 20 s, peak JVM execution memory of a task 974 -> 739 MB; with hot keys, at 1 GB of input CPU 634 -> 239 s, shuffle 0.12 -> 0.12 GB, spill 0.09 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 51 -> 8 s, peak JVM execution memory of a task 974 -> 286 MB.

@@ -6,11 +6,11 @@ summed percent change over those rows is positive.  Growth is a plain sum of
 rounded percentages, and the band tests only the signed maximum deviation.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import round2
-from marketlake.operators.bars import bar_date, daily_close, trailing_window, with_indicators
+from marketlake.operators.bars import bar_date, bar_ordinal, daily_close, trailing_window, with_indicators
 
 MART_COLUMNS = [
     "trade_date",
@@ -111,6 +111,53 @@ def screen_diagnostics(
     ).withColumn("outcome", outcome)
 
 
+def in_band_closes(
+    daily: DataFrame, anchor_days: DataFrame, days: int, lookback: int, warmup: int, low: float, high: float
+) -> DataFrame:
+    """The closes of each window that ends on an anchor date with its peak
+    deviation in the band, numbered and with their indicators.
+
+    A close has the same deviation in every window that also holds the
+    ``lookback`` closes before it, so indicators are computed once per close and
+    not once per window.  Whether a window holds a deviation of some size shows
+    at each of its closes: either the ticker's last such deviation so far is
+    still in the window, or the next one already is.  Windows outside the band
+    are thus left out before closes are sorted by window.  Closes that neither
+    have an average in a window nor count there are left out as well.
+    """
+    so_far = Window.partitionBy("ticker").orderBy("time")
+    from_here = Window.partitionBy("ticker").orderBy(F.desc("time"))
+    deviation, anchor = F.col("ma_deviation"), F.col("anchor_date")
+    skipped = min(lookback, warmup)
+
+    def last_anchor(earlier: int) -> Column:
+        """The last date whose window still holds ``earlier`` closes before this one."""
+        return F.date_add(F.lag("trade_date", earlier).over(so_far), days)
+
+    def nearest(found: Column, name: str) -> dict[str, Column]:
+        """Up to which date windows hold the last close with ``found`` and its average, and from which the next one."""
+        return {
+            name + "_until": F.max(F.when(found, F.col("_averaged_until"))).over(so_far),
+            name + "_from": F.min(F.when(found, F.col("trade_date"))).over(from_here),
+        }
+
+    def held(name: str) -> Column:
+        return F.coalesce((anchor <= F.col(name + "_until")) | (anchor >= F.col(name + "_from")), F.lit(False))
+
+    ind = with_indicators(daily, lookback=lookback)
+    ind = ind.withColumns({"_until": last_anchor(skipped), "_averaged_until": last_anchor(lookback)})
+    ind = ind.withColumns(nearest(deviation >= low, "_reached") | nearest(deviation > high, "_exceeded"))
+    fanned = ind.where(F.col("trade_date") <= F.col("_until")).withColumn(
+        "anchor_date", F.explode(F.sequence("trade_date", "_until"))
+    )
+    averaged = F.coalesce(anchor <= F.col("_averaged_until"), F.lit(False))
+    in_band = fanned.where(~averaged | (held("_reached") & ~held("_exceeded"))).join(F.broadcast(anchor_days), "anchor_date")
+    closes = in_band.select("ticker", "anchor_date", "time", "pct_change", F.when(averaged, deviation).alias("ma_deviation"))
+    numbered = bar_ordinal(closes, ("ticker", "anchor_date")).withColumn("bar_no", F.col("bar_no") + skipped)
+    # The first close of a window has no previous one there.
+    return numbered.withColumn("pct_change", F.when(F.col("bar_no") > 1, F.col("pct_change")))
+
+
 def growth_backtest(
     bars: DataFrame,
     anchors: int | None = 60,
@@ -124,9 +171,9 @@ def growth_backtest(
 
     For anchor ``a`` the screen sees only rows dated ``a - days`` to ``a``.
     Daily closes (one row per ticker and time) are shuffled once by ticker;
-    each close is then fanned out locally to the dates of the window ending within ``days`` after it and
-    matched to the anchor dates (one row per date, so broadcast), and
-    the windows partitioned by (ticker, anchor) reuse the ticker shuffle.
+    each close is then fanned out locally to the anchor dates (one row per
+    date, so broadcast) whose window holds it and may pass the band, and the
+    windows partitioned by (ticker, anchor) reuse the ticker shuffle.
     """
     dates = bars.select(bar_date(bars).alias("anchor_date")).distinct()
     anchor_days, recent = dates, bars
@@ -135,11 +182,8 @@ def growth_backtest(
         earliest = anchor_days.select(F.date_sub(F.min("anchor_date"), days)).scalar()
         recent = bars.where(bar_date(bars) >= earliest)
     daily = daily_close(recent.select("ticker", "time", "close")).repartition("ticker")
-    fanned = daily.withColumn(
-        "anchor_date", F.explode(F.sequence(F.col("trade_date"), F.date_add(F.col("trade_date"), days)))
-    ).join(F.broadcast(anchor_days), "anchor_date")
     keys = ("ticker", "anchor_date")
-    ind = peak_deviation(with_indicators(fanned, keys=keys, lookback=lookback), keys=keys)
+    ind = peak_deviation(in_band_closes(daily, anchor_days, days, lookback, warmup, low, high), keys=keys)
     cand = band_candidates(ind, keys=keys, warmup=warmup, low=low, high=high)
     return (
         positive_growth_filter(cand)

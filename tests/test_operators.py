@@ -2,10 +2,12 @@
 time-zone stamping and the size-checked broadcast.  Rows are made up."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import bars, universe
+from marketlake.operators import bars, screen, universe
 from marketlake.operators.quotes import stamp_snapshot
 from marketlake.operators.skew import explode_copies
 from marketlake.schemas import BAR_SCHEMA
@@ -41,6 +43,33 @@ def test_resample_hourly_and_daily(spark):
     assert tuple(daily) == (day, 10.0, 13.0, 8.0, 9.0, 150.0, "AAA", "stock")
 
 
+def wandering_bars(spark):
+    """Prices with gaps, repeated rows, two times on a date, and missing prices and tickers."""
+    chance, rows = random.Random(1), []
+    for k in range(40):
+        price, step, kept = 50.0, chance.choice([0.01, 0.02, 0.03]), chance.choice([1.0, 0.9, 0.3])
+        for d in range(150):
+            price *= 1 + chance.gauss(0.002, step)
+            if chance.random() < kept:
+                close = chance.choice([None, float("nan"), 0.0]) if chance.random() < 0.002 else round(price, 2)
+                row = (None if k % 10 == 0 else f"T{k}", dt.datetime(2024, 1, 1) + dt.timedelta(days=d), close)
+                rows += [row] * (2 if chance.random() < 0.002 else 1)
+                rows += [(row[0], row[1].replace(hour=9), close)] * (chance.random() < 0.03)
+    return spark.createDataFrame(rows, "ticker string, time timestamp_ntz, close double")
+
+
+@pytest.mark.parametrize("params", [{}, {"warmup": 3}, {"lookback": 4, "warmup": 12, "days": 50}, {"low": -2.0, "high": 4.0}])
+def test_backtest_equals_the_screen_run_on_each_date(spark, params):
+    df = wandering_bars(spark)
+    columns = ["ticker", "total_pct_change", "total_ma_deviation", "kept_rows"]
+    back = screen.growth_backtest(df, anchors=None, **params).collect()
+    for day in (dt.date(2024, 2, 20), dt.date(2024, 5, 1)):
+        mart = screen.steady_growth(df.where(F.to_date("time") <= day), **params)
+        expected = mart.groupBy(*columns[:3]).agg(F.count(F.lit(1)).alias("kept_rows")).collect()
+        got = [tuple(r[c] for c in columns) for r in back if r.anchor_date == day]
+        assert got and sorted(got, key=str) == sorted(map(tuple, expected), key=str)
+
+
 def test_tag_union_and_date_range(spark):
     t = dt.datetime(2024, 12, 31)
     stocks = spark.createDataFrame([bar(t, 1.0, 1.0, 1.0, 1.0, 1.0, "AAA", None)], BAR_SCHEMA)

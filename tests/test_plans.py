@@ -44,6 +44,12 @@ def test_backtest_fans_out_after_the_ticker_shuffle(no_aqe):
     assert "Exchange" not in between
 
 
+def test_backtest_averages_each_close_once_for_all_anchors(no_aqe):
+    plan = re.sub(r"#\d+L?", "", plan_of(screen.growth_backtest(read_daily_bars(no_aqe, tables("sf0.01")), anchors=None)))
+    averages = [line for line in plan.splitlines() if "Window [" in line and "avg(close)" in line]
+    assert len(averages) == 1 and "], [ticker], [time" in averages[0]
+
+
 def test_returns_window_over_a_ticker_only_on_one_row_per_time(no_aqe):
     from marketlake.operators.returns import daily_returns
 
